@@ -21,14 +21,15 @@ STORED_SCALE = {c: 8 for c in INDICATOR_COLUMNS}
 STORED_SCALE.update({"rsi_14": 4, "stoch_k": 4, "stoch_d": 4, "volume_ratio": 4})
 
 
-def bar_indicators(candles: DataFrame) -> DataFrame:
+def bar_indicators(candles: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Every indicator at every bar, with the default periods.
 
     The frame indicators share one window node; the recurrences follow in one grouped
     pandas stage on the same partitioning, so the whole table costs one shuffle.
+    Columns named in ``carry`` pass through unchanged.
     """
     framed = candles.select(
-        *SERIES_KEY, "open_time", "close_price",
+        *SERIES_KEY, "open_time", "close_price", *carry,
         F.col("close_price").cast("double").alias("close"),
         W.moving_mean("close_price", 20).alias("sma_20"),
         W.moving_mean("close_price", 50).alias("sma_50"),
@@ -39,9 +40,9 @@ def bar_indicators(candles: DataFrame) -> DataFrame:
         W.moving_min("low_price", 20).cast("double").alias("support_20"),
     ).withColumn("stoch_d", W.stochastic_d_column(14, 3))
     carried = ["close", "sma_20", "sma_50", "bb_upper", "bb_middle", "bb_lower", "stoch_k", "stoch_d",
-               "volume_sma_20", "volume_ratio", "resistance_20", "support_20"]
+               "volume_sma_20", "volume_ratio", "resistance_20", "support_20", *carry]
     full = add_recurrences(framed, RecurrenceSpec((12, 26), 14, (12, 26, 9)), passthrough=carried)
-    return full.select(*SERIES_KEY, "open_time", "close", *INDICATOR_COLUMNS)
+    return full.select(*SERIES_KEY, "open_time", "close", *INDICATOR_COLUMNS, *carry)
 
 
 def latest_snapshots(candles: DataFrame, limit: int = 1000, min_bars: int = 20) -> DataFrame:
@@ -52,15 +53,13 @@ def latest_snapshots(candles: DataFrame, limit: int = 1000, min_bars: int = 20)
     ``min_bars`` bars or its 20-bar mean volume at the newest bar is NULL or 0.
     """
     tail = W.tail_candles(candles, limit, ["high_price", "low_price", "close_price", "volume"])
-    indicators = bar_indicators(tail)
-    newest = Window.partitionBy(*SERIES_KEY).orderBy(F.desc("open_time"))
-    sized = indicators.select("*", F.count(F.lit(1)).over(Window.partitionBy(*SERIES_KEY)).alias("tail_size"),
-                              F.row_number().over(newest).alias("_newest"))
-    last = sized.where(F.col("_newest") == 1).drop("_newest")
+    sized = tail.withColumn("tail_size", F.max("position").over(Window.partitionBy(*SERIES_KEY)))
+    indicators = bar_indicators(sized, carry=("position", "tail_size"))
+    last = indicators.where(F.col("position") == F.col("tail_size"))
     ok = (F.col("tail_size") >= min_bars) & F.col("volume_sma_20").isNotNull() & (F.col("volume_sma_20") != 0)
     return last.select(
         *SERIES_KEY, F.col("open_time").alias("timestamp"), F.col("close").alias("current_price"),
-        *INDICATOR_COLUMNS, "tail_size", ok.alias("ok"))
+        *INDICATOR_COLUMNS, F.col("tail_size").cast("long").alias("tail_size"), ok.alias("ok"))
 
 
 def round_as_stored(snapshots: DataFrame) -> DataFrame:

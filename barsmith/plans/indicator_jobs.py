@@ -280,3 +280,58 @@ FROM (SELECT *, row_number() OVER (PARTITION BY symbol, interval_type ORDER BY o
       FROM candles)
 WHERE rk <= 1000
 """
+
+
+def sma_sql(n: int, column: str = "close_price", name: str = "sma") -> str:
+    return (f"SELECT symbol, interval_type, open_time, CASE WHEN {_RN} >= {n} THEN "
+            f"sum({column}) OVER {_series(n - 1)}::DOUBLE / {n} END AS {name} FROM candles")
+
+
+_KEY_JOIN = "USING (symbol, interval_type, open_time)"
+
+BAR_INDICATORS_SQL = f"""
+SELECT symbol, interval_type, open_time, close_price::DOUBLE AS close, s20.sma AS sma_20, s50.sma AS sma_50,
+       e12.ema AS ema_12, e26.ema AS ema_26, r.rsi AS rsi_14, m.macd_line, m.macd_signal, m.macd_histogram,
+       b.bb_upper, b.bb_middle, b.bb_lower, k.stoch_k, k.stoch_d, v.volume_sma_20, v.volume_ratio,
+       sr.resistance_20::DOUBLE AS resistance_20, sr.support_20::DOUBLE AS support_20
+FROM candles
+JOIN ({sma_sql(20)}) s20 {_KEY_JOIN} JOIN ({sma_sql(50)}) s50 {_KEY_JOIN}
+JOIN ({ema_recursive_sql(12)}) e12 {_KEY_JOIN} JOIN ({ema_recursive_sql(26)}) e26 {_KEY_JOIN}
+JOIN ({RSI_SQL}) r {_KEY_JOIN} JOIN ({MACD_SQL}) m {_KEY_JOIN} JOIN ({BOLLINGER_SQL}) b {_KEY_JOIN}
+JOIN ({STOCHASTIC_SQL}) k {_KEY_JOIN} JOIN ({VOLUME_RATIO_SQL}) v {_KEY_JOIN}
+JOIN ({SUPPORT_RESISTANCE_SQL}) sr {_KEY_JOIN}
+"""
+
+OVERSOLD_SCREEN_SQL = f"""
+SELECT symbol, open_time, close_price::DOUBLE AS close, r.rsi AS rsi_14, v.volume_ratio
+FROM candles JOIN ({RSI_SQL}) r {_KEY_JOIN} JOIN ({VOLUME_RATIO_SQL}) v {_KEY_JOIN}
+WHERE interval_type = '1h' AND r.rsi < 30 AND v.volume_ratio > 1.2
+"""
+
+BAR_SIGNALS_SQL = f"""
+WITH b AS ({BAR_INDICATORS_SQL}),
+h AS (
+  SELECT symbol, interval_type, open_time, 'RSI' AS indicator,
+         CASE WHEN rsi_14 < 30 THEN 'BUY' ELSE 'SELL' END AS type,
+         CASE WHEN rsi_14 < 30 THEN 'Oversold' ELSE 'Overbought' END AS reason, rsi_14 AS value
+  FROM b WHERE rsi_14 IS NOT NULL AND rsi_14 <> 0 AND (rsi_14 < 30 OR rsi_14 > 70)
+  UNION ALL
+  SELECT symbol, interval_type, open_time, 'MACD',
+         CASE WHEN macd_line > macd_signal AND macd_line > 0 THEN 'BUY' ELSE 'SELL' END,
+         CASE WHEN macd_line > macd_signal AND macd_line > 0 THEN 'Bullish crossover' ELSE 'Bearish crossover' END, NULL
+  FROM b WHERE macd_line IS NOT NULL AND macd_line <> 0 AND macd_signal IS NOT NULL AND macd_signal <> 0
+    AND ((macd_line > macd_signal AND macd_line > 0) OR (macd_line < macd_signal AND macd_line < 0))
+  UNION ALL
+  SELECT symbol, interval_type, open_time, 'BB',
+         CASE WHEN close <= bb_lower THEN 'BUY' ELSE 'SELL' END,
+         CASE WHEN close <= bb_lower THEN 'Price at lower band' ELSE 'Price at upper band' END, NULL
+  FROM b WHERE bb_upper IS NOT NULL AND bb_upper <> 0 AND bb_lower IS NOT NULL AND bb_lower <> 0
+    AND (close <= bb_lower OR close >= bb_upper)
+  UNION ALL
+  SELECT symbol, interval_type, open_time, 'STOCH',
+         CASE WHEN stoch_k < 20 AND stoch_d < 20 THEN 'BUY' ELSE 'SELL' END,
+         CASE WHEN stoch_k < 20 AND stoch_d < 20 THEN 'Oversold' ELSE 'Overbought' END, NULL
+  FROM b WHERE stoch_k IS NOT NULL AND stoch_k <> 0 AND stoch_d IS NOT NULL AND stoch_d <> 0
+    AND ((stoch_k < 20 AND stoch_d < 20) OR (stoch_k > 80 AND stoch_d > 80)))
+SELECT symbol, interval_type, open_time, indicator, type, reason, value FROM h
+"""

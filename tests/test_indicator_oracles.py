@@ -19,6 +19,9 @@ CASES = [
     ("double_bottom", J.double_bottom_job, J.DOUBLE_BOTTOM_SQL, 3),
     ("latest_candles", J.latest_candles_job, J.LATEST_CANDLES_SQL, 3),
     ("tail_candles", J.tail_candles_job, J.TAIL_CANDLES_SQL, 3),
+    ("bar_indicators", J.bar_indicators_job, J.BAR_INDICATORS_SQL, 3),
+    ("oversold_screen", J.oversold_screen_job, J.OVERSOLD_SCREEN_SQL, 2),
+    ("bar_signals", J.bar_signals_job, J.BAR_SIGNALS_SQL, 4),
 ]
 
 
