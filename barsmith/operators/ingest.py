@@ -20,6 +20,9 @@ from barsmith.sources.tables import BAR_VALUE_COLUMNS
 
 BAR_KEY = ["symbol", "interval_type", "open_time"]
 
+WHITE_SPACE = " \t\n\r\f\v"
+"""Characters trimmed from both ends of a symbol."""
+
 # Positions of a bar's fields in the exchange's positional array.
 BAR_FIELDS = [
     (0, "open_time", "bigint"), (1, "open_price", "decimal(20,8)"), (2, "high_price", "decimal(20,8)"),
@@ -43,8 +46,9 @@ STORE_COLUMNS = [
 
 
 def normalize_symbol(c: Column) -> Column:
-    """Symbols as sent may be lower case or padded; the store keys them trimmed, upper case."""
-    return F.upper(F.trim(c))
+    """Symbols as sent may be lower case or padded; the store keys them trimmed of white
+    space (blank, tab, line breaks), upper case."""
+    return F.upper(F.trim(c, F.lit(WHITE_SPACE)))
 
 
 def distinct_fetches(pages: DataFrame) -> DataFrame:
@@ -52,56 +56,56 @@ def distinct_fetches(pages: DataFrame) -> DataFrame:
     return pages.dropDuplicates(["fetch_id"])
 
 
-def explode_pages(pages: DataFrame) -> DataFrame:
-    """Per fetch, ``page_ok`` and one row per array element (``position``, ``raw`` text).
+def _typed_bar(fields: Column, position: Column) -> Column:
+    """A struct of one element's typed values, its validity and a fault description.
 
-    A page that is NULL, not JSON or not a JSON array keeps one row with NULL position.
+    ``fields`` is the element parsed as a JSON array of texts (NULL when it is not an
+    array). Called inside ``transform``, so ``fields`` is a lambda variable and every
+    check below reads it without parsing again.
     """
-    parsed = pages.select(
-        "fetch_id", "arrival", normalize_symbol(F.col("symbol")).alias("symbol"), "interval_type",
-        "start_time", "end_time", "req_limit", F.from_json("payload", KLINE_PAGE_DDL).alias("_elements"))
-    return parsed.select(
-        "*", F.col("_elements").isNotNull().alias("page_ok"),
-        F.explode_outer(F.when(F.size("_elements") > 0, F.arrays_zip(
-            F.sequence(F.lit(0), F.size("_elements") - 1).alias("position"),
-            F.col("_elements").alias("raw")))).alias("_el"),
-    ).select("fetch_id", "arrival", "symbol", "interval_type", "start_time", "end_time", "req_limit", "page_ok",
-             F.col("_el.position").cast("int").alias("position"), F.col("_el.raw").alias("raw"))
-
-
-def _typed_fields(raw: Column) -> tuple[list[Column], Column, Column]:
-    """Typed bar columns, a validity flag and a fault description for one element."""
-    fields = F.from_json(raw, KLINE_BAR_DDL)
     typed, checks, faults = [], [], []
     for pos, name, dtype in BAR_FIELDS:
         text = F.get(fields, pos)
         value = text.try_cast(dtype)
         typed.append(value.alias(name))
-        present = text.isNotNull() & (F.trim(text) != "")
-        ok = present & value.isNotNull() & (value >= 0)
-        checks.append(ok)
-        faults.append(F.when(~ok, F.lit(f"{name}@{pos}")))
+        ok = text.isNotNull() & (F.trim(text) != "") & value.isNotNull() & (value >= 0)
+        checks.append(F.coalesce(ok, F.lit(False)))
+        faults.append(F.when(~F.coalesce(ok, F.lit(False)), F.lit(f"{name}@{pos}")))
     is_array = fields.isNotNull()
     long_enough = F.size(fields) >= BAR_WIDTH
     valid = is_array & long_enough
     for c in checks:
-        valid = valid & F.coalesce(c, F.lit(False))
+        valid = valid & c
     detail = (F.when(~is_array, F.lit("element is not a JSON array"))
                .when(~long_enough, F.concat(F.lit("bar has "), F.size(fields).cast("string"),
                                             F.lit(f" fields, needs {BAR_WIDTH}")))
                .otherwise(F.concat(F.lit("missing, non-numeric or negative: "),
                                    F.concat_ws(", ", F.array_compact(F.array(*faults))))))
-    return typed, valid, detail
+    return F.struct(position.cast("int").alias("position"), *typed, valid.alias("bar_ok"),
+                    F.when(~valid, detail).alias("fault"))
 
 
 def classify_elements(pages: DataFrame) -> DataFrame:
-    """Every element of every distinct fetch, typed, with ``bar_ok`` and ``fault``."""
-    elements = explode_pages(distinct_fetches(pages))
-    typed, valid, detail = _typed_fields(F.col("raw"))
-    return elements.select(
+    """Every element of every distinct fetch, typed, with ``bar_ok`` and ``fault``.
+
+    Per fetch ``page_ok`` tells whether the payload is a JSON array. A page that is
+    NULL, not JSON or not a JSON array keeps one row with NULL position. Each element
+    is parsed once, inside ``transform``; the typed values travel as one struct
+    through ``explode`` so that no later filter re-evaluates the parse.
+    """
+    parsed = distinct_fetches(pages).select(
+        "fetch_id", "arrival", normalize_symbol(F.col("symbol")).alias("symbol"), "interval_type",
+        "start_time", "end_time", "req_limit", F.from_json("payload", KLINE_PAGE_DDL).alias("_elements"))
+    texts = F.transform("_elements", lambda raw: F.from_json(raw, KLINE_BAR_DDL))
+    bars = F.transform(texts, lambda fields, i: _typed_bar(fields, i))
+    exploded = parsed.select(
+        "fetch_id", "arrival", "symbol", "interval_type", "start_time", "end_time", "req_limit",
+        F.col("_elements").isNotNull().alias("page_ok"),
+        F.explode_outer(F.when(F.size("_elements") > 0, bars)).alias("_el"))
+    return exploded.select(
         "fetch_id", "arrival", "symbol", "interval_type", "start_time", "end_time", "req_limit", "page_ok",
-        "position", *typed, F.when(F.col("position").isNotNull(), valid).alias("bar_ok"),
-        F.when(F.col("position").isNotNull() & ~valid, detail).alias("fault"))
+        "_el.position", *[f"_el.{name}" for _, name, _ in BAR_FIELDS],
+        F.when(F.col("_el.position").isNotNull(), F.col("_el.bar_ok")).alias("bar_ok"), "_el.fault")
 
 
 def parse_klines(pages: DataFrame) -> DataFrame:
