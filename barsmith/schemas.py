@@ -20,3 +20,12 @@ KLINE_PAGE_DDL = "array<string>"
 
 KLINE_BAR_DDL = "array<string>"
 """A bar: a positional JSON array; numbers and strings both arrive as text."""
+
+KLINE_PAGES_SCHEMA = (
+    "fetch_id bigint, symbol string, interval_type string, start_time bigint, end_time bigint, "
+    "req_limit int, arrival bigint, payload string"
+)
+"""A landed kline page (one fetch), as file streams read it."""
+
+CATALOG_DOCS_SCHEMA = "doc_id bigint, fetched_at timestamp, body string"
+"""A landed catalogue document, as file streams read it."""
