@@ -1,13 +1,12 @@
 """Indicators defined by recurrences: EMA, Wilder RSI and MACD, at every bar.
 
-A window function cannot read its own previous output, so these run as one grouped
-pandas stage per series (``applyInPandas``). The stage is placed after the frame
-windows, whose output is already hash-partitioned and sorted by series, so it adds
-no exchange. Only the recurrence itself runs in Python; seeds (the first simple
-means) are exact decimal window sums computed by Spark and handed in as columns.
-
-State per series is O(1) and the series length is bounded by span / bar width, so a
-group is small; the loop is a plain scalar fold over one group's arrays.
+A window function cannot read its own previous output, so these run as a streaming
+fold in Python (``mapInPandas``) placed after the frame windows, whose output is
+already hash-partitioned by series and sorted by open time: the fold adds no
+exchange and no sort. Only the recurrence itself runs in Python; seeds (the first
+simple means) are exact decimal window sums computed by Spark and handed in as
+columns. State per series is O(1) and is carried across Arrow batches, so memory is
+bounded by the batch size, not by the length of the longest series.
 """
 
 from __future__ import annotations
@@ -46,55 +45,6 @@ class RecurrenceSpec:
         return fields
 
 
-def ema_fold(values: list[float], seed: float, start: int, period: int) -> np.ndarray:
-    """EMA with ``alpha = 2/(period+1)``: NaN before ``start``, ``seed`` at ``start``, then
-    ``alpha*x + (1-alpha)*previous``."""
-    out = np.full(len(values), np.nan)
-    if start >= len(values):
-        return out
-    alpha = 2.0 / (period + 1)
-    keep = 1.0 - alpha
-    prev = seed
-    out[start] = prev
-    for i in range(start + 1, len(values)):
-        prev = alpha * values[i] + keep * prev
-        out[i] = prev
-    return out
-
-
-def wilder_rsi_fold(gains: list[float], losses: list[float], gain_seed: float, loss_seed: float,
-                    period: int) -> np.ndarray:
-    """RSI from bar ``period + 1`` (index ``period``): averages start as the seeds and
-    then follow ``(previous*(period-1) + current)/period``; 100 when the average loss is 0."""
-    size = len(gains)
-    out = np.full(size, np.nan)
-    if size <= period:
-        return out
-    g, l = gain_seed, loss_seed
-    out[period] = 100.0 if l == 0 else 100.0 - 100.0 / (1.0 + g / l)
-    for i in range(period + 1, size):
-        g = (g * (period - 1) + gains[i]) / period
-        l = (l * (period - 1) + losses[i]) / period
-        out[i] = 100.0 if l == 0 else 100.0 - 100.0 / (1.0 + g / l)
-    return out
-
-
-def macd_fold(fast: np.ndarray, slow: np.ndarray, signal: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """MACD line, signal line (EMA of the non-NULL line values, seeded by their first
-    ``signal``-value mean) and histogram."""
-    line = fast - slow
-    present = np.flatnonzero(~np.isnan(line))
-    sig = np.full(len(line), np.nan)
-    if len(present) >= signal:
-        values = line[present].tolist()
-        total = 0.0
-        for v in values[:signal]:
-            total += v
-        folded = ema_fold(values, total / signal, signal - 1, signal)
-        sig[present] = folded
-    return line, sig, line - sig
-
-
 def _seed_columns(spec: RecurrenceSpec) -> tuple[list, list]:
     """Spark-side helper columns: exact simple-mean seeds and per-bar gains and losses."""
     first = []
@@ -112,6 +62,63 @@ def _seed_columns(spec: RecurrenceSpec) -> tuple[list, list]:
     return first, second
 
 
+class _SeriesFold:
+    """Fold state of one series, advanced one bar at a time in series order.
+
+    Seeds arrive as Spark-computed columns on the bar where each recurrence starts
+    (index ``n - 1`` for an EMA of period ``n``, index ``n`` for RSI); the MACD signal
+    is seeded by the running mean of its first ``signal`` line values. The arithmetic
+    is the same, step for step, as folding the whole series at once.
+    """
+
+    def __init__(self, spec: RecurrenceSpec):
+        self.spec = spec
+        self.ema = {n: np.nan for n in spec.ema_needed()}
+        self.gain = self.loss = np.nan
+        self.sig = np.nan
+        self.sig_total = 0.0
+        self.last_index = -1
+
+    def step(self, i: int, x: float, row: dict) -> list[float]:
+        spec = self.spec
+        for n in self.ema:
+            if i == n - 1:
+                self.ema[n] = row[f"_seed_ema_{n}"]
+            elif i > n - 1:
+                self.ema[n] = (2.0 / (n + 1)) * x + (1.0 - 2.0 / (n + 1)) * self.ema[n]
+        out = [self.ema[n] if i >= n - 1 else np.nan for n in spec.ema_periods]
+        if spec.rsi_period:
+            p = spec.rsi_period
+            if i == p:
+                self.gain, self.loss = row["_seed_gain"], row["_seed_loss"]
+            elif i > p:
+                self.gain = (self.gain * (p - 1) + row["_gain"]) / p
+                self.loss = (self.loss * (p - 1) + row["_loss"]) / p
+            if i >= p:
+                out.append(100.0 if self.loss == 0 else 100.0 - 100.0 / (1.0 + self.gain / self.loss))
+            else:
+                out.append(np.nan)
+        if spec.macd:
+            fast, slow, signal = spec.macd
+            first = max(fast, slow) - 1
+            if i >= first:
+                line = self.ema[fast] - self.ema[slow]
+                j = i - first
+                if j < signal:
+                    self.sig_total += line
+                    if j == signal - 1:
+                        self.sig = self.sig_total / signal
+                else:
+                    alpha = 2.0 / (signal + 1)
+                    self.sig = alpha * line + (1.0 - alpha) * self.sig
+                sig = self.sig if j >= signal - 1 else np.nan
+                out += [line, sig, line - sig]
+            else:
+                out += [np.nan, np.nan, np.nan]
+        self.last_index = i
+        return out
+
+
 def add_recurrences(bars: DataFrame, spec: RecurrenceSpec = RecurrenceSpec(),
                     passthrough: list[str] | None = None) -> DataFrame:
     """Append the recurrence columns of ``spec`` to every bar of ``bars``.
@@ -119,45 +126,48 @@ def add_recurrences(bars: DataFrame, spec: RecurrenceSpec = RecurrenceSpec(),
     ``bars`` needs the series key, ``open_time`` and ``close_price``. The columns named
     in ``passthrough`` (default: none) are carried along; decimal ones arrive as
     doubles, because only doubles cross into Python.
+
+    The seed windows partition by series and sort by open time, so their output is
+    already grouped and ordered the way the fold needs. ``mapInPandas`` then streams
+    each partition through Python in Arrow batches, carrying one small state per
+    series across batch boundaries: a series never has to fit in memory at once, and
+    the stage adds no shuffle and no sort of its own.
     """
     passthrough = passthrough or []
     first, second = _seed_columns(spec)
-    staged = bars.select("*", *first)
+    staged = bars.select("*", *first, F.row_number().over(series_window()).alias("_rn"))
     if second:
         staged = staged.select("*", *second)
     decimal_names = {f.name for f in staged.schema.fields if isinstance(f.dataType, DecimalType)}
     carried = [F.col(c).cast("double").alias(c) if c in decimal_names else F.col(c) for c in passthrough]
-    helpers = [F.col(c).cast("double").alias(c) for c in staged.columns if c.startswith("_")]
-    to_python = staged.select(*SERIES_KEY, "open_time", *carried,
-                              F.col("close_price").cast("double").alias("_close"), *helpers)
+    helpers = [F.col(c).cast("double").alias(c) for c in staged.columns if c.startswith("_") and c != "_rn"]
+    to_python = (staged.select(*SERIES_KEY, "open_time", *carried, F.col("_rn"),
+                               F.col("close_price").cast("double").alias("_close"), *helpers)
+                 .sortWithinPartitions(*SERIES_KEY, "open_time"))
     kept = [f for f in to_python.schema.fields if not f.name.startswith("_")]
     out_schema = StructType(kept + spec.output_fields())
-    names = [f.name for f in out_schema.fields]
-    ema_needed = spec.ema_needed()
-
-    def per_series(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("open_time", kind="stable").reset_index(drop=True)
-        closes = pdf["_close"].astype("float64").tolist()
-        emas = {}
-        for n in ema_needed:
-            seed = float(pdf[f"_seed_ema_{n}"].iloc[n - 1]) if len(closes) >= n else np.nan
-            emas[n] = ema_fold(closes, seed, n - 1, n)
-        for n in spec.ema_periods:
-            pdf[f"ema_{n}"] = emas[n]
-        if spec.rsi_period:
-            n = spec.rsi_period
-            gains = pdf["_gain"].astype("float64").tolist()
-            losses = pdf["_loss"].astype("float64").tolist()
-            if len(closes) > n:
-                g0 = float(pdf["_seed_gain"].iloc[n])
-                l0 = float(pdf["_seed_loss"].iloc[n])
-            else:
-                g0 = l0 = np.nan
-            pdf[f"rsi_{n}"] = wilder_rsi_fold(gains, losses, g0, l0, n)
-        if spec.macd:
-            fast, slow, signal = spec.macd
-            line, sig, hist = macd_fold(emas[fast], emas[slow], signal)
-            pdf["macd_line"], pdf["macd_signal"], pdf["macd_histogram"] = line, sig, hist
-        return pdf[names]
-
-    return to_python.groupBy(*SERIES_KEY).applyInPandas(per_series, out_schema)
+    kept_names = [f.name for f in kept]
+    new_names = [f.name for f in spec.output_fields()]
+    helper_names = [c for c in to_python.columns if c.startswith("_") and c not in ("_rn", "_close")]
+
+    def fold_partition(batches):
+        key, fold = None, None
+        for pdf in batches:
+            symbols = pdf["symbol"].tolist()
+            codes = pdf["interval_type"].tolist()
+            numbers = pdf["_rn"].tolist()
+            closes = pdf["_close"].astype("float64").tolist()
+            extra = {c: pdf[c].astype("float64").tolist() for c in helper_names}
+            rows = []
+            for r in range(len(pdf)):
+                this = (symbols[r], codes[r])
+                if this != key:
+                    key, fold = this, _SeriesFold(spec)
+                i = int(numbers[r]) - 1
+                if i != fold.last_index + 1:
+                    raise RuntimeError(f"bars of series {this} reached the fold out of order")
+                rows.append(fold.step(i, closes[r], {c: extra[c][r] for c in helper_names}))
+            added = pd.DataFrame(rows, columns=new_names, dtype="float64", index=pdf.index)
+            yield pd.concat([pdf[kept_names], added], axis=1)
+
+    return to_python.mapInPandas(fold_partition, out_schema)
