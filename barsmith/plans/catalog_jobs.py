@@ -67,11 +67,15 @@ def token_sync_events_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def active_usdt_tokens_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trading tokens with their main trading rules and flags, by symbol."""
-    return (current_tokens(spark, data_dir).where(F.col("status") == C.STATUS_TRADING)
+    return active_usdt_tokens(current_tokens(spark, data_dir)).orderBy("symbol")
+
+
+def active_usdt_tokens(tokens: DataFrame) -> DataFrame:
+    """Trading tokens with their main trading rules and flags."""
+    return (tokens.where(F.col("status") == C.STATUS_TRADING)
             .select("symbol", "base_asset", "min_price", "max_price", "tick_size", "min_qty", "max_qty",
                     "step_size", "min_notional", "iceberg_allowed", "oco_allowed", "allow_trailing_stop",
-                    "is_margin_trading_allowed", "updated_at")
-            .orderBy("symbol"))
+                    "is_margin_trading_allowed", "updated_at"))
 
 
 def active_trading_tokens(tokens: DataFrame) -> DataFrame:
@@ -89,7 +93,12 @@ def active_trading_tokens_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tokens_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-row summary of trading tokens."""
-    trading = current_tokens(spark, data_dir).where(F.col("status") == C.STATUS_TRADING)
+    return tokens_stats(current_tokens(spark, data_dir))
+
+
+def tokens_stats(tokens: DataFrame) -> DataFrame:
+    """Totals, feature counts and minimum-notional statistics of the trading tokens."""
+    trading = tokens.where(F.col("status") == C.STATUS_TRADING)
     return trading.agg(
         F.count(F.lit(1)).alias("total_tokens"),
         F.count_if(F.col("is_margin_trading_allowed")).alias("margin_enabled"),
