@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barsmith.functions import intervals as IV
 from barsmith.schemas import KLINE_BAR_DDL, KLINE_PAGE_DDL
 from barsmith.sources.tables import BAR_VALUE_COLUMNS
 
@@ -151,15 +152,55 @@ def ingest_candidates(parsed: DataFrame, known_symbols: DataFrame, as_of: int) -
     return closed.join(known_symbols.select("symbol"), "symbol", "left_semi")
 
 
-def new_bars(candidates: DataFrame, store_keys: DataFrame) -> DataFrame:
-    """First writes of keys the store does not hold yet, as store rows plus ``fetch_id``
-    and ``created_at = updated_at = arrival``."""
-    winners = first_writes(candidates)
+def open_time_bounds(bars: DataFrame) -> list[tuple[str | None, int, int]]:
+    """Smallest and largest ``open_time`` of ``bars`` per interval code.
+
+    At most one row per known code plus one (code ``None``) for all other codes
+    together, so the driver receives a bounded handful of numbers. Meant for a
+    written or cached DataFrame, since it runs a job.
+    """
+    code = F.when(IV.is_known_code(F.col("interval_type")), F.col("interval_type"))
+    rows = (bars.groupBy(code.alias("_code"))
+            .agg(F.min("open_time").alias("_lo"), F.max("open_time").alias("_hi")).collect())
+    return [(r["_code"], r["_lo"], r["_hi"]) for r in rows if r["_lo"] is not None]
+
+
+def keys_within(store_keys: DataFrame, bounds: list[tuple[str | None, int, int]]) -> DataFrame:
+    """The store keys that can collide with bars inside ``bounds``.
+
+    The disjunction of per-interval ``open_time`` ranges is a plain predicate on
+    stored columns, so it reaches the Parquet scan as pushed filters (row groups
+    outside every range are skipped, and partition pruning applies when the store is
+    partitioned by interval and date): an ingest reads the recent slice of the store,
+    not all of it.
+    """
+    if not bounds:
+        return store_keys.select(*BAR_KEY).where(F.lit(False))
+    known = [(c, lo, hi) for c, lo, hi in bounds if c is not None]
+    cond = F.lit(False)
+    for code, lo, hi in known:
+        cond = cond | ((F.col("interval_type") == F.lit(code)) & F.col("open_time").between(lo, hi))
+    for code, lo, hi in bounds:
+        if code is None:
+            cond = cond | (~F.col("interval_type").isin(*[c for c, _, _ in known] or [""])
+                           & F.col("open_time").between(lo, hi))
+    return store_keys.select(*BAR_KEY).where(cond)
+
+
+def append_new(winners: DataFrame, store_keys: DataFrame) -> DataFrame:
+    """First writes (see ``first_writes``) of keys the store does not hold yet, as store
+    rows plus ``fetch_id`` and ``created_at = updated_at = arrival``."""
     fresh = winners.join(store_keys.select(*BAR_KEY), BAR_KEY, "left_anti")
     stamp = F.timestamp_millis("arrival")
     return fresh.select(*STORE_COLUMNS, "fetch_id", stamp.alias("created_at"), stamp.alias("updated_at"))
 
 
+def new_bars(candidates: DataFrame, store_keys: DataFrame) -> DataFrame:
+    """First writes of keys the store does not hold yet, as store rows plus ``fetch_id``
+    and ``created_at = updated_at = arrival``."""
+    return append_new(first_writes(candidates), store_keys)
+
+
 def revised_bars(parsed: DataFrame, store: DataFrame) -> DataFrame:
     """Later closed occurrences of a key whose values differ from its first write.
 

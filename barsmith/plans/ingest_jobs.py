@@ -40,11 +40,21 @@ def revised_bars_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def appended_bars(spark: SparkSession, pages: DataFrame, store: DataFrame, docs: DataFrame,
-                  as_of: int = DEFAULT_AS_OF) -> DataFrame:
-    """The rows an ingest of ``pages`` appends to ``store`` (not written)."""
+                  as_of: int = DEFAULT_AS_OF, stage_dir: str | None = None) -> DataFrame:
+    """The rows an ingest of ``pages`` appends to ``store`` (not written).
+
+    With ``stage_dir``, the winning occurrence of every bar key is written there
+    first; its per-interval open-time range then limits the store keys read for the
+    anti-join to the slice the pages can collide with, and later stages re-read the
+    staged winners instead of parsing the pages again.
+    """
     known = broadcast_if_small(known_symbols(docs))
     candidates = G.ingest_candidates(G.parse_klines(pages), known, as_of)
-    return G.new_bars(candidates, store.select(*G.BAR_KEY))
+    if stage_dir is None:
+        return G.new_bars(candidates, store.select(*G.BAR_KEY))
+    G.first_writes(candidates).write.mode("errorifexists").parquet(stage_dir)
+    winners = spark.read.parquet(stage_dir)
+    return G.append_new(winners, G.keys_within(store, G.open_time_bounds(winners)))
 
 
 def advance_cursors(control: DataFrame, store_keys: DataFrame, appended: DataFrame, stamp_ms: int) -> DataFrame:
@@ -98,7 +108,7 @@ def kline_ingest_job(spark: SparkSession, data_dir: str, out_dir: str | None = N
     pages = kline_pages(spark, data_dir)
     docs = catalog_docs(spark, data_dir)
     store = read_candles(spark, data_dir, G.BAR_KEY)
-    appended = appended_bars(spark, pages, store, docs, as_of)
+    appended = appended_bars(spark, pages, store, docs, as_of, stage_dir=f"{out}/first_writes")
     appended.write.mode("errorifexists").parquet(f"{out}/candles_appended")
     written = spark.read.parquet(f"{out}/candles_appended")
     G.quarantine(pages, broadcast_if_small(known_symbols(docs))).write.mode("errorifexists").parquet(f"{out}/quarantine")

@@ -157,7 +157,7 @@ def collection_sweep_job(spark: SparkSession, data_dir: str, fetcher: K.PageFetc
     requests = sweep_requests(tasks, control, as_of, limit)
     pages = K.land_pages(K.fetch_pages(requests, fetcher, parallelism, clock), f"{out}/kline_pages")
     store = read_candles(spark, data_dir, G.BAR_KEY)
-    appended_bars(spark, pages, store, docs, as_of).write.mode("errorifexists").parquet(f"{out}/candles_appended")
+    appended_bars(spark, pages, store, docs, as_of, stage_dir=f"{out}/first_writes").write.mode("errorifexists").parquet(f"{out}/candles_appended")
     appended = spark.read.parquet(f"{out}/candles_appended")
     outcomes = page_outcomes(pages, as_of)
     apply_outcomes(control, store, outcomes, as_of).write.mode("errorifexists").parquet(f"{out}/collection_control")

@@ -80,7 +80,9 @@ class IngestBatches:
         if self.as_of is not None:
             candidates = candidates.where(F.col("close_time") <= F.lit(self.as_of))
         candidates = candidates.join(self.known, "symbol", "left_semi")
-        appended = attempt.write("candles_appended", G.new_bars(candidates, keys))
+        winners = attempt.write("first_writes", G.first_writes(candidates))
+        near = G.keys_within(keys, G.open_time_bounds(winners))
+        appended = attempt.write("candles_appended", G.append_new(winners, near))
         attempt.write("quarantine", G.quarantine(pages, self.known))
         attempt.write("collection_logs", J.fetch_log(pages, appended, self.collection_type))
         stamp = pages.agg(F.max("arrival")).first()[0] or 0
