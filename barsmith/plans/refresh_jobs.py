@@ -52,20 +52,27 @@ def upsert_indicators(existing: DataFrame | None, rows: DataFrame, created_at=No
 
 def refresh_and_store(spark: SparkSession, data_dir: str, interval: str = "1h", limit: int = 1000,
                       out_dir: str | None = None, existing_path: str | None = None) -> str:
-    """Compute, upsert and write the indicator table; returns its new location."""
+    """Compute, upsert and write the indicator table; returns the run folder, which
+    holds the fresh snapshots (``snapshots``) and the new table version (``indicators``).
+
+    The snapshots are written once and the upsert reads them back, so the indicators
+    are computed a single time per refresh.
+    """
     out = out_dir or new_run_dir(spark, "indicators")
     snaps = snapshots(spark, data_dir, interval, limit).where(F.col("ok"))
+    snaps.select(*INDICATOR_KEY, "current_price", *I.INDICATOR_COLUMNS).write.mode("errorifexists").parquet(
+        f"{out}/snapshots")
     existing = spark.read.parquet(existing_path) if existing_path else None
-    upsert_indicators(existing, snaps).write.mode("errorifexists").parquet(out)
+    upsert_indicators(existing, spark.read.parquet(f"{out}/snapshots")).write.mode("errorifexists").parquet(
+        f"{out}/indicators")
     return out
 
 
 def indicator_refresh_job(spark: SparkSession, data_dir: str, interval: str = "1h", limit: int = 1000) -> DataFrame:
     """Latest indicator snapshot of every active series that has enough bars, computed
     from its newest ``limit`` bars. Also upserts the stored, rounded indicator table."""
-    refresh_and_store(spark, data_dir, interval, limit)
-    return (snapshots(spark, data_dir, interval, limit).where(F.col("ok"))
-            .select(*INDICATOR_KEY, "current_price", *I.INDICATOR_COLUMNS))
+    run = refresh_and_store(spark, data_dir, interval, limit)
+    return spark.read.parquet(f"{run}/snapshots")
 
 
 def refresh_report(spark: SparkSession, data_dir: str, interval: str = "1h", limit: int = 1000) -> DataFrame:
@@ -76,7 +83,7 @@ def refresh_report(spark: SparkSession, data_dir: str, interval: str = "1h", lim
 
 def trading_signals_job(spark: SparkSession, data_dir: str, interval: str = "1h", limit: int = 1000) -> DataFrame:
     """Rule hits on each series' latest stored (rounded) snapshot, for series with a hit."""
-    stored = spark.read.parquet(refresh_and_store(spark, data_dir, interval, limit))
+    stored = spark.read.parquet(refresh_and_store(spark, data_dir, interval, limit) + "/indicators")
     return G.snapshot_signals(stored)
 
 
@@ -84,7 +91,7 @@ def recent_indicators_job(spark: SparkSession, data_dir: str, interval: str = "1
                           k: int = 100) -> DataFrame:
     """The ``k`` newest stored indicator rows by insert time for one interval and
     optionally one symbol."""
-    stored = spark.read.parquet(refresh_and_store(spark, data_dir, interval))
+    stored = spark.read.parquet(refresh_and_store(spark, data_dir, interval) + "/indicators")
     rows = stored.where(F.col("interval_type") == F.lit(interval))
     if symbol is not None:
         rows = rows.where(F.col("symbol") == F.lit(symbol))
