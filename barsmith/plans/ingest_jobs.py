@@ -117,3 +117,46 @@ def kline_ingest_job(spark: SparkSession, data_dir: str, out_dir: str | None = N
     advance_cursors(control, store, written, as_of).write.mode("errorifexists").parquet(f"{out}/collection_control")
     fetch_log(pages, written).write.mode("errorifexists").parquet(f"{out}/collection_logs")
     return written
+
+
+REPORT_COLUMNS = ["deliveries", "fetches", "bad_payloads", "bars", "bad_bars", "open_bars", "unknown_symbol_bars",
+                  "candidate_bars", "distinct_keys", "appended"]
+
+
+def ingest_report(spark: SparkSession, pages: DataFrame, store: DataFrame, docs: DataFrame,
+                  as_of: int = DEFAULT_AS_OF, stage_dir: str | None = None) -> DataFrame:
+    """One row of ingest totals: page rows delivered, distinct fetches, unreadable
+    payloads, bar elements, malformed bars, bars still open, closed bars of unknown
+    symbols, candidate bars (closed by arrival and ``as_of``, known symbol), distinct
+    bar keys among them, and the keys the store lacks (the rows an ingest appends).
+
+    Element totals come from one pass of conditional counts over the classified
+    pages (a fetch has exactly one row with position NULL or 0); the key totals come
+    from the staged first writes and the pruned anti-join of the ingest itself.
+    """
+    known = broadcast_if_small(known_symbols(docs)).select("symbol", F.lit(True).alias("_known"))
+    el = G.classify_elements(pages).join(known, "symbol", "left")
+    is_bar = F.col("position").isNotNull()
+    closed = F.col("bar_ok") & (F.col("close_time") <= F.col("arrival"))
+    is_known = F.coalesce(F.col("_known"), F.lit(False))
+    totals = el.agg(
+        F.count_if(F.col("position").isNull() | (F.col("position") == 0)).alias("fetches"),
+        F.count_if(~F.col("page_ok")).alias("bad_payloads"),
+        F.count_if(is_bar).alias("bars"),
+        F.count_if(is_bar & ~F.col("bar_ok")).alias("bad_bars"),
+        F.count_if(is_bar & F.col("bar_ok") & ~closed).alias("open_bars"),
+        F.count_if(is_bar & closed & ~is_known).alias("unknown_symbol_bars"),
+        F.count_if(is_bar & closed & is_known & (F.col("close_time") <= F.lit(as_of))).alias("candidate_bars"))
+    delivered = pages.agg(F.count(F.lit(1)).alias("deliveries"))
+    stage = stage_dir or new_run_dir(spark, "ingest-report")
+    appended = appended_bars(spark, pages, store, docs, as_of, stage_dir=f"{stage}/first_writes")
+    keys = spark.read.parquet(f"{stage}/first_writes").agg(F.count(F.lit(1)).alias("distinct_keys"))
+    added = appended.agg(F.count(F.lit(1)).alias("appended"))
+    return delivered.crossJoin(totals).crossJoin(keys).crossJoin(added).select(
+        *[F.col(c).cast("long").alias(c) for c in REPORT_COLUMNS])
+
+
+def ingest_report_job(spark: SparkSession, data_dir: str, as_of: int = DEFAULT_AS_OF) -> DataFrame:
+    """Totals of an ingest of every landed page into the store, in one row."""
+    return ingest_report(spark, kline_pages(spark, data_dir), read_candles(spark, data_dir, G.BAR_KEY),
+                         catalog_docs(spark, data_dir), as_of)

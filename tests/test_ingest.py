@@ -76,3 +76,33 @@ def test_revisions_equal_brute_force(spark, request, folder):
             "first_close", "later_close"]
     assert_same(spark_rows(J.revised_bars_job(spark, data), cols), rows_of(
         [dict(zip(cols, r)) for r in R.revisions(data)], cols), key_len=5)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_ingest_report_equals_brute_force(spark, request, folder):
+    import pyarrow.parquet as pq
+    data = request.getfixturevalue(folder)
+    got = J.ingest_report_job(spark, data).collect()[0].asDict()
+    known = R.known_symbols(data)
+    pages = R.fetches(data)
+    bars = bad = open_ = unknown = candidates = 0
+    for page in pages:
+        els = R.elements(page)
+        for el in els or []:
+            bars += 1
+            bar = R.parse_bar(el)
+            if bar is None:
+                bad += 1
+            elif bar["close_time"] > page["arrival"]:
+                open_ += 1
+            elif page["symbol"] not in known:
+                unknown += 1
+            elif bar["close_time"] <= AS_OF:
+                candidates += 1
+    keys = {(b["symbol"], b["interval_type"], b["open_time"]) for b in R.parsed(data)
+            if b["closed"] and b["close_time"] <= AS_OF and b["symbol"] in known}
+    want = {"deliveries": pq.read_table(f"{data}/kline_pages.parquet").num_rows, "fetches": len(pages),
+            "bad_payloads": sum(1 for p in pages if R.elements(p) is None), "bars": bars, "bad_bars": bad,
+            "open_bars": open_, "unknown_symbol_bars": unknown, "candidate_bars": candidates,
+            "distinct_keys": len(keys), "appended": len(R.ingest(data, AS_OF))}
+    assert got == want
