@@ -68,18 +68,20 @@ class RestKlineFetcher:
         if end_time:
             params["endTime"] = int(end_time)
         url = f"{self.endpoint}?{urllib.parse.urlencode(params)}"
+        body, failure = None, None
         for attempt in range(self.attempts):
+            if attempt:
+                time.sleep(self.retry_wait * attempt)
             try:
                 with urllib.request.urlopen(url, timeout=self.timeout) as resp:
                     return resp.read().decode("utf-8")
             except urllib.error.HTTPError as exc:
-                if attempt == self.attempts - 1:
-                    return exc.read().decode("utf-8", "replace")
-            except (urllib.error.URLError, TimeoutError, OSError):
-                if attempt == self.attempts - 1:
-                    raise
-            time.sleep(self.retry_wait * (attempt + 1))
-        raise RuntimeError("unreachable")
+                body, failure = exc.read().decode("utf-8", "replace"), exc
+            except (urllib.error.URLError, TimeoutError, OSError) as exc:
+                body, failure = None, exc
+        if body is not None:
+            return body
+        raise failure
 
 
 def error_body(message: str) -> str:
