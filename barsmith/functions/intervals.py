@@ -80,3 +80,21 @@ def utc_date(ts: Column) -> Column:
 def millis_to_ts(ms: Column) -> Column:
     """Epoch milliseconds as a timestamp (an instant; NULL stays NULL)."""
     return F.timestamp_millis(ms)
+
+
+# Poll cadence by bar width: bars up to 5m are polled every 5 minutes, up to 30m every
+# 15 minutes, up to 2h every hour, longer bars every 4 hours.
+POLL_CADENCE_MINUTES = [(300_000, 5), (1_800_000, 15), (7_200_000, 60)]
+LONG_BAR_CADENCE_MINUTES = 240
+
+
+def poll_cadence(codes) -> str:
+    """Processing-time trigger for polling series of the given interval codes: the
+    cadence of the finest bar among them (unknown codes are ignored)."""
+    widths = [FIXED_WIDTH_MS.get(c, MONTH_AS_DAYS_MS if c == MONTH_CODE else None) for c in codes]
+    widths = [w for w in widths if w is not None]
+    finest = min(widths) if widths else None
+    for limit, minutes in POLL_CADENCE_MINUTES:
+        if finest is not None and finest <= limit:
+            return f"{minutes} minutes"
+    return f"{LONG_BAR_CADENCE_MINUTES} minutes"

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from barsmith import SERIES_KEY
+from barsmith.functions import intervals as IV
 from barsmith.functions.joins import broadcast_if_small
 from barsmith.operators import indicators as I
 from barsmith.operators import ingest as G
@@ -102,11 +103,15 @@ class IngestBatches:
 def start_ingest_stream(spark: SparkSession, landing_dir: str, work_dir: str, store: DataFrame, docs: DataFrame,
                         control: DataFrame, checkpoint_dir: str, files_per_batch: int | None = None,
                         as_of: int | None = J.DEFAULT_AS_OF, available_now: bool = True,
-                        processing_time: str = "5 minutes") -> StreamingQuery:
-    """Start the ingest stream; its outputs are read back with :func:`ingested`."""
+                        processing_time: str | None = None, intervals: tuple[str, ...] = ("5m",)) -> StreamingQuery:
+    """Start the ingest stream; its outputs are read back with :func:`ingested`.
+
+    Without ``available_now`` the stream polls on ``processing_time``, by default the
+    cadence of the finest of ``intervals`` (five minutes for bars up to 5m).
+    """
     step = IngestBatches(spark, BatchLedger(spark, work_dir), store, docs, control, as_of)
     return _start(page_stream(spark, landing_dir, files_per_batch), step, checkpoint_dir, available_now,
-                  processing_time)
+                  processing_time or IV.poll_cadence(intervals))
 
 
 def ingested(spark: SparkSession, work_dir: str, table: str = "candles_appended") -> DataFrame | None:

@@ -49,3 +49,13 @@ def test_fetch_answers_every_request_once(spark):
     assert again == {r.fetch_id for r in rows}
     bars = G.parse_klines(pages)
     assert bars.count() == 40 and bars.where(~F.col("closed")).count() == 0
+
+
+def test_poll_cadence_follows_the_finest_bar():
+    from barsmith.functions.intervals import poll_cadence
+    assert poll_cadence(["1m"]) == "5 minutes"
+    assert poll_cadence(["5m", "1d"]) == "5 minutes"
+    assert poll_cadence(["15m", "30m"]) == "15 minutes"
+    assert poll_cadence(["1h"]) == "60 minutes" and poll_cadence(["2h", "1M"]) == "60 minutes"
+    assert poll_cadence(["4h", "1w", "1M"]) == "240 minutes"
+    assert poll_cadence(["bogus"]) == "240 minutes"
