@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from barsmith.functions import intervals as IV
 from barsmith.schemas import KLINE_BAR_DDL, KLINE_PAGE_DDL
-from barsmith.sources.tables import BAR_VALUE_COLUMNS
+from barsmith.sources.tables import BAR_VALUE_COLUMNS, store_partition_predicate
 
 BAR_KEY = ["symbol", "interval_type", "open_time"]
 
@@ -170,21 +170,22 @@ def keys_within(store_keys: DataFrame, bounds: list[tuple[str | None, int, int]]
 
     The disjunction of per-interval ``open_time`` ranges is a plain predicate on
     stored columns, so it reaches the Parquet scan as pushed filters (row groups
-    outside every range are skipped, and partition pruning applies when the store is
-    partitioned by interval and date): an ingest reads the recent slice of the store,
-    not all of it.
+    outside every range are skipped). When ``store_keys`` carries the store's partition
+    columns, each range also names its width and dates, so whole partitions are pruned:
+    an ingest reads the recent slice of the store, not all of it.
     """
     if not bounds:
         return store_keys.select(*BAR_KEY).where(F.lit(False))
     known = [(c, lo, hi) for c, lo, hi in bounds if c is not None]
     cond = F.lit(False)
     for code, lo, hi in known:
-        cond = cond | ((F.col("interval_type") == F.lit(code)) & F.col("open_time").between(lo, hi))
+        cond = cond | ((F.col("interval_type") == F.lit(code)) & F.col("open_time").between(lo, hi)
+                       & store_partition_predicate(store_keys, code, lo, hi))
     for code, lo, hi in bounds:
         if code is None:
             cond = cond | (~F.col("interval_type").isin(*[c for c, _, _ in known] or [""])
-                           & F.col("open_time").between(lo, hi))
-    return store_keys.select(*BAR_KEY).where(cond)
+                           & F.col("open_time").between(lo, hi) & store_partition_predicate(store_keys, None, lo, hi))
+    return store_keys.where(cond).select(*BAR_KEY)
 
 
 def append_new(winners: DataFrame, store_keys: DataFrame) -> DataFrame:

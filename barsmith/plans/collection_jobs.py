@@ -15,7 +15,7 @@ from barsmith.operators import store as T
 from barsmith.plans.catalog_jobs import active_trading_tokens, current_tokens, health_counts
 from barsmith.session import new_run_dir
 from barsmith.sources.tables import candles as read_candles
-from barsmith.sources.tables import collection_control, collection_logs
+from barsmith.sources.tables import collection_control, collection_logs, write_candles
 
 DEFAULT_AS_OF = L.DEFAULT_AS_OF
 CONTROL_COLUMNS = ["symbol", "interval_type", "last_collected_time", "status", "error_count", "last_error",
@@ -104,7 +104,7 @@ def retention_job(spark: SparkSession, data_dir: str, out_dir: str | None = None
     """Write the store without expired short-interval bars; report what was deleted."""
     out = out_dir or new_run_dir(spark, "retention")
     kept, report = T.retention(read_candles(spark, data_dir), as_of, days, intervals)
-    kept.write.mode("errorifexists").parquet(f"{out}/candles")
+    write_candles(kept, f"{out}/candles")
     return report
 
 
@@ -114,7 +114,7 @@ def cascade_prune_job(spark: SparkSession, data_dir: str, out_dir: str | None =
     out = out_dir or new_run_dir(spark, "prune")
     tokens = broadcast_if_small(current_tokens(spark, data_dir).select("symbol"))
     bars, ctl, report = T.cascade_prune(read_candles(spark, data_dir), collection_control(spark, data_dir), tokens)
-    bars.write.mode("errorifexists").parquet(f"{out}/candles")
+    write_candles(bars, f"{out}/candles")
     ctl.write.mode("errorifexists").parquet(f"{out}/collection_control")
     return report
 

@@ -11,6 +11,7 @@ from barsmith.functions.joins import broadcast_if_small
 from barsmith.operators import catalog as C
 from barsmith.operators import ingest as G
 from barsmith.session import new_run_dir
+from barsmith.sources.tables import candle_keys, read_written_candles, write_candles
 from barsmith.sources.tables import candles as read_candles
 from barsmith.sources.tables import catalog_docs, collection_control, kline_pages
 
@@ -107,10 +108,10 @@ def kline_ingest_job(spark: SparkSession, data_dir: str, out_dir: str | None = N
     out = out_dir or new_run_dir(spark, "ingest")
     pages = kline_pages(spark, data_dir)
     docs = catalog_docs(spark, data_dir)
-    store = read_candles(spark, data_dir, G.BAR_KEY)
+    store = candle_keys(spark, data_dir)
     appended = appended_bars(spark, pages, store, docs, as_of, stage_dir=f"{out}/first_writes")
-    appended.write.mode("errorifexists").parquet(f"{out}/candles_appended")
-    written = spark.read.parquet(f"{out}/candles_appended")
+    write_candles(appended, f"{out}/candles_appended")
+    written = read_written_candles(spark, f"{out}/candles_appended", appended.columns)
     G.quarantine(pages, broadcast_if_small(known_symbols(docs))).write.mode("errorifexists").parquet(f"{out}/quarantine")
     control = collection_control(spark, data_dir).select(
         *SERIES_KEY, "last_collected_time", "status", "error_count", "last_error", "created_at", "updated_at")
@@ -158,5 +159,5 @@ def ingest_report(spark: SparkSession, pages: DataFrame, store: DataFrame, docs:
 
 def ingest_report_job(spark: SparkSession, data_dir: str, as_of: int = DEFAULT_AS_OF) -> DataFrame:
     """Totals of an ingest of every landed page into the store, in one row."""
-    return ingest_report(spark, kline_pages(spark, data_dir), read_candles(spark, data_dir, G.BAR_KEY),
+    return ingest_report(spark, kline_pages(spark, data_dir), candle_keys(spark, data_dir),
                          catalog_docs(spark, data_dir), as_of)

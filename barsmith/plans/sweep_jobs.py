@@ -21,7 +21,7 @@ from barsmith.plans.catalog_jobs import active_trading_tokens, current_tokens
 from barsmith.plans.ingest_jobs import appended_bars
 from barsmith.session import new_run_dir
 from barsmith.sources import klines as K
-from barsmith.sources.tables import candles as read_candles
+from barsmith.sources.tables import candle_keys, read_written_candles, write_candles
 from barsmith.sources.tables import catalog_docs, collection_control
 
 DEFAULT_AS_OF = L.DEFAULT_AS_OF
@@ -156,9 +156,10 @@ def collection_sweep_job(spark: SparkSession, data_dir: str, fetcher: K.PageFetc
     tasks = L.collection_tasks(active_trading_tokens(current_tokens(spark, data_dir)), intervals)
     requests = sweep_requests(tasks, control, as_of, limit)
     pages = K.land_pages(K.fetch_pages(requests, fetcher, parallelism, clock), f"{out}/kline_pages")
-    store = read_candles(spark, data_dir, G.BAR_KEY)
-    appended_bars(spark, pages, store, docs, as_of, stage_dir=f"{out}/first_writes").write.mode("errorifexists").parquet(f"{out}/candles_appended")
-    appended = spark.read.parquet(f"{out}/candles_appended")
+    store = candle_keys(spark, data_dir)
+    new = appended_bars(spark, pages, store, docs, as_of, stage_dir=f"{out}/first_writes")
+    write_candles(new, f"{out}/candles_appended")
+    appended = read_written_candles(spark, f"{out}/candles_appended", new.columns)
     outcomes = page_outcomes(pages, as_of)
     apply_outcomes(control, store, outcomes, as_of).write.mode("errorifexists").parquet(f"{out}/collection_control")
     sweep_log(outcomes, appended, as_of).write.mode("errorifexists").parquet(f"{out}/collection_logs")

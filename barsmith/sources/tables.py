@@ -7,7 +7,12 @@ pruned, and leave filtering to the caller so that predicates reach the scan as
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import datetime, timezone
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from barsmith.functions import intervals as IV
 
 CANDLE_COLUMNS = [
     "symbol", "interval_type", "open_time", "close_time", "open_price", "high_price", "low_price",
@@ -15,6 +20,8 @@ CANDLE_COLUMNS = [
     "taker_buy_quote_asset_volume", "created_at", "updated_at",
 ]
 
+BAR_KEY = ["symbol", "interval_type", "open_time"]
+
 BAR_VALUE_COLUMNS = [
     "open_price", "high_price", "low_price", "close_price", "volume", "quote_asset_volume",
     "number_of_trades", "taker_buy_base_asset_volume", "taker_buy_quote_asset_volume",
@@ -33,9 +40,59 @@ def read_table(spark: SparkSession, data_dir: str, name: str, columns: list[str]
     return df.select(*columns) if columns else df
 
 
+STORE_PARTITIONS = ["interval_ms", "open_date"]
+"""Partition columns of a candle store written by the jobs: the bar width in
+milliseconds (as a folder name ``1m`` and ``1M`` would collide on case-insensitive file
+systems; ``1M`` is 30 days here) and the UTC date of the open time. Never the symbol:
+symbols are many and skewed, dates and widths are few and even."""
+
+
 def candles(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
-    """The candle store."""
-    return read_table(spark, data_dir, "candles", columns)
+    """The candle store, partitioned or not; partition columns only when asked for."""
+    df = read_table(spark, data_dir, "candles", columns)
+    return df if columns else df.drop(*STORE_PARTITIONS)
+
+
+def candle_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bar keys of the store, plus its partition columns when it is partitioned, so
+    that range predicates on keys can also prune partitions."""
+    df = read_table(spark, data_dir, "candles")
+    return df.select(*BAR_KEY, *[c for c in STORE_PARTITIONS if c in df.columns])
+
+
+def utc_date_literal(ms: int):
+    """The UTC calendar date of an epoch-millisecond instant, as a Python date."""
+    return datetime.fromtimestamp(ms / 1000, tz=timezone.utc).date()
+
+
+def store_partition_predicate(df: DataFrame, code: str | None, lo: int, hi: int) -> Column:
+    """Partition filter implied by ``open_time`` in ``[lo, hi]`` (and the interval code,
+    when given) on a partitioned store; TRUE on a store without partition columns."""
+    cond = F.lit(True)
+    if "open_date" in df.columns:
+        cond = cond & F.col("open_date").between(F.lit(utc_date_literal(lo)), F.lit(utc_date_literal(hi)))
+    if code is not None and "interval_ms" in df.columns:
+        width = IV.FIXED_WIDTH_MS.get(code, IV.MONTH_AS_DAYS_MS if code == IV.MONTH_CODE else None)
+        if width is not None:
+            cond = cond & (F.col("interval_ms") == F.lit(width))
+    return cond
+
+
+def write_candles(bars: DataFrame, path: str) -> None:
+    """Write bars as a store partitioned by ``STORE_PARTITIONS``: one shuffle on the
+    partition columns so each task writes whole partitions, and rows sorted by symbol
+    and open time inside each file so Parquet row-group statistics skip symbols and
+    times that a query does not ask for."""
+    parts = [IV.width_ms(F.col("interval_type")).alias("interval_ms"),
+             F.date_from_unix_date(F.floor(F.col("open_time") / F.lit(IV.DAY_MS)).cast("int")).alias("open_date")]
+    staged = bars.drop(*STORE_PARTITIONS).select("*", *parts)
+    (staged.repartition(*STORE_PARTITIONS).sortWithinPartitions(*STORE_PARTITIONS, "symbol", "open_time")
+     .write.mode("errorifexists").partitionBy(*STORE_PARTITIONS).parquet(path))
+
+
+def read_written_candles(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+    """Bars written by :func:`write_candles`, with ``columns`` in that order."""
+    return spark.read.parquet(path).select(*columns)
 
 
 def kline_pages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -106,3 +106,26 @@ def test_ingest_report_equals_brute_force(spark, request, folder):
             "open_bars": open_, "unknown_symbol_bars": unknown, "candidate_bars": candidates,
             "distinct_keys": len(keys), "appended": len(R.ingest(data, AS_OF))}
     assert got == want
+
+
+def test_partitioned_store_gives_the_same_ingest_and_prunes(spark, sf01, tmp_path):
+    from barsmith.sources.tables import (STORE_PARTITIONS, candle_keys, candles, catalog_docs, kline_pages,
+                                         write_candles)
+    data = str(tmp_path / "partitioned")
+    write_candles(candles(spark, sf01), f"{data}/candles.parquet")
+    for name in ("kline_pages", "catalog_docs", "collection_control"):
+        spark.read.parquet(f"{sf01}/{name}.parquet").write.parquet(f"{data}/{name}.parquet")
+    assert set(STORE_PARTITIONS) <= set(spark.read.parquet(f"{data}/candles.parquet").columns)
+    assert set(candles(spark, data).columns) == set(candles(spark, sf01).columns)
+    cols = G.STORE_COLUMNS + ["fetch_id"]
+    flat = J.kline_ingest_job(spark, sf01, out_dir=str(tmp_path / "flat"))
+    parted = J.kline_ingest_job(spark, data, out_dir=str(tmp_path / "parted"))
+    assert_same(spark_rows(parted, cols), spark_rows(flat, cols), key_len=3)
+    winners = spark.read.parquet(str(tmp_path / "parted" / "first_writes"))
+    keys = G.keys_within(candle_keys(spark, data), G.open_time_bounds(winners))
+    spark.conf.set("spark.sql.maxMetadataStringLength", "2000")
+    try:
+        plan = keys._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
+    assert "PartitionFilters: []" not in plan and "open_date" in plan
