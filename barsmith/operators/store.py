@@ -11,6 +11,10 @@ from pyspark.sql import functions as F
 
 from barsmith import SERIES_KEY
 from barsmith.functions.intervals import DAY_MS
+from barsmith.sources.tables import store_partition_predicate
+
+LAST_MS = 253_402_300_799_999
+"""The last millisecond of year 9999, the open end of an unbounded range."""
 
 SHORT_INTERVALS = ("1m", "3m", "5m")
 
@@ -52,8 +56,10 @@ def candle_range(candles: DataFrame, symbols: Sequence[str] = (), interval: str
                  start: int | None = None, end: int | None = None) -> DataFrame:
     """Bars of the listed symbols (all when empty) at one interval between optional
     open-time bounds, with only the price and volume columns. Every bound is a literal
-    predicate that reaches the Parquet scan."""
-    cond = F.col("interval_type") == F.lit(interval)
+    predicate that reaches the Parquet scan; on a partitioned store (``candles`` read
+    with its partition columns) the interval and bounds also prune partitions."""
+    cond = (F.col("interval_type") == F.lit(interval)) & store_partition_predicate(
+        candles, interval, start if start is not None else 0, end if end is not None else LAST_MS)
     if symbols:
         cond = cond & F.col("symbol").isin(*symbols)
     if start is not None:

@@ -15,7 +15,7 @@ from barsmith.operators import store as T
 from barsmith.plans.catalog_jobs import active_trading_tokens, current_tokens, health_counts
 from barsmith.session import new_run_dir
 from barsmith.sources.tables import candles as read_candles
-from barsmith.sources.tables import collection_control, collection_logs, write_candles
+from barsmith.sources.tables import collection_control, collection_logs, read_table, write_candles
 
 DEFAULT_AS_OF = L.DEFAULT_AS_OF
 CONTROL_COLUMNS = ["symbol", "interval_type", "last_collected_time", "status", "error_count", "last_error",
@@ -96,7 +96,7 @@ def series_health_job(spark: SparkSession, data_dir: str, as_of: int = DEFAULT_A
 def candle_range_job(spark: SparkSession, data_dir: str, symbols: Sequence[str] = (), interval: str = "1h",
                      start: int | None = None, end: int | None = None) -> DataFrame:
     """Stored bars of chosen symbols at one interval between optional bounds."""
-    return T.candle_range(read_candles(spark, data_dir), symbols, interval, start, end)
+    return T.candle_range(read_table(spark, data_dir, "candles"), symbols, interval, start, end)
 
 
 def retention_job(spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: int = DEFAULT_AS_OF,
