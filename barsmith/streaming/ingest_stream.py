@@ -63,6 +63,8 @@ class IngestBatches:
         self.control = control.select(*CONTROL_COLUMNS)
         self.as_of = as_of
         self.collection_type = collection_type
+        self.batch_stamp = 0
+        """Newest arrival of the batch being processed (set by :meth:`run`)."""
         shared_dir(spark)
         self.known = broadcast_if_small(J.known_symbols(docs).checkpoint())
 
@@ -87,6 +89,7 @@ class IngestBatches:
         attempt.write("quarantine", G.quarantine(pages, self.known))
         attempt.write("collection_logs", J.fetch_log(pages, appended, self.collection_type))
         stamp = pages.agg(F.max("arrival")).first()[0] or 0
+        self.batch_stamp = stamp
         previous = self.ledger.latest("collection_control", before=batch_id)
         control = previous if previous is not None else self.control
         attempt.write("collection_control", J.advance_cursors(control, keys, appended, stamp))
@@ -162,7 +165,7 @@ class IndicatorBatches(IngestBatches):
         snaps = fresh if kept is None else kept.unionByName(fresh)
         written = attempt.write("snapshots", snaps)
         stored_before = self.ledger.latest("indicators", before=batch_id)
-        stamp = F.timestamp_millis(F.lit(pages.agg(F.max("arrival")).first()[0] or 0))
+        stamp = F.timestamp_millis(F.lit(self.batch_stamp))
         changed = written.join(touched, SERIES_KEY, "left_semi")
         attempt.write("indicators", R.upsert_indicators(stored_before, changed, created_at=stamp))
         return appended
