@@ -63,8 +63,7 @@ class IngestBatches:
         self.control = control.select(*CONTROL_COLUMNS)
         self.as_of = as_of
         self.collection_type = collection_type
-        self.batch_stamp = 0
-        """Newest arrival of the batch being processed (set by :meth:`run`)."""
+        self.batch_stamp = 0  # newest arrival of the batch being processed, set by run()
         shared_dir(spark)
         self.known = broadcast_if_small(J.known_symbols(docs).checkpoint())
 
