@@ -112,7 +112,12 @@ def classify_elements(pages: DataFrame) -> DataFrame:
 def parse_klines(pages: DataFrame) -> DataFrame:
     """Typed bars: one row per valid bar and fetch, flagged ``closed`` when its close
     time is not after the page's arrival."""
-    el = classify_elements(pages).where(F.col("bar_ok"))
+    return valid_bars(classify_elements(pages))
+
+
+def valid_bars(elements: DataFrame) -> DataFrame:
+    """The typed bars of already classified elements (see ``classify_elements``)."""
+    el = elements.where(F.col("bar_ok"))
     return el.select(*[c for c in PARSED_COLUMNS if c != "closed"],
                      (F.col("close_time") <= F.col("arrival")).alias("closed"))
 

@@ -41,16 +41,18 @@ def revised_bars_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def appended_bars(spark: SparkSession, pages: DataFrame, store: DataFrame, docs: DataFrame,
-                  as_of: int = DEFAULT_AS_OF, stage_dir: str | None = None) -> DataFrame:
+                  as_of: int = DEFAULT_AS_OF, stage_dir: str | None = None,
+                  parsed: DataFrame | None = None) -> DataFrame:
     """The rows an ingest of ``pages`` appends to ``store`` (not written).
 
     With ``stage_dir``, the winning occurrence of every bar key is written there
     first; its per-interval open-time range then limits the store keys read for the
     anti-join to the slice the pages can collide with, and later stages re-read the
-    staged winners instead of parsing the pages again.
+    staged winners instead of parsing the pages again. ``parsed`` passes bars already
+    parsed from ``pages`` (as ``parse_klines`` returns them).
     """
     known = broadcast_if_small(known_symbols(docs))
-    candidates = G.ingest_candidates(G.parse_klines(pages), known, as_of)
+    candidates = G.ingest_candidates(parsed if parsed is not None else G.parse_klines(pages), known, as_of)
     if stage_dir is None:
         return G.new_bars(candidates, store.select(*G.BAR_KEY))
     G.first_writes(candidates).write.mode("errorifexists").parquet(stage_dir)

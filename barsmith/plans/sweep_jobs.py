@@ -57,11 +57,12 @@ def sweep_requests(tasks: DataFrame, control: DataFrame, as_of: int, limit: int)
         F.lit(min(limit, K.MAX_BARS_PER_REQUEST)).alias("req_limit"))
 
 
-def page_outcomes(pages: DataFrame, as_of: int) -> DataFrame:
+def page_outcomes(pages: DataFrame, as_of: int, elements: DataFrame | None = None) -> DataFrame:
     """Per fetched page: ``outcome`` (``error`` when the body is not a JSON array,
     ``empty`` for an empty array, else ``ok``), its malformed-bar count and the open
-    time of its newest closed valid bar (closed by ``as_of`` and by its arrival)."""
-    el = G.classify_elements(pages)
+    time of its newest closed valid bar (closed by ``as_of`` and by its arrival).
+    ``elements`` passes the pages already classified (``classify_elements``)."""
+    el = elements if elements is not None else G.classify_elements(pages)
     closed = F.col("bar_ok") & (F.col("close_time") <= F.col("arrival")) & (F.col("close_time") <= F.lit(as_of))
     per_page = el.groupBy("fetch_id").agg(
         F.first("page_ok").alias("_page_ok"),
@@ -147,8 +148,9 @@ def collection_sweep_job(spark: SparkSession, data_dir: str, fetcher: K.PageFetc
     the new closed bars (first write wins), move the cursors and log every series.
 
     Reads the catalogue, the cursors and the store under ``data_dir`` and never
-    rewrites them; the landed pages, appended bars, new control version and log rows
-    go under ``out_dir``. Returns the log rows of the sweep.
+    rewrites them; the landed pages, their parsed elements (parsed once, read by both
+    the append and the outcomes), appended bars, new control version and log rows go
+    under ``out_dir``. Returns the log rows of the sweep.
     """
     out = out_dir or new_run_dir(spark, "sweep")
     docs = catalog_docs(spark, data_dir)
@@ -156,11 +158,14 @@ def collection_sweep_job(spark: SparkSession, data_dir: str, fetcher: K.PageFetc
     tasks = L.collection_tasks(active_trading_tokens(current_tokens(spark, data_dir)), intervals)
     requests = sweep_requests(tasks, control, as_of, limit)
     pages = K.land_pages(K.fetch_pages(requests, fetcher, parallelism, clock), f"{out}/kline_pages")
+    G.classify_elements(pages).write.mode("errorifexists").parquet(f"{out}/elements")
+    elements = spark.read.parquet(f"{out}/elements")
     store = candle_keys(spark, data_dir)
-    new = appended_bars(spark, pages, store, docs, as_of, stage_dir=f"{out}/first_writes")
+    new = appended_bars(spark, pages, store, docs, as_of, stage_dir=f"{out}/first_writes",
+                        parsed=G.valid_bars(elements))
     write_candles(new, f"{out}/candles_appended")
     appended = read_written_candles(spark, f"{out}/candles_appended", new.columns)
-    outcomes = page_outcomes(pages, as_of)
+    outcomes = page_outcomes(pages, as_of, elements)
     apply_outcomes(control, store, outcomes, as_of).write.mode("errorifexists").parquet(f"{out}/collection_control")
     sweep_log(outcomes, appended, as_of).write.mode("errorifexists").parquet(f"{out}/collection_logs")
     return spark.read.parquet(f"{out}/collection_logs").select(*LOG_COLUMNS)
