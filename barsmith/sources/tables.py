@@ -40,11 +40,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str, columns: list[str]
     return df.select(*columns) if columns else df
 
 
-STORE_PARTITIONS = ["interval_ms", "open_date"]
+STORE_PARTITIONS = ["interval_ms", "period_start"]
 """Partition columns of a candle store written by the jobs: the bar width in
 milliseconds (as a folder name ``1m`` and ``1M`` would collide on case-insensitive file
-systems; ``1M`` is 30 days here) and the UTC date of the open time. Never the symbol:
-symbols are many and skewed, dates and widths are few and even."""
+systems; ``1M`` is 30 days here) and the UTC start date of the open time's period.
+Never the symbol: symbols are many and skewed, widths and periods are few and even."""
+
+# Period of a partition by bar width, so that partitions hold comparable row counts
+# (about a thousand bars per symbol): a day for bars up to 15m, a month up to 4h, a
+# year for longer bars.
+DAILY_PERIOD_MAX_MS = 900_000
+MONTHLY_PERIOD_MAX_MS = 14_400_000
 
 
 def candles(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
@@ -65,16 +71,42 @@ def utc_date_literal(ms: int):
     return datetime.fromtimestamp(ms / 1000, tz=timezone.utc).date()
 
 
+def _code_width(code: str | None) -> int | None:
+    if code is None:
+        return None
+    return IV.FIXED_WIDTH_MS.get(code, IV.MONTH_AS_DAYS_MS if code == IV.MONTH_CODE else None)
+
+
+def period_start_literal(ms: int, width: int | None):
+    """Start date of the partition period holding an open time; the year's start when
+    the width is unknown (the earliest any period can start)."""
+    day = utc_date_literal(ms)
+    if width is not None and width <= DAILY_PERIOD_MAX_MS:
+        return day
+    if width is not None and width <= MONTHLY_PERIOD_MAX_MS:
+        return day.replace(day=1)
+    return day.replace(month=1, day=1)
+
+
+def period_start_column() -> Column:
+    """Spark expression of the partition period start of each bar."""
+    day = F.date_from_unix_date(F.floor(F.col("open_time") / F.lit(IV.DAY_MS)).cast("int"))
+    width = IV.width_ms(F.col("interval_type"))
+    return (F.when(width <= F.lit(DAILY_PERIOD_MAX_MS), day)
+             .when(width <= F.lit(MONTHLY_PERIOD_MAX_MS), F.trunc(day, "month"))
+             .otherwise(F.trunc(day, "year")))
+
+
 def store_partition_predicate(df: DataFrame, code: str | None, lo: int, hi: int) -> Column:
     """Partition filter implied by ``open_time`` in ``[lo, hi]`` (and the interval code,
     when given) on a partitioned store; TRUE on a store without partition columns."""
     cond = F.lit(True)
-    if "open_date" in df.columns:
-        cond = cond & F.col("open_date").between(F.lit(utc_date_literal(lo)), F.lit(utc_date_literal(hi)))
-    if code is not None and "interval_ms" in df.columns:
-        width = IV.FIXED_WIDTH_MS.get(code, IV.MONTH_AS_DAYS_MS if code == IV.MONTH_CODE else None)
-        if width is not None:
-            cond = cond & (F.col("interval_ms") == F.lit(width))
+    width = _code_width(code)
+    if "period_start" in df.columns:
+        cond = cond & F.col("period_start").between(F.lit(period_start_literal(lo, width)),
+                                                    F.lit(utc_date_literal(hi)))
+    if width is not None and "interval_ms" in df.columns:
+        cond = cond & (F.col("interval_ms") == F.lit(width))
     return cond
 
 
@@ -83,8 +115,7 @@ def write_candles(bars: DataFrame, path: str) -> None:
     partition columns so each task writes whole partitions, and rows sorted by symbol
     and open time inside each file so Parquet row-group statistics skip symbols and
     times that a query does not ask for."""
-    parts = [IV.width_ms(F.col("interval_type")).alias("interval_ms"),
-             F.date_from_unix_date(F.floor(F.col("open_time") / F.lit(IV.DAY_MS)).cast("int")).alias("open_date")]
+    parts = [IV.width_ms(F.col("interval_type")).alias("interval_ms"), period_start_column().alias("period_start")]
     staged = bars.drop(*STORE_PARTITIONS).select("*", *parts)
     (staged.repartition(*STORE_PARTITIONS).sortWithinPartitions(*STORE_PARTITIONS, "symbol", "open_time")
      .write.mode("errorifexists").partitionBy(*STORE_PARTITIONS).parquet(path))

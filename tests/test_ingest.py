@@ -128,4 +128,4 @@ def test_partitioned_store_gives_the_same_ingest_and_prunes(spark, sf01, tmp_pat
         plan = keys._jdf.queryExecution().executedPlan().toString()
     finally:
         spark.conf.unset("spark.sql.maxMetadataStringLength")
-    assert "PartitionFilters: []" not in plan and "open_date" in plan
+    assert "PartitionFilters: []" not in plan and "period_start" in plan
