@@ -133,12 +133,16 @@ def ingest_report(spark: SparkSession, pages: DataFrame, store: DataFrame, docs:
     symbols, candidate bars (closed by arrival and ``as_of``, known symbol), distinct
     bar keys among them, and the keys the store lacks (the rows an ingest appends).
 
-    Element totals come from one pass of conditional counts over the classified
-    pages (a fetch has exactly one row with position NULL or 0); the key totals come
-    from the staged first writes and the pruned anti-join of the ingest itself.
+    The pages are classified once and staged; element totals are one pass of
+    conditional counts over them (a fetch has exactly one row with position NULL or
+    0), and the key totals come from the staged first writes and the pruned anti-join
+    of the ingest itself, fed from the same staged elements.
     """
+    stage = stage_dir or new_run_dir(spark, "ingest-report")
+    G.classify_elements(pages).write.mode("errorifexists").parquet(f"{stage}/elements")
+    elements = spark.read.parquet(f"{stage}/elements")
     known = broadcast_if_small(known_symbols(docs)).select("symbol", F.lit(True).alias("_known"))
-    el = G.classify_elements(pages).join(known, "symbol", "left")
+    el = elements.join(known, "symbol", "left")
     is_bar = F.col("position").isNotNull()
     closed = F.col("bar_ok") & (F.col("close_time") <= F.col("arrival"))
     is_known = F.coalesce(F.col("_known"), F.lit(False))
@@ -151,8 +155,8 @@ def ingest_report(spark: SparkSession, pages: DataFrame, store: DataFrame, docs:
         F.count_if(is_bar & closed & ~is_known).alias("unknown_symbol_bars"),
         F.count_if(is_bar & closed & is_known & (F.col("close_time") <= F.lit(as_of))).alias("candidate_bars"))
     delivered = pages.agg(F.count(F.lit(1)).alias("deliveries"))
-    stage = stage_dir or new_run_dir(spark, "ingest-report")
-    appended = appended_bars(spark, pages, store, docs, as_of, stage_dir=f"{stage}/first_writes")
+    appended = appended_bars(spark, pages, store, docs, as_of, stage_dir=f"{stage}/first_writes",
+                             parsed=G.valid_bars(elements))
     keys = spark.read.parquet(f"{stage}/first_writes").agg(F.count(F.lit(1)).alias("distinct_keys"))
     added = appended.agg(F.count(F.lit(1)).alias("appended"))
     return delivered.crossJoin(totals).crossJoin(keys).crossJoin(added).select(
