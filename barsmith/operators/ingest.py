@@ -122,10 +122,11 @@ def valid_bars(elements: DataFrame) -> DataFrame:
                      (F.col("close_time") <= F.col("arrival")).alias("closed"))
 
 
-def quarantine(pages: DataFrame, known_symbols: DataFrame) -> DataFrame:
+def quarantine(pages: DataFrame, known_symbols: DataFrame, elements: DataFrame | None = None) -> DataFrame:
     """Every rejected page or bar with a reason: ``bad_payload``, ``bad_bar`` or
-    ``unknown_symbol`` (a closed valid bar whose symbol no accepted catalogue lists)."""
-    el = classify_elements(pages)
+    ``unknown_symbol`` (a closed valid bar whose symbol no accepted catalogue lists).
+    ``elements`` passes the pages already classified (``classify_elements``)."""
+    el = elements if elements is not None else classify_elements(pages)
     bad_payload = el.where(~F.col("page_ok")).select(
         "fetch_id", "arrival", "symbol", "interval_type", F.lit(None).cast("int").alias("position"),
         F.lit("bad_payload").alias("reason"), F.lit("payload is null, not JSON or not a JSON array").alias("detail"))

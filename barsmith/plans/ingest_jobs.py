@@ -104,17 +104,22 @@ def kline_ingest_job(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """Whole ingest: append only new keys to the candle store (first write wins),
     quarantine rejects, advance cursors and log each fetch. Returns the appended rows.
 
-    The store under ``data_dir`` is read, never rewritten; appended rows, quarantine,
+    The store under ``data_dir`` is read, never rewritten; the classified page elements
+    (parsed once, read by the append and the quarantine), appended rows, quarantine,
     the new control version and log rows are written under ``out_dir``.
     """
     out = out_dir or new_run_dir(spark, "ingest")
     pages = kline_pages(spark, data_dir)
     docs = catalog_docs(spark, data_dir)
     store = candle_keys(spark, data_dir)
-    appended = appended_bars(spark, pages, store, docs, as_of, stage_dir=f"{out}/first_writes")
+    G.classify_elements(pages).write.mode("errorifexists").parquet(f"{out}/elements")
+    elements = spark.read.parquet(f"{out}/elements")
+    appended = appended_bars(spark, pages, store, docs, as_of, stage_dir=f"{out}/first_writes",
+                             parsed=G.valid_bars(elements))
     write_candles(appended, f"{out}/candles_appended")
     written = read_written_candles(spark, f"{out}/candles_appended", appended.columns)
-    G.quarantine(pages, broadcast_if_small(known_symbols(docs))).write.mode("errorifexists").parquet(f"{out}/quarantine")
+    G.quarantine(pages, broadcast_if_small(known_symbols(docs)), elements).write.mode("errorifexists").parquet(
+        f"{out}/quarantine")
     control = collection_control(spark, data_dir).select(
         *SERIES_KEY, "last_collected_time", "status", "error_count", "last_error", "created_at", "updated_at")
     advance_cursors(control, store, written, as_of).write.mode("errorifexists").parquet(f"{out}/collection_control")
