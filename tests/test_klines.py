@@ -59,3 +59,16 @@ def test_poll_cadence_follows_the_finest_bar():
     assert poll_cadence(["1h"]) == "60 minutes" and poll_cadence(["2h", "1M"]) == "60 minutes"
     assert poll_cadence(["4h", "1w", "1M"]) == "240 minutes"
     assert poll_cadence(["bogus"]) == "240 minutes"
+
+
+def test_rest_fetcher_retries_then_fails_into_an_error_page(spark):
+    import pytest
+    # Nothing listens on this local port, so every attempt is refused at once.
+    fetcher = K.RestKlineFetcher("http://127.0.0.1:9/api/v3/klines", timeout=2, attempts=2, retry_wait=0.01)
+    with pytest.raises(OSError):
+        fetcher("AAAUSDT", "1h", 0, None, 10)
+    requests = spark.createDataFrame([("AAAUSDT", "1h", 0, None, 10)],
+                                     "symbol string, interval_type string, start_time bigint, end_time bigint, "
+                                     "req_limit int")
+    page = K.fetch_pages(requests, fetcher, parallelism=1).collect()[0]
+    assert "msg" in json.loads(page.payload) and G.parse_klines(spark.createDataFrame([page], K.FETCHED_PAGE_SCHEMA)).count() == 0
