@@ -16,6 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from barsmith.functions.joins import broadcast_if_small
 from barsmith.llm.common import documents, staged, word_count
 
 SOURCE_WEIGHTS = (5.0, 2.0, 1.0)
@@ -85,22 +86,22 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = SOURCE_WEIGHTS, max_
                      "mix-targets")
 
     per_source = Window.partitionBy("source").orderBy("key_range")
-    cut = (ranges.withColumn("upto", F.sum("range_size").over(per_source))
+    cut = staged(ranges.withColumn("upto", F.sum("range_size").over(per_source))
            .join(targets.select(F.col("source").alias("of"), "rest"), F.col("source").eqNullSafe(F.col("of")))
            .where(F.col("upto") > F.col("rest")).groupBy("of", "rest")
            .agg(F.min(F.struct("key_range", (F.col("upto") - F.col("range_size")).alias("base"))).alias("cut"))
-           .select("of", "rest", F.col("cut.key_range").alias("cut_range"), F.col("cut.base").alias("base")))
+           .select("of", "rest", F.col("cut.key_range").alias("cut_range"), F.col("cut.base").alias("base")), "mix-cuts")
     running = Window.partitionBy("of").orderBy("sample_key", "doc_id")
-    last = (keyed.join(F.broadcast(cut), F.col("source").eqNullSafe(F.col("of")) & (F.col("key_range") == F.col("cut_range")))
+    last = (keyed.join(broadcast_if_small(cut), F.col("source").eqNullSafe(F.col("of")) & (F.col("key_range") == F.col("cut_range")))
             .withColumn("upto", F.col("base") + F.sum("size").over(running))
             .where(F.col("upto") - F.col("size") / 2 <= F.col("rest"))
             .groupBy("of").agg(F.max(F.struct("sample_key", "doc_id")).alias("last")))
-    plan = (targets.withColumnRenamed("source", "for")
+    plan = staged(targets.withColumnRenamed("source", "for")
             .join(cut.select(F.col("of").alias("c"), "cut_range"), F.col("for").eqNullSafe(F.col("c")), "left")
-            .join(last, F.col("for").eqNullSafe(F.col("of")), "left").drop("c", "of"))
+            .join(last, F.col("for").eqNullSafe(F.col("of")), "left").drop("c", "of"), "mix-plan")
     inside = ((F.col("key_range") < F.col("cut_range"))
               | ((F.col("key_range") == F.col("cut_range")) & (F.struct("sample_key", "doc_id") <= F.col("last"))))
-    return (keyed.join(plan, F.col("source").eqNullSafe(F.col("for")))
+    return (keyed.join(broadcast_if_small(plan), F.col("source").eqNullSafe(F.col("for")))
             .withColumn("repeats", F.col("epochs") + F.when(inside, 1).otherwise(0))
             .select("doc_id", "source", *carry, "size", "source_size", "target", "repeats",
                     (F.col("size") * F.col("repeats")).alias("taken")))
