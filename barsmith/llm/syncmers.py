@@ -1,9 +1,10 @@
 """Fingerprint texts by closed syncmers, with built-in column functions only.
 
-A k-mer (run of ``K`` characters) is a closed syncmer if the least hash among its inner
-runs of ``S`` characters lies at its first or last place. That depends on the k-mer alone,
-so equal passages give equal anchors wherever they stand. A fingerprint keeps the least
-hashes of a text's syncmers; two fingerprints estimate how alike the sets are.
+A text is a row of symbols: a word of a script that writes spaces between words, or else a
+single character. A k-mer (run of ``K`` symbols) is a closed syncmer if the least hash among
+its inner runs of ``S`` symbols lies at its first or last place. That depends on the k-mer
+alone, so equal passages give equal anchors wherever they stand. A fingerprint keeps the
+least hashes of a text's syncmers; two fingerprints estimate how alike the sets are.
 """
 
 from __future__ import annotations
@@ -15,11 +16,14 @@ from pyspark.sql import functions as F
 
 from barsmith.llm.common import documents
 
-K = 12
-S = 5
+K = 5
+S = 2
 SKETCH = 96
 HEX_DIGITS = 12
 
+_UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
+SYMBOL = rf"[\p{{L}}\p{{M}}\p{{N}}&&[^{_UNSPACED}]]+|\S"
+
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body`` of ``value``, which is computed once however often ``body`` uses it."""
@@ -29,28 +33,29 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
 def syncmers(text: Column, k: int = K, s: int = S) -> Column:
     """Closed syncmers of ``text`` as ``array<struct<at int, hash bigint>>``, in text order.
 
-    ``at`` is the 0-based character where the k-mer starts. A text shorter than ``k``
-    characters is its own only k-mer; null and empty texts have none.
+    ``at`` is the 0-based symbol where the k-mer starts. A text shorter than ``k`` symbols is
+    its own only k-mer; null and empty texts have none. Letter case makes no difference.
     """
-    width = 4  # bytes of a character in UTF-32, so that any run is found without a scan
-    window = k - s + 1
-    run = lambda raw, at, size: F.xxhash64(F.substring(raw, at * width + 1, F.lit(size * width)))
+    inner = range(1, k - s)
+    run = lambda symbols, at, size: F.xxhash64(*[F.get(symbols, at + j) for j in range(size)])
+
+    def chosen(symbols: Column) -> Column:
+        n = F.size(symbols)
+
+        def closed(hashes: Column) -> Column:
+            edge = lambda at: F.least(F.get(hashes, at), F.get(hashes, at + (k - s)))
+            return F.filter(F.sequence(F.lit(0), n - k), lambda at: _at_most(edge(at), [F.get(hashes, at + j) for j in inner]))
 
-    def chosen(raw: Column) -> Column:
-        n = (F.octet_length(raw) / width).cast("int")
-        inner = F.transform(F.sequence(F.lit(0), n - s), lambda at: run(raw, at, s))
+        hashes = F.transform(F.sequence(F.lit(0), n - s), lambda at: run(symbols, at, s))
+        found = F.transform(_let(hashes, closed), lambda at: F.struct(at.alias("at"), run(symbols, at, k).alias("hash")))
+        whole = F.array(F.struct(F.lit(0).alias("at"), F.xxhash64(symbols).alias("hash")))
+        return F.when(n >= k, found).when(F.length(text) > 0, whole).otherwise(F.slice(whole, 1, 0))
 
-        def edges(hashes: Column) -> Column:
-            def closed(at: Column) -> Column:
-                return _let(F.array_min(F.slice(hashes, at + 1, window)), lambda least:
-                            (F.get(hashes, at) == least) | (F.get(hashes, at + window - 1) == least))
-            return F.filter(F.sequence(F.lit(0), n - k), closed)
+    return _let(F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(SYMBOL), F.lit(0)), chosen)
 
-        found = F.transform(_let(inner, edges), lambda at: F.struct(at.alias("at"), run(raw, at, k).alias("hash")))
-        whole = F.array(F.struct(F.lit(0).alias("at"), F.xxhash64(raw).alias("hash")))
-        return F.when(n >= k, found).when(n > 0, whole).otherwise(F.slice(whole, 1, 0))
 
-    return _let(F.encode(F.coalesce(text, F.lit("")), "UTF-32"), chosen)
+def _at_most(value: Column, others: list[Column]) -> Column:
+    return value <= (F.least(*others) if len(others) > 1 else others[0])
 
 
 def fingerprint(text: Column, k: int = K, s: int = S, sketch: int = SKETCH) -> Column:
