@@ -29,7 +29,9 @@ TRAINING_TEXTS = {1: 1000, 0: 3000}
 """Most toxic and ordinary texts to learn from; they are chosen by a hash of their text."""
 ORDINARY_WORDS = 8000
 BEST_WINDOWS = 3
-MOST_BYTES = 12
+MARKS_PER_TEXT = 4
+SIGNIFICANT = 15.0
+MOST_BYTES = 8
 THRESHOLD = 0.7
 CACHED_WORDS = 500_000
 LONGEST_WINDOW = 60
@@ -52,17 +54,17 @@ def _excess(toxic: int, of_toxic: int, ordinary: int, of_ordinary: int) -> float
 def distinctive_words(toxic: Sequence[set[str]], ordinary: Counter, of_ordinary: int) -> list[str]:
     """Few words that between them occur in most toxic texts and hardly elsewhere, the best first.
 
-    Each is chosen for the texts that the words before it leave unexplained.
+    Each is chosen for the texts that hold fewer than ``MARKS_PER_TEXT`` of the words before it.
     """
     counts = Counter(w for words in toxic for w in words)
-    known = {w for w, n in counts.items() if _excess(n, len(toxic), ordinary[w], of_ordinary) > 10}
-    left, chosen = [words & known for words in toxic], []
-    while best := Counter(w for words in left for w in words):
+    known = {w for w, n in counts.items() if _excess(n, len(toxic), ordinary[w], of_ordinary) > SIGNIFICANT}
+    left, chosen = [[words & known, MARKS_PER_TEXT] for words in toxic], []
+    while best := Counter(w for words, _ in left for w in words):
         word = max(best, key=lambda w: (best[w] / (1 + 20 * ordinary[w]), w))
-        if _excess(best[word], len(toxic), ordinary[word], of_ordinary) < 10:
+        if best[word] < 3:
             break
         chosen.append(word)
-        left = [words for words in left if word not in words]
+        left = [[words - {word}, need - (word in words)] for words, need in left if need > (word in words)]
     return chosen
 
 
