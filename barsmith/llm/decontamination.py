@@ -31,7 +31,8 @@ COLUMNS = 1 << 14
 RANK = 128
 COMMONEST = 0.02
 """Words in a greater share of passages carry no meaning of their own and weigh nothing."""
-NEAR = 0.4
+NEAR = 0.3
+LONGEST_RUN = 32
 COPIED = 0.9
 PARAPHRASED = 0.65
 ANSWER_WORDS = 5
@@ -88,6 +89,24 @@ def passages(words: np.ndarray, begins: np.ndarray, terms: np.ndarray) -> Passag
     return Passages(entries // COLUMNS, entries % COLUMNS, count, first, int(first[-1]))
 
 
+def run_sums(matrix: np.ndarray, pick: np.ndarray, value: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Sum of ``value`` times the picked rows of ``matrix`` over each run of entries.
+
+    All runs advance together, longest first, so the work is done on whole arrays.
+    """
+    sizes = np.diff([*starts, len(pick)])
+    order = np.argsort(-sizes, kind="stable")
+    first, ascending = starts[order], np.sort(sizes)
+    total = np.zeros((len(starts), matrix.shape[1]), np.float32)
+    for step in range(int(sizes.max(initial=0))):
+        live = len(sizes) - int(np.searchsorted(ascending, step, side="right"))
+        at = first[:live] + step
+        total[:live] += matrix[pick[at]] * value[at, None]
+    result = np.empty_like(total)
+    result[order] = total
+    return result
+
+
 @dataclass
 class LatentSpace:
     """The leading right singular vectors of the term matrix (rows: columns of that matrix)."""
@@ -106,7 +125,7 @@ class LatentSpace:
         rows, starts, column, value = self.weighted(found)
         if not len(rows):
             return rows, np.zeros((0, self.vectors.shape[1]), np.float32)
-        spots = np.add.reduceat(self.vectors[column] * value[:, None], starts)
+        spots = run_sums(self.vectors, column, value, starts)
         return rows, spots / np.maximum(np.linalg.norm(spots, axis=1, keepdims=True), 1e-9)
 
 
@@ -164,11 +183,12 @@ def latent_space(texts: DataFrame, terms: np.ndarray, rank: int = RANK, seed: in
     def multiply(total: np.ndarray, words: np.ndarray, begins: np.ndarray) -> None:
         rows, starts, column, value = _weighted(passages(words, begins, terms), weights)
         if len(rows):
-            seen_from = np.add.reduceat(probe[column] * value[:, None], starts)
-            spread = np.repeat(seen_from, np.diff([*starts, len(column)]), axis=0) * value[:, None]
+            owner = np.repeat(np.arange(len(rows)), np.diff([*starts, len(column)]))
             order = np.argsort(column, kind="stable")
-            bounds = np.flatnonzero(np.diff(column[order], prepend=-1))
-            total[column[order][bounds]] += np.add.reduceat(spread[order], bounds)
+            run = np.arange(len(order)) - np.searchsorted(column[order], column[order])
+            cuts = np.flatnonzero(run % LONGEST_RUN == 0)
+            sums = run_sums(run_sums(probe, column, value, starts), owner[order], value[order], cuts)
+            np.add.at(total, column[order][cuts], sums)
 
     product = _summed(texts, multiply, probe.shape[1])
     values, turn = np.linalg.eigh(probe.T.astype(float) @ product)
@@ -190,17 +210,18 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rank: int = RANK) -> DataF
     schema = "doc_id long, item_id long, near double, common double, answered double, at_word long"
     stated = benchmark.select("item_id", "text").where("text is not null and item_id is not null").orderBy("item_id", "text").toArrow()
     texts = stated.column("text").combine_chunks()
-    items, rows = [], stated.column("item_id").to_pylist()
+    items, keys = [], stated.column("item_id").to_pylist()
     for first, data, offsets in text_chunks(texts):
         words, begins = word_hashes(data, offsets)
-        items += [Item(rows[first + k], words[a:b]) for k, (a, b) in enumerate(zip(begins, begins[1:])) if b > a]
+        items += [Item(keys[first + k], words[a:b]) for k, (a, b) in enumerate(zip(begins, begins[1:])) if b > a]
     if not items:
         return docs.sparkSession.createDataFrame([], schema)
     terms = np.unique(np.concatenate([item.words for item in items]))
     space = latent_space(docs.select("text").unionByName(benchmark.select("text")), terms, rank)
     spots, owners = [], []
     for k, item in enumerate(items):  # an item has the latent places of its own passages
-        _, found = space.place(passages(item.words, np.array([0, len(item.words)]), terms))
+        rows, found = space.place(passages(item.words, np.array([0, len(item.words)]), terms))
+        found = found[(rows == 0) | ((rows + 1) * STEP < len(item.words))]  # not of a tail that another one holds
         spots.append(found)
         owners += [k] * len(found)
     spots, owners = np.concatenate(spots), np.array(owners, np.int64)
