@@ -33,6 +33,8 @@ COMMONEST = 0.02
 """Words in a greater share of passages carry no meaning of their own and weigh nothing."""
 NEAR = 0.3
 LONGEST_RUN = 32
+TELLING = 0.25
+"""Share of an item's uncommon words that a passage must hold before their order is compared."""
 COPIED = 0.9
 PARAPHRASED = 0.65
 ANSWER_WORDS = 5
@@ -116,17 +118,11 @@ class LatentSpace:
     vectors: np.ndarray
     values: np.ndarray
 
-    def weighted(self, found: Passages) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Rows, where each starts, columns and TF-IDF values of the entries that weigh something, rows of length 1."""
-        return _weighted(found, self.weights)
-
-    def place(self, found: Passages) -> tuple[np.ndarray, np.ndarray]:
-        """Passages with any weight, and their directions in the latent space."""
-        rows, starts, column, value = self.weighted(found)
-        if not len(rows):
-            return rows, np.zeros((0, self.vectors.shape[1]), np.float32)
+    def place(self, found: Passages) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Passages with any weight, where each one's columns start, those columns, and its direction in the latent space."""
+        rows, starts, column, value = _weighted(found, self.weights)
         spots = run_sums(self.vectors, column, value, starts)
-        return rows, spots / np.maximum(np.linalg.norm(spots, axis=1, keepdims=True), 1e-9)
+        return rows, starts, column, spots / np.maximum(np.linalg.norm(spots, axis=1, keepdims=True), 1e-9)
 
 
 def _weighted(found: Passages, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -218,13 +214,17 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rank: int = RANK) -> DataF
         return docs.sparkSession.createDataFrame([], schema)
     terms = np.unique(np.concatenate([item.words for item in items]))
     space = latent_space(docs.select("text").unionByName(benchmark.select("text")), terms, rank)
-    spots, owners = [], []
+    spots, owners, telling, needed = [], [], [], []
     for k, item in enumerate(items):  # an item has the latent places of its own passages
-        rows, found = space.place(passages(item.words, np.array([0, len(item.words)]), terms))
+        rows, _, column, found = space.place(passages(item.words, np.array([0, len(item.words)]), terms))
+        held = np.zeros(COLUMNS, bool)
+        held[column] = True
+        telling.append(np.packbits(held))
+        needed.append(TELLING * held.sum())
         found = found[(rows == 0) | ((rows + 1) * STEP < len(item.words))]  # not of a tail that another one holds
         spots.append(found)
         owners += [k] * len(found)
-    spots, owners = np.concatenate(spots), np.array(owners, np.int64)
+    spots, owners, telling, needed = np.concatenate(spots), np.array(owners, np.int64), np.stack(telling), np.array(needed)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -232,10 +232,14 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rank: int = RANK) -> DataF
             for start, data, offsets in text_chunks(batch.column(1)):
                 words, begins = word_hashes(data, offsets)
                 found = passages(words, begins, terms)
-                rows, places = space.place(found)
+                rows, starts, column, places = space.place(found)
+                sizes = np.diff([*starts, len(column)])
                 for block in range(0, len(rows), 20_000):
                     near = places[block:block + 20_000] @ spots.T
                     row, spot = np.nonzero(near >= NEAR)
+                    shared = _shared(telling, owners[spot], column, starts[block + row], sizes[block + row])
+                    enough = shared >= needed[owners[spot]]
+                    row, spot = row[enough], spot[enough]
                     leaks += _verified(rows[block + row], owners[spot], near[row, spot], found, words, begins, items,
                                        batch.column(0), start)
             yield pa.RecordBatch.from_pylist(leaks, pa.schema([
@@ -247,6 +251,17 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rank: int = RANK) -> DataF
             .select("doc_id", "item_id", "best.near", "best.common", "best.answered", "best.at_word"))
 
 
+def _shared(telling: np.ndarray, owner: np.ndarray, column: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """How many of the item's telling columns each candidate passage holds."""
+    shared = np.zeros(len(owner), np.int32)
+    left = np.arange(len(owner))
+    for step in range(int(sizes.max(initial=0))):
+        left = left[sizes[left] > step]
+        at = column[starts[left] + step]
+        shared[left] += telling[owner[left], at >> 3] >> (7 - (at & 7)).astype(np.uint8) & 1
+    return shared
+
+
 def _verified(rows, owners, near, found: Passages, words, begins, items: list[Item], ids, start: int) -> list[dict]:
     """Candidates whose words stand in the document in the item's order."""
     leaks = []
