@@ -63,8 +63,11 @@ def eligible(quote: Column | None = None, status: Column | None = None, spot: Co
 
 
 def valid_documents(docs: DataFrame) -> DataFrame:
-    """Documents that parse and list at least one entry, with ``entries`` (raw JSON each)."""
-    parsed = docs.select("doc_id", "fetched_at", F.from_json("body", CATALOG_DOC_DDL).alias("_doc"))
+    """Documents that parse and list at least one entry, with ``entries`` (raw JSON each).
+
+    Text after the document makes it invalid: wrapped in brackets it is no list of one."""
+    alone = F.size(F.from_json(F.concat(F.lit("["), "body", F.lit("]")), "array<string>")) == 1
+    parsed = docs.where(alone).select("doc_id", "fetched_at", F.from_json("body", CATALOG_DOC_DDL).alias("_doc"))
     return (parsed.where(F.col("_doc.symbols").isNotNull() & (F.size("_doc.symbols") > 0))
             .select("doc_id", "fetched_at", F.col("_doc.symbols").alias("entries")))
 
@@ -105,8 +108,8 @@ def flatten_entries(valid_docs: DataFrame) -> DataFrame:
     def flag(name: str) -> Column:
         return F.coalesce(F.col(f"e.{name}"), F.lit(False))
 
-    notional = _usable_value(filters, "MIN_NOTIONAL", "minNotional").cast("decimal(20,8)")
-    fallback = _usable_value(filters, "NOTIONAL", "minNotional").cast("decimal(20,8)")
+    notional = _usable_value(filters, "MIN_NOTIONAL", "minNotional").try_cast("decimal(20,8)")
+    fallback = _usable_value(filters, "NOTIONAL", "minNotional").try_cast("decimal(20,8)")
     cols = [
         F.col("e.symbol").alias("symbol"), F.col("e.status").alias("status"),
         F.col("e.baseAsset").alias("base_asset"), F.col("e.baseAssetPrecision").alias("base_asset_precision"),

@@ -94,9 +94,10 @@ def classify_elements(pages: DataFrame) -> DataFrame:
     is parsed once, inside ``transform``; the typed values travel as one struct
     through ``explode`` so that no later filter re-evaluates the parse.
     """
+    alone = F.size(F.from_json(F.concat(F.lit("["), "payload", F.lit("]")), "array<string>")) == 1  # no text after it
     parsed = distinct_fetches(pages).select(
         "fetch_id", "arrival", normalize_symbol(F.col("symbol")).alias("symbol"), "interval_type",
-        "start_time", "end_time", "req_limit", F.from_json("payload", KLINE_PAGE_DDL).alias("_elements"))
+        "start_time", "end_time", "req_limit", F.when(alone, F.from_json("payload", KLINE_PAGE_DDL)).alias("_elements"))
     texts = F.transform("_elements", lambda raw: F.from_json(raw, KLINE_BAR_DDL))
     bars = F.transform(texts, lambda fields, i: _typed_bar(fields, i))
     exploded = parsed.select(

@@ -70,8 +70,10 @@ def signal_array(price: str = "price") -> Column:
 
 
 def snapshot_signals(snapshots: DataFrame) -> DataFrame:
-    """Rows of ``snapshots`` (stored, rounded values) with at least one rule hit."""
-    doubles = snapshots.select(
+    """The newest of each series' ``snapshots`` (stored, rounded values) with at least one rule hit."""
+    newest = (snapshots.groupBy("symbol", "interval_type").agg(F.max_by(F.struct(*snapshots.columns), "timestamp").alias("s"))
+              .select("s.*"))
+    doubles = newest.select(
         "symbol", "interval_type", "timestamp",
         F.col("current_price").cast("double").alias("price"),
         *[F.col(c).cast("double").alias(c) for c in

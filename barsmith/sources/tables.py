@@ -112,12 +112,12 @@ def store_partition_predicate(df: DataFrame, code: str | None, lo: int, hi: int)
 
 def write_candles(bars: DataFrame, path: str) -> None:
     """Write bars as a store partitioned by ``STORE_PARTITIONS``: one shuffle on the
-    partition columns so each task writes whole partitions, and rows sorted by symbol
+    partition columns, in which large partitions are split over several tasks, and rows sorted by symbol
     and open time inside each file so Parquet row-group statistics skip symbols and
     times that a query does not ask for."""
     parts = [IV.width_ms(F.col("interval_type")).alias("interval_ms"), period_start_column().alias("period_start")]
     staged = bars.drop(*STORE_PARTITIONS).select("*", *parts)
-    (staged.repartition(*STORE_PARTITIONS).sortWithinPartitions(*STORE_PARTITIONS, "symbol", "open_time")
+    (staged.hint("rebalance", *STORE_PARTITIONS).sortWithinPartitions(*STORE_PARTITIONS, "symbol", "open_time")
      .write.mode("errorifexists").partitionBy(*STORE_PARTITIONS).parquet(path))
 
 

@@ -56,7 +56,7 @@ class IngestBatches:
     """
 
     def __init__(self, spark: SparkSession, ledger: BatchLedger, store: DataFrame, docs: DataFrame,
-                 control: DataFrame, as_of: int | None = J.DEFAULT_AS_OF, collection_type: str = "continuous"):
+                 control: DataFrame, as_of: int | None = None, collection_type: str = "continuous"):
         self.spark = spark
         self.ledger = ledger
         self.store = store
@@ -104,7 +104,7 @@ class IngestBatches:
 
 def start_ingest_stream(spark: SparkSession, landing_dir: str, work_dir: str, store: DataFrame, docs: DataFrame,
                         control: DataFrame, checkpoint_dir: str, files_per_batch: int | None = None,
-                        as_of: int | None = J.DEFAULT_AS_OF, available_now: bool = True,
+                        as_of: int | None = None, available_now: bool = True,
                         processing_time: str | None = None, intervals: tuple[str, ...] = ("5m",)) -> StreamingQuery:
     """Start the ingest stream; its outputs are read back with :func:`ingested`.
 
@@ -131,7 +131,7 @@ class IndicatorBatches(IngestBatches):
 
     def __init__(self, spark: SparkSession, ledger: BatchLedger, store: DataFrame, docs: DataFrame,
                  control: DataFrame, interval: str = "1h", limit: int = 1000,
-                 as_of: int | None = J.DEFAULT_AS_OF):
+                 as_of: int | None = None):
         super().__init__(spark, ledger, store, docs, control, as_of)
         self.interval = interval
         self.limit = limit
@@ -173,7 +173,7 @@ class IndicatorBatches(IngestBatches):
 def start_indicator_stream(spark: SparkSession, landing_dir: str, work_dir: str, store: DataFrame,
                            docs: DataFrame, control: DataFrame, checkpoint_dir: str,
                            files_per_batch: int | None = None, interval: str = "1h", limit: int = 1000,
-                           as_of: int | None = J.DEFAULT_AS_OF, available_now: bool = True,
+                           as_of: int | None = None, available_now: bool = True,
                            processing_time: str = "15 minutes") -> StreamingQuery:
     """Start the indicator stream; read the current snapshots with :func:`current_snapshots`."""
     step = IndicatorBatches(spark, BatchLedger(spark, work_dir), store, docs, control, interval, limit, as_of)

@@ -1,6 +1,7 @@
 """Catalogue jobs against a sequential brute-force import."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from barsmith.operators import catalog as C
 from barsmith.plans import catalog_jobs as J
@@ -74,3 +75,12 @@ def test_reports(spark, sf01):
     assert [r.symbol for r in pairs] == [c["symbol"] for c in want]
     active = {r.symbol for r in J.active_trading_tokens_job(spark, sf01).collect()}
     assert active == {s for s, t in toks.items() if t["status"] == "TRADING" and t["is_spot_trading_allowed"]}
+
+
+def test_trailing_text_and_huge_values_spare_the_rest(spark):
+    """Made-up documents: one with text after its JSON, one with a minimum no column can hold."""
+    entry = '{"symbols": [{"symbol": "%s", "filters": [{"filterType": "MIN_NOTIONAL", "minNotional": "%s"}]}]}'
+    bodies = [entry % ("AAA", "1" + "0" * 15), entry % ("BBB", "5") + " trailing", entry % ("CCC", "5")]
+    docs = spark.createDataFrame([(i, b) for i, b in enumerate(bodies)], "doc_id long, body string").withColumn(
+        "fetched_at", F.current_timestamp())
+    assert sorted(r.symbol for r in C.import_coins(docs).collect()) == ["AAA", "CCC"]

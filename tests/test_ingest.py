@@ -129,3 +129,12 @@ def test_partitioned_store_gives_the_same_ingest_and_prunes(spark, sf01, tmp_pat
     finally:
         spark.conf.unset("spark.sql.maxMetadataStringLength")
     assert "PartitionFilters: []" not in plan and "period_start" in plan
+
+
+def test_text_after_the_payload_rejects_the_page(spark):
+    """A made-up page: its one bar is valid, but text follows the array."""
+    bar = '[[0,"1","2","1","1","1",3599999,"1",1,"1","1","0"]]'
+    rows = [(1, "AUSDT", "1h", None, None, 100, 9_000_000, bar), (2, "AUSDT", "1h", None, None, 100, 9_000_000, bar + "garbage")]
+    pages = spark.createDataFrame(rows, "fetch_id long, symbol string, interval_type string, start_time long, end_time long, "
+                                        "req_limit int, arrival long, payload string")
+    assert [r.fetch_id for r in G.parse_klines(pages).collect()] == [1]
