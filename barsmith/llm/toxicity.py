@@ -13,6 +13,7 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterator, Sequence
+from functools import reduce
 from zlib import crc32
 
 import numpy as np
@@ -26,7 +27,7 @@ from barsmith.sources.tables import read_table
 
 WORD = re.compile(r"[^\W\d_]+")
 TRAINING_TEXTS = {1: 1000, 0: 3000}
-"""Most toxic and ordinary texts to learn from; they are chosen by a hash of their text."""
+"""Most toxic and ordinary texts to learn from; they are chosen by a hash of their id."""
 ORDINARY_WORDS = 8000
 BEST_WINDOWS = 3
 MARKS_PER_TEXT = 4
@@ -137,15 +138,20 @@ def fit(texts: Sequence[str], toxic: Sequence[bool]) -> ToxicityModel:
     return ToxicityModel(*_dictionaries(texts, toxic), _calibrate(windows, toxic))
 
 
-def train_toxicity(labelled: DataFrame, most: dict[int, int] | None = None) -> ToxicityModel:
-    """Fit a model to a bounded sample of ``text, toxic`` rows (1 or 0); rows with a null are left out."""
-    most = most or TRAINING_TEXTS
+def labelled_sample(docs: DataFrame, labels: DataFrame, most: dict[int, int] | None = None) -> DataFrame:
+    """``text, toxic`` of a bounded number of labelled documents of each class, chosen by a hash of their id.
+
+    The choice is made among the ``labels`` (``doc_id, toxic``), so no other text leaves its place.
+    """
+    chosen = [labels.where(F.col("toxic") == label).select("doc_id", F.lit(label).alias("toxic"))
+              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(n) for label, n in (most or TRAINING_TEXTS).items()]
+    return docs.select("doc_id", "text").join(F.broadcast(reduce(DataFrame.union, chosen)), "doc_id").select("text", "toxic")
+
+
+def train_toxicity(labelled: DataFrame) -> ToxicityModel:
+    """Fit a model to a sample of ``text, toxic`` rows (1 or 0) that the driver can hold; rows with a null are left out."""
     usable = labelled.where("text is not null and toxic in (0, 1)").select("text", F.col("toxic").cast("int").alias("toxic"))
-    counts = {r["toxic"]: r["count"] for r in usable.groupBy("toxic").count().collect()}
-    share = F.when(F.col("toxic") == 1, min(1.0, most[1] / counts.get(1, 1))).otherwise(min(1.0, most[0] / counts.get(0, 1)))
-    place = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / F.lit(1e6)
-    rows = usable.where(place < share).orderBy("toxic", F.xxhash64("text"), "text").toPandas()
-    rows = pd.concat([part.head(most[int(label)]) for label, part in rows.groupby("toxic")] or [rows])
+    rows = usable.toPandas().sort_values(["toxic", "text"])
     return fit(rows["text"].tolist(), (rows["toxic"] == 1).tolist())
 
 
@@ -168,5 +174,5 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document, learned from two thirds of the labelled ones."""
     docs = documents(spark, data_dir, "doc_id", "text")
     labels = read_table(spark, data_dir, "labels", ["doc_id", "toxic"]).where(~held_out(F.col("doc_id")))
-    model = train_toxicity(docs.join(labels, "doc_id"))
+    model = train_toxicity(labelled_sample(docs, labels))
     return score_toxicity(docs, model).select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", "predicted")
