@@ -117,7 +117,7 @@ def kline_ingest_job(spark: SparkSession, data_dir: str, out_dir: str | None = N
     appended = appended_bars(spark, pages, store, docs, as_of, stage_dir=f"{out}/first_writes",
                              parsed=G.valid_bars(elements))
     write_candles(appended, f"{out}/candles_appended")
-    written = read_written_candles(spark, f"{out}/candles_appended", appended.columns)
+    written = read_written_candles(spark, f"{out}/candles_appended", appended.schema)
     G.quarantine(pages, broadcast_if_small(known_symbols(docs)), elements).write.mode("errorifexists").parquet(
         f"{out}/quarantine")
     control = collection_control(spark, data_dir).select(

@@ -164,7 +164,7 @@ def collection_sweep_job(spark: SparkSession, data_dir: str, fetcher: K.PageFetc
     new = appended_bars(spark, pages, store, docs, as_of, stage_dir=f"{out}/first_writes",
                         parsed=G.valid_bars(elements))
     write_candles(new, f"{out}/candles_appended")
-    appended = read_written_candles(spark, f"{out}/candles_appended", new.columns)
+    appended = read_written_candles(spark, f"{out}/candles_appended", new.schema)
     outcomes = page_outcomes(pages, as_of, elements)
     apply_outcomes(control, store, outcomes, as_of).write.mode("errorifexists").parquet(f"{out}/collection_control")
     sweep_log(outcomes, appended, as_of).write.mode("errorifexists").parquet(f"{out}/collection_logs")

@@ -11,6 +11,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from barsmith.functions import intervals as IV
 
@@ -121,9 +122,9 @@ def write_candles(bars: DataFrame, path: str) -> None:
      .write.mode("errorifexists").partitionBy(*STORE_PARTITIONS).parquet(path))
 
 
-def read_written_candles(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    """Bars written by :func:`write_candles`, with ``columns`` in that order."""
-    return spark.read.parquet(path).select(*columns)
+def read_written_candles(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Bars written by :func:`write_candles`, with the columns of ``schema``; none if no bar was written."""
+    return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
 def kline_pages(spark: SparkSession, data_dir: str) -> DataFrame:
