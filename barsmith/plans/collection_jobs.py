@@ -8,6 +8,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barsmith import SERIES_KEY
 from barsmith.functions.joins import broadcast_if_small
 from barsmith.operators import collection as L
 from barsmith.operators import quality as Q
@@ -38,11 +39,15 @@ def backfill_ranges_job(spark: SparkSession, data_dir: str, days_back: int = 30,
 
 
 def control_replay_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Collection state replayed from the logged outcomes, written as a new version."""
+    """Collection state replayed from the logged outcomes. The whole control table, cursors
+    included, is written as a new version under ``out_dir``."""
     out = out_dir or new_run_dir(spark, "control")
-    L.replay_control(collection_control(spark, data_dir), collection_logs(spark, data_dir)).write.mode(
-        "errorifexists").parquet(out)
-    return spark.read.parquet(out)
+    control = collection_control(spark, data_dir)
+    state = L.replay_control(control, collection_logs(spark, data_dir))
+    kept = control.select(*SERIES_KEY, "last_collected_time", "created_at").dropDuplicates(SERIES_KEY)
+    (state.join(kept, SERIES_KEY, "left").withColumn("created_at", F.coalesce("created_at", "updated_at"))
+     .select(CONTROL_COLUMNS).write.mode("errorifexists").parquet(out))
+    return spark.read.parquet(out).select(state.columns)
 
 
 def run_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -61,23 +61,24 @@ def appended_bars(spark: SparkSession, pages: DataFrame, store: DataFrame, docs:
 
 
 def advance_cursors(control: DataFrame, store_keys: DataFrame, appended: DataFrame, stamp_ms: int) -> DataFrame:
-    """Control rows with the cursor of every series that received bars moved to its
-    newest stored open time (status active, error streak cleared); others unchanged."""
-    touched = appended.select(*SERIES_KEY).distinct()
-    newest = (store_keys.select(*SERIES_KEY, "open_time").join(touched, SERIES_KEY, "left_semi")
-              .unionByName(appended.select(*SERIES_KEY, "open_time"))
-              .groupBy(*SERIES_KEY).agg(F.max("open_time").alias("_newest")))
+    """Control rows with the cursor of every series at its newest stored open time. Series that
+    received bars also become active with a cleared error streak; a series without stored bars
+    keeps its cursor."""
+    received = appended.groupBy(*SERIES_KEY).agg(F.max("open_time").alias("open_time")).withColumn("_received", F.lit(True))
+    newest = (store_keys.select(*SERIES_KEY, "open_time", F.lit(False).alias("_received")).unionByName(received)
+              .groupBy(*SERIES_KEY).agg(F.max("open_time").alias("_newest"), F.bool_or("_received").alias("_received")))
     stamp = F.timestamp_millis(F.lit(stamp_ms))
     joined = control.join(newest, SERIES_KEY, "full")
-    hit = F.col("_newest").isNotNull()
+    hit = F.coalesce("_received", F.lit(False)) | F.col("status").isNull()
+    moved = hit | (F.col("_newest") != F.coalesce("last_collected_time", F.lit(-1)))
     return joined.select(
         *SERIES_KEY,
-        F.when(hit, F.col("_newest")).otherwise(F.col("last_collected_time")).alias("last_collected_time"),
+        F.coalesce("_newest", "last_collected_time").alias("last_collected_time"),
         F.when(hit, F.lit("active")).otherwise(F.col("status")).alias("status"),
         F.when(hit, F.lit(0)).otherwise(F.col("error_count")).cast("int").alias("error_count"),
         F.when(hit, F.lit(None).cast("string")).otherwise(F.col("last_error")).alias("last_error"),
         F.coalesce(F.col("created_at"), stamp).alias("created_at"),
-        F.when(hit, stamp).otherwise(F.col("updated_at")).alias("updated_at"))
+        F.when(moved, stamp).otherwise(F.col("updated_at")).alias("updated_at"))
 
 
 def fetch_log(pages: DataFrame, appended: DataFrame, collection_type: str = "single") -> DataFrame:
