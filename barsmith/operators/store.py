@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from barsmith import SERIES_KEY
 from barsmith.functions.intervals import DAY_MS
+from barsmith.operators.catalog import flatten_entries, valid_documents
 from barsmith.sources.tables import store_partition_predicate
 
 LAST_MS = 253_402_300_799_999
@@ -47,6 +48,17 @@ def cascade_prune(candles: DataFrame, control: DataFrame, token_symbols: DataFra
     return candles.join(tokens, "symbol", "left_semi"), control.join(tokens, "symbol", "left_semi"), report
 
 
+def delisted(coins: DataFrame, docs: DataFrame) -> DataFrame:
+    """Symbols of ``coins`` that no document of the latest valid snapshot lists.
+
+    Documents fetched at the same instant form one snapshot; unreadable or empty ones
+    count for nothing, so they never delist a coin.
+    """
+    valid = valid_documents(docs)
+    latest = valid.join(F.broadcast(valid.agg(F.max("fetched_at").alias("fetched_at"))), "fetched_at", "left_semi")
+    return coins.select("symbol").join(flatten_entries(latest).select("symbol").distinct(), "symbol", "left_anti")
+
+
 def created_since(df: DataFrame, as_of: int, days: int = 30) -> DataFrame:
     """Rows created in the ``days`` days before ``as_of`` (a UTC instant)."""
     return df.where(F.col("created_at") >= F.timestamp_millis(F.lit(as_of - days * DAY_MS)))

@@ -13,10 +13,11 @@ from barsmith.functions.joins import broadcast_if_small
 from barsmith.operators import collection as L
 from barsmith.operators import quality as Q
 from barsmith.operators import store as T
+from barsmith.operators.catalog import import_coins, refresh_tokens
 from barsmith.plans.catalog_jobs import active_trading_tokens, current_tokens, health_counts
 from barsmith.session import new_run_dir
 from barsmith.sources.tables import candles as read_candles
-from barsmith.sources.tables import collection_control, collection_logs, read_table, write_candles
+from barsmith.sources.tables import catalog_docs, collection_control, collection_logs, read_table, write_candles
 
 DEFAULT_AS_OF = L.DEFAULT_AS_OF
 CONTROL_COLUMNS = ["symbol", "interval_type", "last_collected_time", "status", "error_count", "last_error",
@@ -124,6 +125,39 @@ def cascade_prune_job(spark: SparkSession, data_dir: str, out_dir: str | None =
     return report
 
 
+def delist_coins_job(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                     indicators_path: str | None = None) -> DataFrame:
+    """Delete coins that the exchange's latest snapshot no longer lists, and report what went.
+
+    Coins, tokens, candles and cursors, and the indicator table at ``indicators_path`` if
+    given, are written without them under ``out_dir``. Log rows and rows of symbols that
+    never were coins stay.
+    """
+    out = out_dir or new_run_dir(spark, "delist")
+    docs = catalog_docs(spark, data_dir)
+    import_coins(docs).write.mode("errorifexists").parquet(f"{out}/coins_before")
+    coins = spark.read.parquet(f"{out}/coins_before")
+    T.delisted(coins, docs).write.mode("errorifexists").parquet(f"{out}/delisted")
+    gone = broadcast_if_small(spark.read.parquet(f"{out}/delisted"))
+    tokens, bars, control = refresh_tokens(coins), read_candles(spark, data_dir), collection_control(spark, data_dir)
+
+    write_candles(bars.join(gone, "symbol", "left_anti"), f"{out}/candles")
+    rest = {"coins": coins, "tokens": tokens, "collection_control": control}
+    if indicators_path:
+        rest["indicators"] = spark.read.parquet(indicators_path)
+    for name, table in rest.items():
+        table.join(gone, "symbol", "left_anti").write.mode("errorifexists").parquet(f"{out}/{name}")
+
+    def removed(table: DataFrame, name: str) -> DataFrame:
+        return table.select("symbol").join(gone, "symbol", "left_semi").groupBy("symbol").agg(F.count("*").alias(name))
+
+    return (gone.join(removed(tokens, "_tokens"), "symbol", "left").join(removed(bars, "_bars"), "symbol", "left")
+            .join(removed(control, "_cursors"), "symbol", "left")
+            .select("symbol", F.col("_tokens").isNotNull().alias("was_token"),
+                    F.coalesce("_bars", F.lit(0)).cast("long").alias("candles_removed"),
+                    F.coalesce("_cursors", F.lit(0)).cast("long").alias("cursors_removed")))
+
+
 def recent_export_job(spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: int = DEFAULT_AS_OF,
                       days: int = 30) -> DataFrame:
     """Export candles and cursor rows created in the last ``days`` days to a folder named
