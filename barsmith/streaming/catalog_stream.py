@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from barsmith.operators import catalog as C
 from barsmith.schemas import CATALOG_DOCS_SCHEMA
 from barsmith.streaming.ingest_stream import _start
-from barsmith.streaming.ledger import BatchLedger
+from barsmith.streaming.ledger import BatchAttempt, BatchLedger
 
 
 def document_stream(spark: SparkSession, landing_dir: str, files_per_batch: int | None = None) -> DataFrame:
@@ -36,14 +36,15 @@ class CatalogBatches:
         self.coins = coins
 
     def __call__(self, docs: DataFrame, batch_id: int) -> None:
-        if self.ledger.is_committed(batch_id):
-            return
-        attempt = self.ledger.begin(batch_id)
+        self.ledger.process(batch_id, lambda attempt: self.run(docs, attempt))
+
+    def run(self, docs: DataFrame, attempt: BatchAttempt) -> None:
+        """Write the coins and tokens after ``docs`` into ``attempt``."""
         docs = docs.dropDuplicates(["doc_id"])
-        applied = self.ledger.read("applied_docs", before=batch_id)
+        applied = self.ledger.read("applied_docs")
         if applied is not None:
             docs = docs.join(applied.select("doc_id"), "doc_id", "left_anti")
-        previous = self.ledger.latest("coins", before=batch_id)
+        previous = self.ledger.latest("coins")
         if previous is None:
             previous = self.coins
         batch = C.import_coins(docs)
@@ -51,7 +52,6 @@ class CatalogBatches:
         written = attempt.write("coins", coins.select(*C.COIN_COLUMNS))
         attempt.write("tokens", C.refresh_tokens(written))
         attempt.write("applied_docs", docs.select("doc_id", "fetched_at"))
-        attempt.commit()
 
 
 def start_catalog_stream(spark: SparkSession, landing_dir: str, work_dir: str, checkpoint_dir: str,

@@ -29,7 +29,6 @@ from barsmith.plans import refresh_jobs as R
 from barsmith.plans.catalog_jobs import active_trading_tokens
 from barsmith.operators.catalog import import_coins, refresh_tokens
 from barsmith.schemas import KLINE_PAGES_SCHEMA
-from barsmith.session import shared_dir
 from barsmith.streaming.ledger import BatchAttempt, BatchLedger
 
 SNAPSHOT_COLUMNS = ["symbol", "interval_type", "timestamp", "current_price", "rsi_14", "macd_line", "macd_signal",
@@ -49,14 +48,16 @@ def page_stream(spark: SparkSession, landing_dir: str, files_per_batch: int | No
 class IngestBatches:
     """The per-batch ingest step, with the store, catalogue and cursors it starts from.
 
-    ``store`` is the candle store before the stream (only its keys are read),
-    ``docs`` the catalogue documents that decide which symbols are known, ``control``
-    the cursor table before the stream. Everything the stream adds lives in
+    ``store`` is the candle store before the stream (only its keys are read) and
+    ``control`` the cursor table before it. ``read_docs`` returns the catalogue documents
+    as they are now; every batch asks it which symbols are known, so a pair that is
+    listed while the stream runs is collected. Everything the stream adds lives in
     ``ledger``.
     """
 
-    def __init__(self, spark: SparkSession, ledger: BatchLedger, store: DataFrame, docs: DataFrame,
-                 control: DataFrame, as_of: int | None = None, collection_type: str = "continuous"):
+    def __init__(self, spark: SparkSession, ledger: BatchLedger, store: DataFrame,
+                 read_docs: Callable[[], DataFrame], control: DataFrame, as_of: int | None = None,
+                 collection_type: str = "continuous"):
         self.spark = spark
         self.ledger = ledger
         self.store = store
@@ -64,46 +65,42 @@ class IngestBatches:
         self.as_of = as_of
         self.collection_type = collection_type
         self.batch_stamp = 0  # newest arrival of the batch being processed, set by run()
-        shared_dir(spark)
-        self.known = broadcast_if_small(J.known_symbols(docs).checkpoint())
+        self.read_docs = read_docs
 
-    def store_keys(self, before: int) -> DataFrame:
+    def store_keys(self) -> DataFrame:
         keys = self.store.select(*G.BAR_KEY)
-        added = self.ledger.read("candles_appended", before=before)
+        added = self.ledger.read("candles_appended")
         return keys if added is None else keys.unionByName(added.select(*G.BAR_KEY))
 
-    def run(self, pages: DataFrame, batch_id: int, attempt: BatchAttempt) -> DataFrame:
+    def run(self, pages: DataFrame, attempt: BatchAttempt) -> DataFrame:
         """Write the batch's ingest outputs into ``attempt``; returns the appended rows."""
-        logged = self.ledger.read("collection_logs", before=batch_id)
+        known = broadcast_if_small(attempt.write("known_symbols", J.known_symbols(self.read_docs())))
+        logged = self.ledger.read("collection_logs")
         if logged is not None:
             pages = pages.join(logged.select(F.col("log_id").alias("fetch_id")), "fetch_id", "left_anti")
-        keys = self.store_keys(batch_id)
+        keys = self.store_keys()
         candidates = G.parse_klines(pages).where(F.col("closed"))
         if self.as_of is not None:
             candidates = candidates.where(F.col("close_time") <= F.lit(self.as_of))
-        candidates = candidates.join(self.known, "symbol", "left_semi")
+        candidates = candidates.join(known, "symbol", "left_semi")
         winners = attempt.write("first_writes", G.first_writes(candidates))
         near = G.keys_within(keys, G.open_time_bounds(winners))
         appended = attempt.write("candles_appended", G.append_new(winners, near))
-        attempt.write("quarantine", G.quarantine(pages, self.known))
+        attempt.write("quarantine", G.quarantine(pages, known))
         attempt.write("collection_logs", J.fetch_log(pages, appended, self.collection_type))
         stamp = pages.agg(F.max("arrival")).first()[0] or 0
         self.batch_stamp = stamp
-        previous = self.ledger.latest("collection_control", before=batch_id)
+        previous = self.ledger.latest("collection_control")
         control = previous if previous is not None else self.control
         attempt.write("collection_control", J.advance_cursors(control, keys, appended, stamp))
         return appended
 
     def __call__(self, pages: DataFrame, batch_id: int) -> None:
-        if self.ledger.is_committed(batch_id):
-            return
-        attempt = self.ledger.begin(batch_id)
-        self.run(pages, batch_id, attempt)
-        attempt.commit()
+        self.ledger.process(batch_id, lambda attempt: self.run(pages, attempt))
 
 
-def start_ingest_stream(spark: SparkSession, landing_dir: str, work_dir: str, store: DataFrame, docs: DataFrame,
-                        control: DataFrame, checkpoint_dir: str, files_per_batch: int | None = None,
+def start_ingest_stream(spark: SparkSession, landing_dir: str, work_dir: str, store: DataFrame,
+                        read_docs: Callable[[], DataFrame], control: DataFrame, checkpoint_dir: str, files_per_batch: int | None = None,
                         as_of: int | None = None, available_now: bool = True,
                         processing_time: str | None = None, intervals: tuple[str, ...] = ("5m",)) -> StreamingQuery:
     """Start the ingest stream; its outputs are read back with :func:`ingested`.
@@ -111,59 +108,62 @@ def start_ingest_stream(spark: SparkSession, landing_dir: str, work_dir: str, st
     Without ``available_now`` the stream polls on ``processing_time``, by default the
     cadence of the finest of ``intervals`` (five minutes for bars up to 5m).
     """
-    step = IngestBatches(spark, BatchLedger(spark, work_dir), store, docs, control, as_of)
+    step = IngestBatches(spark, BatchLedger(spark, work_dir), store, read_docs, control, as_of)
     return _start(page_stream(spark, landing_dir, files_per_batch), step, checkpoint_dir, available_now,
                   processing_time or IV.poll_cadence(intervals))
 
 
 def ingested(spark: SparkSession, work_dir: str, table: str = "candles_appended") -> DataFrame | None:
     """Every committed row the ingest stream wrote to ``table`` so far."""
-    rows = BatchLedger(spark, work_dir).read(table)
-    return None if rows is None else rows.drop("attempt")
+    return BatchLedger(spark, work_dir).read(table)
 
 
 class IndicatorBatches(IngestBatches):
     """The ingest step followed by the snapshot refresh of the series it touched.
 
-    Before the first batch, every series of the universe gets its snapshot from the
-    store as it stands, so untouched series are current too.
+    In the first batch, every series of the universe gets its snapshot from the store as
+    it stands, so untouched series are current too; so does a token that joins the
+    universe later. A token that leaves it loses its snapshot.
     """
 
-    def __init__(self, spark: SparkSession, ledger: BatchLedger, store: DataFrame, docs: DataFrame,
-                 control: DataFrame, interval: str = "1h", limit: int = 1000,
+    def __init__(self, spark: SparkSession, ledger: BatchLedger, store: DataFrame,
+                 read_docs: Callable[[], DataFrame], control: DataFrame, interval: str = "1h", limit: int = 1000,
                  as_of: int | None = None):
-        super().__init__(spark, ledger, store, docs, control, as_of)
+        super().__init__(spark, ledger, store, read_docs, control, as_of)
         self.interval = interval
         self.limit = limit
-        universe = active_trading_tokens(refresh_tokens(import_coins(docs))).select("symbol").checkpoint()
-        self.universe = broadcast_if_small(universe)
         self.bars_store = store
 
-    def series_bars(self, batch_id: int, appended: DataFrame) -> DataFrame:
+    def series_bars(self, appended: DataFrame, universe: DataFrame) -> DataFrame:
         bars = ["symbol", "interval_type", "open_time", "high_price", "low_price", "close_price", "volume"]
         stored = self.bars_store.select(*bars)
-        added = self.ledger.read("candles_appended", before=batch_id)
+        added = self.ledger.read("candles_appended")
         if added is not None:
             stored = stored.unionByName(added.select(*bars))
         return (stored.unionByName(appended.select(*bars))
                 .where(F.col("interval_type") == F.lit(self.interval))
-                .join(self.universe, "symbol", "left_semi"))
-
-    def run(self, pages: DataFrame, batch_id: int, attempt: BatchAttempt) -> DataFrame:
-        appended = super().run(pages, batch_id, attempt)
-        previous = self.ledger.latest("snapshots", before=batch_id)
-        bars = self.series_bars(batch_id, appended)
-        if previous is None:
-            touched = bars.select(*SERIES_KEY).distinct()
-        else:
-            touched = (appended.where(F.col("interval_type") == F.lit(self.interval))
-                       .join(self.universe, "symbol", "left_semi").select(*SERIES_KEY).distinct())
+                .join(universe, "symbol", "left_semi"))
+
+    def run(self, pages: DataFrame, attempt: BatchAttempt) -> DataFrame:
+        appended = super().run(pages, attempt)
+        tokens = active_trading_tokens(refresh_tokens(import_coins(self.read_docs()))).select("symbol")
+        universe = broadcast_if_small(attempt.write("universe", tokens))
+        previous, before = self.ledger.latest("snapshots"), self.ledger.latest("universe")
+        bars = self.series_bars(appended, universe)
+        touched = bars.select(*SERIES_KEY).distinct()
+        if previous is not None:
+            received = appended.where(F.col("interval_type") == F.lit(self.interval)).select(*SERIES_KEY)
+            joined = universe.join(before, "symbol", "left_anti")
+            if not joined.isEmpty():
+                received = received.unionByName(bars.join(joined, "symbol", "left_semi").select(*SERIES_KEY))
+            touched = received.join(universe, "symbol", "left_semi").distinct()
+            previous = previous.join(universe, "symbol", "left_semi")
         fresh = I.latest_snapshots(bars.join(touched, SERIES_KEY, "left_semi"), self.limit).where(F.col("ok"))
         fresh = fresh.select(*R.INDICATOR_KEY, "current_price", *I.INDICATOR_COLUMNS)
         kept = None if previous is None else previous.join(touched, SERIES_KEY, "left_anti")
         snaps = fresh if kept is None else kept.unionByName(fresh)
         written = attempt.write("snapshots", snaps)
-        stored_before = self.ledger.latest("indicators", before=batch_id)
+        stored_before = self.ledger.latest("indicators")
         stamp = F.timestamp_millis(F.lit(self.batch_stamp))
         changed = written.join(touched, SERIES_KEY, "left_semi")
         attempt.write("indicators", R.upsert_indicators(stored_before, changed, created_at=stamp))
@@ -171,12 +171,12 @@ class IndicatorBatches(IngestBatches):
 
 
 def start_indicator_stream(spark: SparkSession, landing_dir: str, work_dir: str, store: DataFrame,
-                           docs: DataFrame, control: DataFrame, checkpoint_dir: str,
+                           read_docs: Callable[[], DataFrame], control: DataFrame, checkpoint_dir: str,
                            files_per_batch: int | None = None, interval: str = "1h", limit: int = 1000,
                            as_of: int | None = None, available_now: bool = True,
                            processing_time: str = "15 minutes") -> StreamingQuery:
     """Start the indicator stream; read the current snapshots with :func:`current_snapshots`."""
-    step = IndicatorBatches(spark, BatchLedger(spark, work_dir), store, docs, control, interval, limit, as_of)
+    step = IndicatorBatches(spark, BatchLedger(spark, work_dir), store, read_docs, control, interval, limit, as_of)
     return _start(page_stream(spark, landing_dir, files_per_batch), step, checkpoint_dir, available_now,
                   processing_time)
 

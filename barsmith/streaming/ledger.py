@@ -1,25 +1,37 @@
 """Exactly-once micro-batch outputs on plain Parquet folders.
 
 Spark's checkpoint replays the last micro-batch after a restart, so ``foreachBatch``
-may see a batch id twice. Every batch writes its tables into a fresh attempt folder,
-``<root>/<table>/batch_id=<n>/attempt=<uuid>``, and only then appends one row to the
-``commits`` table. Readers keep only committed attempts, and a batch that is already
-committed is skipped. Nothing is overwritten or deleted: an attempt that crashed
-before its commit row is simply never read.
+may see a batch twice. Every batch writes its tables into a fresh attempt folder,
+``<root>/<table>/attempt=<uuid>``, and only then appends one row to the ``commits``
+table. Readers keep only committed attempts, and a batch that is already committed is
+skipped. Nothing is overwritten or deleted: an attempt that crashed before its commit
+row is simply never read.
+
+A batch is known by its number and the id of its streaming query, which lives in the
+checkpoint. A new checkpoint over an old folder therefore continues from what the
+folder holds, although its batch numbers start at 0 again.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 COMMITS = "commits"
+COMMIT_SCHEMA = "sequence long, query_id string, batch_id long, attempt string"
+
+
+def running_query_id(spark: SparkSession) -> str:
+    """Id of the streaming query whose batch is being processed; the same after every restart from its checkpoint."""
+    return spark.sparkContext.getLocalProperty("sql.streaming.queryId") or ""
 
 
 class BatchLedger:
-    """Committed per-batch versions of the tables one stream writes under ``root``.
+    """Committed per-batch versions of the tables that streams write under ``root``.
 
     The commit list (one short row per batch) is read once per micro-batch by
     :meth:`refresh`; table reads then keep only committed attempt folders, which
@@ -29,72 +41,61 @@ class BatchLedger:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._commits: dict[int, str] | None = None
+        self._commits: list[Row] | None = None
 
-    def _path(self, table: str) -> str:
+    def path(self, table: str) -> str:
         return f"{self.root}/{table}"
 
-    def refresh(self) -> dict[int, str]:
-        """Re-read the commit list: batch id -> committed attempt."""
+    def refresh(self) -> list[Row]:
+        """Re-read the commit list, oldest commit first."""
         try:
-            rows = self.spark.read.parquet(self._path(COMMITS)).collect()
-        except Exception as exc:
-            if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
+            rows = self.spark.read.schema(COMMIT_SCHEMA).parquet(self.path(COMMITS)).collect()
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
                 raise
             rows = []
-        self._commits = {r.batch_id: r.attempt for r in rows}
+        self._commits = sorted(rows)
         return self._commits
 
-    def commits(self) -> dict[int, str]:
+    def commits(self) -> list[Row]:
         return self._commits if self._commits is not None else self.refresh()
 
-    def committed_ids(self) -> list[int]:
-        """Committed batch ids, ascending."""
-        return sorted(self.commits())
-
-    def is_committed(self, batch_id: int) -> bool:
-        return batch_id in self.refresh()
-
-    def begin(self, batch_id: int) -> "BatchAttempt":
-        return BatchAttempt(self, batch_id, "a" + uuid.uuid4().hex)
-
-    def read(self, table: str, before: int | None = None, only: int | None = None) -> DataFrame | None:
-        """Committed rows of ``table`` (with ``batch_id`` and ``attempt``), optionally
-        of batches before ``before`` or of batch ``only``; None when nothing qualifies."""
-        attempts = [a for b, a in self.commits().items()
-                    if (before is None or b < before) and (only is None or b == only)]
-        if not attempts:
-            return None
-        rows = self.spark.read.parquet(self._path(table))
-        return rows.where(F.col("attempt").isin(attempts))
-
-    def latest(self, table: str, before: int | None = None) -> DataFrame | None:
-        """The committed version of a table that each batch rewrites whole: the one
-        written by the newest committed batch (before ``before`` when given)."""
-        ids = [b for b in self.committed_ids() if before is None or b < before]
-        if not ids:
+    def process(self, batch_id: int, write: Callable[[BatchAttempt], object]) -> None:
+        """Let ``write`` fill an attempt at the running query's batch and commit it, unless that batch is committed."""
+        query_id = running_query_id(self.spark)
+        if any((c.query_id, c.batch_id) == (query_id, batch_id) for c in self.refresh()):
+            return
+        attempt = BatchAttempt(self, "a" + uuid.uuid4().hex)
+        write(attempt)
+        sequence = self.commits()[-1].sequence + 1 if self.commits() else 0
+        row = self.spark.createDataFrame([(sequence, query_id, batch_id, attempt.name)], COMMIT_SCHEMA)
+        row.coalesce(1).write.mode("append").parquet(self.path(COMMITS))
+        self.refresh()
+
+    def read(self, table: str) -> DataFrame | None:
+        """Committed rows of ``table``; None before the first commit."""
+        return self._attempts(table, self.commits())
+
+    def latest(self, table: str) -> DataFrame | None:
+        """The newest committed version of a table that each batch rewrites whole."""
+        return self._attempts(table, self.commits()[-1:])
+
+    def _attempts(self, table: str, commits: list[Row]) -> DataFrame | None:
+        if not commits:
             return None
-        return self.read(table, only=ids[-1]).drop("batch_id", "attempt")
+        rows = self.spark.read.parquet(self.path(table))
+        return rows.where(F.col("attempt").isin([c.attempt for c in commits])).drop("attempt")
 
 
 class BatchAttempt:
     """One attempt at writing one micro-batch's outputs."""
 
-    def __init__(self, ledger: BatchLedger, batch_id: int, attempt: str):
+    def __init__(self, ledger: BatchLedger, name: str):
         self.ledger = ledger
-        self.batch_id = batch_id
-        self.attempt = attempt
-
-    def path(self, table: str) -> str:
-        return f"{self.ledger._path(table)}/batch_id={self.batch_id}/attempt={self.attempt}"
+        self.name = name
 
     def write(self, table: str, df: DataFrame) -> DataFrame:
         """Write ``df`` as this attempt's part of ``table`` and read it back."""
-        df.write.mode("errorifexists").parquet(self.path(table))
-        return self.ledger.spark.read.parquet(self.path(table))
-
-    def commit(self) -> None:
-        spark = self.ledger.spark
-        row = spark.createDataFrame([(self.batch_id, self.attempt)], "batch_id long, attempt string")
-        row.coalesce(1).write.mode("append").parquet(self.ledger._path(COMMITS))
-        self.ledger.refresh()
+        path = f"{self.ledger.path(table)}/attempt={self.name}"
+        df.write.mode("errorifexists").parquet(path)
+        return self.ledger.spark.read.schema(df.schema).parquet(path)
