@@ -7,7 +7,9 @@ All shingles share one global order: rare ones first, those of repeated passages
    order. Classes meet under those shingles. Under each, every class is first compared
    with one hub; only classes that are still in different groups are then compared with
    each other, so a large group of copies costs about one comparison per member.
-3. A pair's overlap is counted by cutting the global order into fragments, counting each
+3. Each set is sketched in about one bit per shingle. Two sketches differ in no more bits
+   than their sets differ in shingles, so pairs whose sketches differ too much are out.
+4. A remaining pair's overlap is counted by cutting the global order into fragments, counting each
    fragment's partial overlap separately and summing per pair.
 """
 
@@ -146,11 +148,54 @@ def fragments(docs: DataFrame, words: int, frequent: dict[str, np.ndarray]) -> D
     return docs.select("doc_id", "text").mapInArrow(cut, "doc_id long, fragment int, grams array<int>")
 
 
-def similar_pairs(docs: DataFrame, pairs: DataFrame, measure: Measure, frequent: dict[str, np.ndarray]) -> DataFrame:
-    """The pairs (``a, b, size_a, size_b``) whose overlap, summed over all fragments, is large enough."""
+def sketches(docs: DataFrame, words: int) -> DataFrame:
+    """``doc_id, bits``: for each bit, whether an odd number of the document's shingles falls on it.
+
+    There are as many bits as the least power of two that is not below the number of shingles, 64 at least.
+    """
+    def sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bits = []
+            for _, grams in _sets(batch, words):
+                width = max(64, 1 << (len(grams) - 1).bit_length())
+                odd = np.bincount((grams & np.uint64(width - 1)).astype(np.int64), minlength=width) & 1
+                bits.append(np.packbits(odd.astype(bool), bitorder="little").view(np.int64))
+            ends = np.cumsum([0, *map(len, bits)]).astype(np.int32)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.ListArray.from_arrays(ends, np.concatenate(bits or [np.zeros(0, np.int64)]))],
+                ["doc_id", "bits"])
+
+    return docs.select("doc_id", "text").mapInArrow(sketched, "doc_id long, bits array<long>")
+
+
+def differing_bits(left: str, right: str) -> Column:
+    """In how many bits two sketches differ; one of twice the other's length is folded in half first."""
+    def folded(bits: str, other: str) -> Column:
+        half = F.size(other)
+        halves = F.zip_with(F.slice(bits, 1, half), F.slice(bits, half + 1, half), lambda x, y: x.bitwiseXOR(y))
+        return F.when(F.size(bits) > half, halves).otherwise(F.col(bits))
+
+    differ = F.zip_with(folded(left, right), folded(right, left), lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    return F.aggregate(differ, F.lit(0), lambda total, n: total + n)
+
+
+def _documents_of(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     wanted = staged(pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct(), "compared")
-    cut = staged(fragments(docs.join(broadcast_if_small(wanted), "doc_id", "left_semi"), measure.words, frequent),
-                 "fragments")
+    return docs.join(broadcast_if_small(wanted), "doc_id", "left_semi")
+
+
+def similar_pairs(docs: DataFrame, pairs: DataFrame, measure: Measure, frequent: dict[str, np.ndarray]) -> DataFrame:
+    """The pairs (``a, b, size_a, size_b``) whose overlap, summed over all fragments, is large enough.
+
+    The smaller set of a pair has at least half as many shingles as the larger.
+    """
+    bits = staged(sketches(_documents_of(pairs, docs), measure.words), "sketches")
+    most = (F.col("size_a") + F.col("size_b") - differing_bits("left", "right")) / 2
+    pairs = staged(pairs.join(bits.select(F.col("doc_id").alias("a"), F.col("bits").alias("left")), "a")
+                   .join(bits.select(F.col("doc_id").alias("b"), F.col("bits").alias("right")), "b")
+                   .where(measure.similar(most, F.col("size_a"), F.col("size_b")))
+                   .select("a", "b", "size_a", "size_b").distinct(), "likely-pairs")
+    cut = staged(fragments(_documents_of(pairs, docs), measure.words, frequent), "fragments")
     left = cut.select(F.col("doc_id").alias("a"), "fragment", F.col("grams").alias("left"))
     right = cut.select(F.col("doc_id").alias("b"), "fragment", F.col("grams").alias("right"))
     return (pairs.join(left, "a").join(right, ["b", "fragment"])
