@@ -34,7 +34,7 @@ COMMONEST = 0.02
 NEAR = 0.3
 LONGEST_RUN = 32
 TELLING = 0.25
-"""Share of an item's uncommon words that a passage must hold before their order is compared."""
+"""Share of the uncommon words of an item's passage that a document's passage must hold before their order is compared."""
 COPIED = 0.9
 PARAPHRASED = 0.65
 ANSWER_WORDS = 5
@@ -216,15 +216,16 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rank: int = RANK) -> DataF
     space = latent_space(docs.select("text").unionByName(benchmark.select("text")), terms, rank)
     spots, owners, telling, needed = [], [], [], []
     for k, item in enumerate(items):  # an item has the latent places of its own passages
-        rows, _, column, found = space.place(passages(item.words, np.array([0, len(item.words)]), terms))
-        held = np.zeros(COLUMNS, bool)
-        held[column] = True
-        telling.append(np.packbits(held))
-        needed.append(TELLING * held.sum())
-        found = found[(rows == 0) | ((rows + 1) * STEP < len(item.words))]  # not of a tail that another one holds
-        spots.append(found)
-        owners += [k] * len(found)
-    spots, owners, telling, needed = np.concatenate(spots), np.array(owners, np.int64), np.stack(telling), np.array(needed)
+        rows, starts, column, found = space.place(passages(item.words, np.array([0, len(item.words)]), terms))
+        whole = (rows == 0) | ((rows + 1) * STEP < len(item.words))  # not a tail that another one holds
+        held = np.zeros((len(rows), COLUMNS), bool)
+        held[np.repeat(np.arange(len(rows)), np.diff([*starts, len(column)])), column] = True
+        telling.append(np.packbits(held[whole], axis=1))
+        needed.append(TELLING * held[whole].sum(axis=1))
+        spots.append(found[whole])
+        owners += [k] * int(whole.sum())
+    spots, owners = np.concatenate(spots), np.array(owners, np.int64)
+    telling, needed = np.concatenate(telling), np.concatenate(needed)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -237,8 +238,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rank: int = RANK) -> DataF
                 for block in range(0, len(rows), 20_000):
                     near = places[block:block + 20_000] @ spots.T
                     row, spot = np.nonzero(near >= NEAR)
-                    shared = _shared(telling, owners[spot], column, starts[block + row], sizes[block + row])
-                    enough = shared >= needed[owners[spot]]
+                    enough = _shared(telling, spot, column, starts[block + row], sizes[block + row]) >= needed[spot]
                     row, spot = row[enough], spot[enough]
                     leaks += _verified(rows[block + row], owners[spot], near[row, spot], found, words, begins, items,
                                        batch.column(0), start)
@@ -251,14 +251,14 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rank: int = RANK) -> DataF
             .select("doc_id", "item_id", "best.near", "best.common", "best.answered", "best.at_word"))
 
 
-def _shared(telling: np.ndarray, owner: np.ndarray, column: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """How many of the item's telling columns each candidate passage holds."""
-    shared = np.zeros(len(owner), np.int32)
-    left = np.arange(len(owner))
+def _shared(telling: np.ndarray, spot: np.ndarray, column: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """How many telling columns of the item's passage each candidate passage holds."""
+    shared = np.zeros(len(spot), np.int32)
+    left = np.arange(len(spot))
     for step in range(int(sizes.max(initial=0))):
         left = left[sizes[left] > step]
         at = column[starts[left] + step]
-        shared[left] += telling[owner[left], at >> 3] >> (7 - (at & 7)).astype(np.uint8) & 1
+        shared[left] += telling[spot[left], at >> 3] >> (7 - (at & 7)).astype(np.uint8) & 1
     return shared
 
 

@@ -88,6 +88,15 @@ def test_leaks_are_found_and_clean_texts_left(spark, odd_texts):
     assert decontamination.find_leaks(_docs(spark, texts), benchmark.limit(0)).count() == 0
 
 
+def test_long_items_are_found(spark):
+    rng = random.Random(31)
+    items = [_words(rng, n, "abcdefghijklmnop") for n in (200, 700)]
+    clean = [_words(rng, 150, "abcdefghijklmnop") for _ in range(40)]
+    texts = clean + [f"{clean[i]} {item} {clean[i + 1]}" for i, item in enumerate(items)]
+    benchmark = spark.createDataFrame([*enumerate(items)], "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in decontamination.find_leaks(_docs(spark, texts), benchmark).collect()} == {(40, 0), (41, 1)}
+
+
 def test_language_of_texts_and_of_words(spark, odd_texts):
     rng = random.Random(5)
     texts = [(_words(rng, 40, "abcde"), "aa") for _ in range(60)] + [(_words(rng, 40, "vwxyz"), "zz") for _ in range(60)]
