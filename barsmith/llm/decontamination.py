@@ -2,8 +2,9 @@
 
 Passages of all documents and the items themselves form a TF-IDF matrix over the items'
 words. A distributed randomised SVD of it gives a latent space. A passage near an item
-there is a candidate; it leaks the item if their longest common subsequence holds nearly
-all of the item's words, or most of them and its answer.
+there is a candidate, and so is one that repeats some of the item's word runs; it leaks the
+item if their longest common subsequence holds nearly all of the item's words, or most of
+them and its answer.
 
 Every step reads the documents where they lie; only sums of fixed size are shuffled.
 """
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barsmith.llm.common import documents
-from barsmith.llm.hashing import text_chunks, word_hashes
+from barsmith.llm.hashing import mix, text_chunks, word_hashes
 from barsmith.sources.tables import read_table
 
 STEP = 16
@@ -35,6 +36,9 @@ NEAR = 0.3
 LONGEST_RUN = 32
 TELLING = 0.25
 """Share of the uncommon words of an item's passage that a document's passage must hold before their order is compared."""
+RUN = 3
+REPEATED = 0.1
+"""Share of an item's runs of ``RUN`` words that makes a passage a candidate, however common the words are."""
 COPIED = 0.9
 PARAPHRASED = 0.65
 ANSWER_WORDS = 5
@@ -67,28 +71,87 @@ class Item:
 
 @dataclass
 class Passages:
-    """Sparse rows of the term matrix for a run of texts: one entry per passage and column."""
+    """Sparse rows of the term matrix for a run of texts: one entry per passage and column.
+
+    ``hit`` has the places of the words that were counted, ``text`` the text of each.
+    """
 
     row: np.ndarray
     column: np.ndarray
     count: np.ndarray
     first: np.ndarray
     total: int
-
-
-def passages(words: np.ndarray, begins: np.ndarray, terms: np.ndarray) -> Passages:
-    """Count the items' ``terms`` (sorted hashes) in each passage; text i has the rows from ``first[i]``."""
+    hit: np.ndarray
+    text: np.ndarray
+
+
+class ItemRuns:
+    """Every run of ``RUN`` words in the items, and which items hold it. Shorter items have none."""
+
+    def __init__(self, items: list[Item]):
+        held = [np.unique(self._hashes(item.words, np.arange(max(0, len(item.words) - RUN + 1)))) for item in items]
+        counts = np.array([len(runs) for runs in held])
+        self.needed = REPEATED * np.minimum(counts, 2 * STEP)
+        hashes = np.concatenate(held)
+        order = np.argsort(hashes, kind="stable")
+        self.owners = np.repeat(np.arange(len(items)), counts)[order]
+        self.hashes, self.begins = np.unique(hashes[order], return_index=True)
+        self.holders = np.diff([*self.begins, len(order)])
+
+    @staticmethod
+    def _hashes(words: np.ndarray, at: np.ndarray) -> np.ndarray:
+        total = np.zeros(len(at), np.uint64)
+        for k in range(RUN):
+            total = mix(total + words[at + k])
+        return total
+
+    def find(self, words: np.ndarray, hit: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where in ``hit`` a run of the items starts, and which run it is."""
+        size = max(0, len(hit) - RUN + 1)
+        start = np.flatnonzero((hit[RUN - 1:] - hit[:size] == RUN - 1) & (text[RUN - 1:] == text[:size]))
+        if not len(self.hashes):
+            return start[:0], start[:0]
+        hashes = self._hashes(words, hit[start])
+        which = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
+        known = self.hashes[which] == hashes
+        return start[known], which[known]
+
+    def candidates(self, words: np.ndarray, begins: np.ndarray, found: Passages) -> tuple[np.ndarray, np.ndarray]:
+        """Passages that repeat enough runs of an item, and that item."""
+        start, which = self.find(words, found.hit, found.text)
+        holders = self.holders[which]
+        nth = np.arange(holders.sum()) - np.repeat(np.cumsum(holders) - holders, holders)
+        owner = self.owners[np.repeat(self.begins[which], holders) + nth]
+        text = found.text[start]
+        step = np.repeat((found.hit[start] - begins[text]) // STEP, holders)
+        pair = (np.repeat(found.first[text], holders) + step) * len(self.needed) + owner
+        pairs, count = np.unique(np.concatenate([pair, pair[step > 0] - len(self.needed)]), return_counts=True)
+        row, owner = np.divmod(pairs, len(self.needed))
+        enough = count >= self.needed[owner]
+        return row[enough], owner[enough]
+
+
+def passages(words: np.ndarray, begins: np.ndarray, terms: np.ndarray, but_for: ItemRuns | None = None) -> Passages:
+    """Count the items' ``terms`` (sorted hashes) in each passage; text i has the rows from ``first[i]``.
+
+    Words that stand in a run of ``but_for`` are not counted.
+    """
     sizes = np.diff(begins)
     first = np.concatenate([[0], np.cumsum(sizes // STEP + 1)])
     at = np.minimum(np.searchsorted(terms, words), len(terms) - 1)
     hit = np.flatnonzero(terms[at] == words)
     text = np.searchsorted(begins, hit, side="right") - 1
+    if but_for:
+        start, _ = but_for.find(words, hit, text)
+        own = np.ones(len(hit), bool)
+        own[(start[:, None] + np.arange(RUN)).ravel()] = False
+        hit, text = hit[own], text[own]
     step = (hit - begins[text]) // STEP
     column = (words[hit] % np.uint64(COLUMNS)).astype(np.int64)
     before = step > 0
     rows = np.concatenate([first[text] + step, (first[text] + step - 1)[before]])
     entries, count = np.unique(rows * COLUMNS + np.concatenate([column, column[before]]), return_counts=True)
-    return Passages(entries // COLUMNS, entries % COLUMNS, count, first, int(first[-1]))
+    return Passages(entries // COLUMNS, entries % COLUMNS, count, first, int(first[-1]), hit, text)
 
 
 def run_sums(matrix: np.ndarray, pick: np.ndarray, value: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -159,19 +222,22 @@ def _summed(texts: DataFrame, add, width: int) -> np.ndarray:
     return result
 
 
-def latent_space(texts: DataFrame, terms: np.ndarray, rank: int = RANK, seed: int = 3) -> LatentSpace:
+def latent_space(texts: DataFrame, terms: np.ndarray, runs: ItemRuns, rank: int = RANK, seed: int = 3) -> LatentSpace:
     """Randomised SVD of the TF-IDF matrix of every passage in ``texts`` (one column of text).
 
     One pass counts in how many passages each column occurs, one multiplies a random matrix
-    by the Gram matrix; the singular vectors follow from that product on the driver.
+    by the Gram matrix; the singular vectors follow from that product on the driver. The
+    items' own ``runs`` are left out of the count, so that an item's words don't become
+    common by its copies.
     """
     def count(total: np.ndarray, words: np.ndarray, begins: np.ndarray) -> None:
-        found = passages(words, begins, terms)
+        found = passages(words, begins, terms, but_for=runs)
         total[:, 0] += np.bincount(found.column, minlength=COLUMNS)
         total[0, 1] += found.total
 
     counts = _summed(texts, count, 2)
-    seen, everything = counts[:, 0], max(1.0, counts[0, 1])
+    held = np.bincount((terms % np.uint64(COLUMNS)).astype(np.int64), minlength=COLUMNS) > 0
+    seen, everything = np.maximum(counts[:, 0], held), max(1.0, counts[0, 1])
     weights = np.where((seen > 0) & (seen <= max(COMMONEST * everything, 50)), np.log((1 + everything) / (1 + seen)), 0.0)
     probe = np.random.default_rng(seed).standard_normal((COLUMNS, rank + 16)).astype(np.float32)
     probe[weights == 0] = 0
@@ -196,12 +262,13 @@ def latent_space(texts: DataFrame, terms: np.ndarray, rank: int = RANK, seed: in
 def find_leaks(docs: DataFrame, benchmark: DataFrame, rank: int = RANK) -> DataFrame:
     """Items of ``benchmark`` (``item_id, text``) that documents (``doc_id, text``) hold, copied or paraphrased.
 
-    One row per document and item: ``doc_id, item_id, near`` (cosine in the latent space),
+    One row per document and item: ``doc_id, item_id, near`` (cosine in the latent space, 0 if
+    only word runs led to the passage),
     ``common`` (share of the item's words found in order), ``answered`` (that share of its
     last words) and ``at_word`` (where the passage starts). The benchmark is a stated query
     set and is held by every task; its size bounds the memory. Null and empty texts on
-    either side match nothing, and neither does an item whose every word is common in the
-    documents. Repeated rows give repeated results; an empty table gives an empty result.
+    either side match nothing, and neither does an item of one or two words that are common
+    in the documents. Repeated rows give repeated results; an empty table gives an empty result.
     """
     schema = "doc_id long, item_id long, near double, common double, answered double, at_word long"
     stated = benchmark.select("item_id", "text").where("text is not null and item_id is not null").orderBy("item_id", "text").toArrow()
@@ -213,7 +280,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rank: int = RANK) -> DataF
     if not items:
         return docs.sparkSession.createDataFrame([], schema)
     terms = np.unique(np.concatenate([item.words for item in items]))
-    space = latent_space(docs.select("text").unionByName(benchmark.select("text")), terms, rank)
+    runs = ItemRuns(items)
+    space = latent_space(docs.select("text").unionByName(benchmark.select("text")), terms, runs, rank)
     spots, owners, telling, needed = [], [], [], []
     for k, item in enumerate(items):  # an item has the latent places of its own passages
         rows, starts, column, found = space.place(passages(item.words, np.array([0, len(item.words)]), terms))
@@ -235,13 +303,19 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rank: int = RANK) -> DataF
                 found = passages(words, begins, terms)
                 rows, starts, column, places = space.place(found)
                 sizes = np.diff([*starts, len(column)])
+                repeating, repeated = runs.candidates(words, begins, found)
+                likely = [(repeating, repeated, np.zeros(len(repeating)))]
                 for block in range(0, len(rows), 20_000):
                     near = places[block:block + 20_000] @ spots.T
                     row, spot = np.nonzero(near >= NEAR)
                     enough = _shared(telling, spot, column, starts[block + row], sizes[block + row]) >= needed[spot]
                     row, spot = row[enough], spot[enough]
-                    leaks += _verified(rows[block + row], owners[spot], near[row, spot], found, words, begins, items,
-                                       batch.column(0), start)
+                    likely.append((rows[block + row], owners[spot], near[row, spot]))
+                row, owner, cosine = map(np.concatenate, zip(*likely))
+                order = np.lexsort((-cosine, owner, row))
+                _, nearest = np.unique(row[order] * len(items) + owner[order], return_index=True)
+                once = order[nearest]
+                leaks += _verified(row[once], owner[once], cosine[once], found, words, begins, items, batch.column(0), start)
             yield pa.RecordBatch.from_pylist(leaks, pa.schema([
                 ("doc_id", pa.int64()), ("item_id", pa.int64()), ("near", pa.float64()), ("common", pa.float64()),
                 ("answered", pa.float64()), ("at_word", pa.int64())]))

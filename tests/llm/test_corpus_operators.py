@@ -97,6 +97,22 @@ def test_long_items_are_found(spark):
     assert {(r.doc_id, r.item_id) for r in decontamination.find_leaks(_docs(spark, texts), benchmark).collect()} == {(40, 0), (41, 1)}
 
 
+def test_widely_copied_items_and_items_of_common_words_are_found(spark):
+    rng = random.Random(32)
+    common = _words(rng, 60).split()
+    plain = lambda n: " ".join(rng.choices(common, k=n))
+    items = [_words(rng, 30, "ijklmnop"), plain(24)]
+    changed = items[0].split()
+    changed[4] = changed[13] = "other"
+    texts = [f"{plain(rng.randint(20, 90))} {items[0] if i % 3 == 0 else ''} {plain(50)}" for i in range(300)]
+    texts += [f"{plain(45)} {' '.join(changed)} {plain(45)}", f"{plain(45)} {items[1]} {plain(45)}"]
+    benchmark = spark.createDataFrame([*enumerate(items)], "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in decontamination.find_leaks(_docs(spark, texts), benchmark).collect()}
+    assert found == {(i, 0) for i in range(0, 300, 3)} | {(300, 0), (301, 1)}
+    alone = decontamination.find_leaks(_docs(spark, texts), benchmark.where("item_id = 1"))
+    assert [(r.doc_id, r.item_id) for r in alone.collect()] == [(301, 1)]
+
+
 def test_language_of_texts_and_of_words(spark, odd_texts):
     rng = random.Random(5)
     texts = [(_words(rng, 40, "abcde"), "aa") for _ in range(60)] + [(_words(rng, 40, "vwxyz"), "zz") for _ in range(60)]
