@@ -16,7 +16,7 @@ from zlib import crc32
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barsmith.llm.common import documents, held_out
@@ -24,7 +24,7 @@ from barsmith.llm.common import documents, held_out
 TOKEN = re.compile(r"[^\W\d_]+|\n")
 BUCKETS = 1 << 17
 TRAINING_DOCUMENTS = 200
-"""Most documents per language that the model learns from; they are chosen by a hash of their text."""
+"""Most different texts per language that the model learns from; they are chosen by their hash."""
 TRAINING_WORDS = 600
 """Most words, spread over the text, that one document adds to the training sample."""
 LEXICON_WORDS = 500
@@ -183,15 +183,20 @@ def label_texts(texts: list[str | None], model: LanguageModel) -> Iterator[tuple
 
 
 def train_language_model(labelled: DataFrame, documents_per_language: int = TRAINING_DOCUMENTS) -> LanguageModel:
-    """Fit a model to a bounded sample of ``text, lang``; rows without text or language are left out."""
-    usable = labelled.where("lang is not null and text rlike '\\\\p{L}'").select("text", "lang")
-    counts = {r["lang"]: r["count"] for r in usable.groupBy("lang").count().collect()}
-    if not counts:
+    """Fit a model to a bounded sample of ``text, lang``; rows without text or language are left out.
+
+    Copies of a text count once, so every language has texts in the sample.
+    """
+    usable = (labelled.where("lang is not null and text rlike '\\\\p{L}'")
+              .select("lang", F.xxhash64("text").alias("place"), "text"))
+    nth = F.row_number().over(Window.partitionBy("lang").orderBy("place"))
+    chosen = (usable.select("lang", "place").distinct().withColumn("nth", nth).where(F.col("nth") <= documents_per_language)
+              .drop("nth"))
+    sample = (usable.join(F.broadcast(chosen), ["lang", "place"], "left_semi").groupBy("lang", "place")
+              .agg(F.min("text").alias("text")).toPandas())
+    if sample.empty:
         raise ValueError("no text with a language to learn from")
-    share = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, documents_per_language / n))])
-    place = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / F.lit(1e6)
-    sample = usable.where(place < share[F.col("lang")]).orderBy("lang", F.xxhash64("text"), "text").toPandas()
-    return fit(sample.groupby("lang").head(documents_per_language))
+    return fit(sample.sort_values(["lang", "place"]))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:

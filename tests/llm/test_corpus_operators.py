@@ -126,6 +126,15 @@ def test_language_of_texts_and_of_words(spark, odd_texts):
     assert sum(a == b for a, b in zip(labels, ["aa"] * 15 + ["zz"] * 15)) >= 28
 
 
+def test_languages_of_many_copies_are_learned(spark, monkeypatch):
+    texts = spark.createDataFrame([(f"l{i}", f"text {'abc'[k]} of {i}") for i in range(8) for k in range(3)], "lang string, text string")
+    copies = texts.crossJoin(spark.range(400)).select("text", "lang")
+    monkeypatch.setattr(language, "fit", lambda sample: sample)
+    sample = language.train_language_model(copies)
+    assert sorted(zip(sample["lang"], sample["text"])) == sorted((r.lang, r.text) for r in texts.collect())
+    assert len(language.train_language_model(copies, 2)) == 16
+
+
 def test_fingerprints(spark, odd_texts):
     rng = random.Random(6)
     texts = [*odd_texts, *[_words(rng, 300) for _ in range(20)]]
