@@ -9,7 +9,9 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from dataclasses import dataclass
 from html import unescape
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.ml.classification import DecisionTreeClassifier
@@ -21,7 +23,8 @@ from barsmith.llm.common import pages
 
 FEATURES = ["words", "links", "words_before", "links_before", "words_after", "links_after", "place"]
 """``links`` is the share of words inside links; ``place`` is 1 in an article, -1 in a page part
-around it (menu, footer, advert, comments and the like), else 0."""
+around it (menu, footer, advert, comments and the like), else 0. Containers around the main
+part of a page are no such part, whatever their names."""
 
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -34,6 +37,7 @@ INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em fo
                    "small span strike strong sub sup time tt u var wbr".split())
 CONTAINERS = frozenset("article main nav header footer aside form dialog section div ul ol table body".split())
 ARTICLE_TAGS = frozenset({"article", "main"})
+PAGE_PARTS = re.compile(r"(?:^|[\s_-])(?:nav\w*|menu|header|masthead|footer)(?:[\s_-]|$)", re.I)
 AROUND_TAGS = frozenset({"nav", "footer", "aside", "form", "dialog"})
 ARTICLE_NAMES = re.compile(r"(?:^|[\s_-])(?:article|post|entry|story|content|main)(?:[\s_-]|$)", re.I)
 AROUND_NAMES = re.compile(
@@ -63,16 +67,31 @@ LABELLED_PAGES = (
 )
 
 
+@dataclass
+class Container:
+    """An open or closed container of a page; it holds the blocks from ``begin`` to ``end``."""
+
+    tag: str
+    names: str
+    outer: int
+    begin: int
+    end: int | None = None
+
+    @property
+    def around(self) -> bool:
+        return self.tag != "body" and (self.tag in AROUND_TAGS or bool(AROUND_NAMES.search(self.names)))
+
+
 def text_blocks(html: str | None) -> list[list]:
     """Blocks of a page in order: text with single spaces, then the values of ``FEATURES``."""
     html = html or ""
-    found, pieces, links, open_tags, in_link, at = [], [], 0, [], False, 0
+    found, pieces, links, containers, open_tags, in_link, at = [], [], 0, [], [], False, 0
 
     def flush() -> None:
         nonlocal pieces, links
         if text := " ".join(unescape("".join(pieces)).split()):
             words = text.count(" ") + 1
-            found.append([text, float(words), min(1.0, links / words), open_tags[-1][1] if open_tags else 0.0])
+            found.append([text, float(words), min(1.0, links / words), open_tags[-1][1] if open_tags else -1])
         pieces, links = [], 0
 
     for mark in MARKUP.finditer(html):
@@ -90,22 +109,69 @@ def text_blocks(html: str | None) -> list[list]:
         flush()
         in_link = False
         if tag in CONTAINERS and mark["end"]:
-            while any(name == tag for name, _ in open_tags) and open_tags.pop()[0] != tag:
-                pass
+            closed = any(name == tag for name, _ in open_tags)
+            while closed:
+                name, k = open_tags.pop()
+                containers[k].end = len(found)
+                closed = name != tag
         elif tag in CONTAINERS and not mark["attributes"].endswith("/"):
-            open_tags.append((tag, _place(tag, mark["attributes"], open_tags[-1][1] if open_tags else 0.0)))
+            names = " ".join(a.strip("\"'") for a in ATTRIBUTE.findall(mark["attributes"]))
+            containers.append(Container(tag, names, open_tags[-1][1] if open_tags else -1, len(found)))
+            open_tags.append((tag, len(containers) - 1))
     pieces.append(html[at:])
     flush()
-    edge = ["", 0.0, 0.0, 0.0]
-    return [[text, words, density, *before[1:3], *after[1:3], place] for (text, words, density, place), before, after
+    edge, places = ["", 0.0, 0.0, 0], _places(containers, [words for _, words, *_ in found])
+    return [[text, words, density, *before[1:3], *after[1:3], places[place]] for (text, words, density, place), before, after
             in zip(found, [edge, *found], [*found[1:], edge])]
 
 
-def _place(tag: str, attributes: str, outer: float) -> float:
-    names = " ".join(a.strip("\"'") for a in ATTRIBUTE.findall(attributes))
-    if outer < 0 or tag in AROUND_TAGS or AROUND_NAMES.search(names) or (tag == "header" and outer == 0):
-        return -1.0
-    return 1.0 if outer > 0 or tag in ARTICLE_TAGS or ARTICLE_NAMES.search(names) else 0.0
+def _places(containers: list[Container], words: list[float]) -> list[float]:
+    """The ``place`` of every container, and 0 at the end for blocks outside of all."""
+    wrappers, places = _wrappers(containers, words), []
+    for k, box in enumerate(containers):
+        outer = places[box.outer] if box.outer >= 0 else 0.0
+        if box.tag == "body":
+            places.append(0.0)
+        elif k in wrappers:
+            places.append(1.0 if outer > 0 or box.tag in ARTICLE_TAGS or (ARTICLE_NAMES.search(box.names) and not box.around) else 0.0)
+        elif outer < 0 or box.around or (box.tag == "header" and outer == 0):
+            places.append(-1.0)
+        else:
+            places.append(1.0 if outer > 0 or box.tag in ARTICLE_TAGS or ARTICLE_NAMES.search(box.names) else 0.0)
+    return [*places, 0.0]
+
+
+def _wrappers(containers: list[Container], words: list[float]) -> set[int]:
+    """The main part of a page and all that it stands in, if names or tags there speak against it.
+
+    That part is ``main``, else an article, else a container named like one. Articles in a
+    small page part are teasers or comments, so what holds them must have half of the words.
+    A form that holds a menu, header or footer is the page itself.
+    """
+    around = [box.around for box in containers]
+    if not any(around):
+        return set()
+    total = [0.0, *accumulate(words)]
+    size = [total[len(words) if box.end is None else box.end] - total[box.begin] for box in containers]
+
+    def outside(k: int) -> list[int]:
+        line = []
+        while (k := containers[k].outer) >= 0:
+            line.append(k)
+        return line
+
+    wrappers = {j for k, box in enumerate(containers) if box.tag in ("nav", "header", "footer") or PAGE_PARTS.search(box.names)
+                for j in outside(k) if containers[j].tag == "form"}
+    for kind in (lambda k, box: box.tag == "main" or "main" in box.names.lower().split(), lambda k, box: box.tag == "article",
+                 lambda k, box: not around[k] and ARTICLE_NAMES.search(box.names)):
+        parts = [k for k, box in enumerate(containers) if size[k] and kind(k, box)]
+        if parts:
+            best = max(parts, key=lambda k: (not any(around[j] for j in outside(k)), size[k]))
+            blocking = [j for j in outside(best) if around[j] and j not in wrappers]
+            if containers[best].tag == "main" or all(2 * size[j] >= total[-1] for j in blocking):
+                wrappers |= {best, *outside(best)}
+            break
+    return wrappers
 
 
 def train_block_tree(spark: SparkSession, labelled_pages: tuple[str, ...] = LABELLED_PAGES) -> Column:

@@ -192,6 +192,22 @@ def test_main_text(spark):
     assert texts[:4] == ["A & B\nOne two three\nYes.", "", "", ""]
 
 
+def test_names_around_the_whole_page_keep_its_text(spark):
+    layouts = [
+        "<body class='has-sidebar'>{menu}<article>{text}</article>{rest}</body>",
+        "<body class='has-sidebar'>{menu}{text}{rest}</body>",
+        "<body><form id=aspnetForm>{menu}<div id=content>{text}</div>{rest}</form></body>",
+        "<body><form id=aspnetForm>{menu}{text}{rest}</form></body>",
+        "<body><div class='page has-sidebar'>{menu}<main class='share'>{text}</main>{rest}</div></body>",
+        "<body>{menu}<article>{text}</article><div class=comments><article>{text2}</article></div>{rest}</body>"]
+    text = "<h1>The old mill</h1><p>It has stood by the river since the town was founded, and it still grinds corn every autumn.</p>"
+    fill = {"menu": "<div class=header><a>Home</a> <a>News</a></div>", "text": text, "text2": text.replace("mill", "well"),
+            "rest": "<div class=footer>All rights reserved by the publisher of this page.</div>"}
+    rows = spark.createDataFrame([(i, page.format(**fill)) for i, page in enumerate(layouts)], "page_id long, html string")
+    want = "The old mill\nIt has stood by the river since the town was founded, and it still grinds corn every autumn."
+    assert {r.page_id: r.text for r in html_text.extract_text(rows).collect()} == dict.fromkeys(range(len(layouts)), want)
+
+
 def test_toxic_texts_held_out(spark):
     """The insults are made up for the test."""
     rng = random.Random(8)
