@@ -36,8 +36,9 @@ ALIGNED = ("doc_id long, n_a long, n_b long, n_groups long, n_links long, n_grou
 
 
 class Tokenizer(Protocol):
-    """``spelling`` holds the bytes of each token; ``encode`` gives the token ids of texts."""
+    """``spelling`` holds the bytes of each token, ``sizes`` their number; ``encode`` gives the token ids of texts."""
     spelling: list[bytes]
+    sizes: np.ndarray
 
     def encode(self, texts: list[str]) -> list[list[int]]: ...
 
@@ -55,6 +56,7 @@ class ByteLevelTokenizer:
         self.spelling = [b""] * (1 + max(model["vocab"].values()))
         for token, i in model["vocab"].items():
             self.spelling[i] = spell(token)
+        self.sizes = np.array(list(map(len, self.spelling)))
         merges = [m.split(" ") if isinstance(m, str) else m for m in model["merges"]]
         order = list(dict.fromkeys([*byte_of, *map("".join, merges)]))  # earlier merges go first
         self._ids = np.array([model["vocab"][token] for token in order])
@@ -74,6 +76,7 @@ class PieceTokenizer:
         pieces = [self._model.id_to_piece(i) for i in range(self._model.get_piece_size())]
         self.spelling = [bytes([int(piece[3:5], 16)]) if self._model.is_byte(i) else piece.replace("▁", " ").encode()
                          for i, piece in enumerate(pieces)]
+        self.sizes = np.array(list(map(len, self.spelling)))
 
     def encode(self, texts):
         return self._model.encode(texts, num_threads=1)
@@ -114,10 +117,17 @@ def row_product(a: SparseRows, b: SparseRows) -> SparseRows:
         order = np.argsort(place, kind="stable")
         row, column, value, place = row[order], column[order], value[order], place[order]
     first = np.flatnonzero(np.concatenate([[True], np.diff(place) > 0]))
-    starts = np.searchsorted(row[first], np.arange(len(a.starts)))
+    starts = np.concatenate([[0], np.cumsum(np.bincount(row[first], minlength=len(a.starts) - 1))])
     return SparseRows(starts, column[first], np.add.reduceat(value, first))
 
 
+def ends_shared(ends: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Which of the rising ``ends`` are among the ``others`` too, that rise to the same last one."""
+    marked = np.zeros(1 + ends.max(initial=0), bool)
+    marked[others] = True
+    return marked[ends]
+
+
 class GroupWriter:
     """Writes groups of tokens as ``a1,a2|b1;a3|b2,b3``."""
 
@@ -151,8 +161,7 @@ def align_texts(ids: pa.Array, texts: list[str | None], a: Tokenizer, b: Tokeniz
     for side, tokenizer in enumerate((a, b)):
         counts = np.array([len(t[side]) for t in tokens])
         flat = np.fromiter(chain.from_iterable(t[side] for t in tokens), np.int64, counts.sum())
-        sizes = np.array([len(spelling) for spelling in tokenizer.spelling])[flat]
-        sides.append((counts, flat, np.repeat(np.arange(len(texts)), counts), incidence(sizes)))
+        sides.append((counts, flat, np.repeat(np.arange(len(texts)), counts), incidence(tokenizer.sizes[flat])))
     (a_counts, a_flat, a_text, a_bytes), (b_counts, b_flat, b_text, b_bytes) = sides
 
     links = row_product(a_bytes, belonging(b_bytes.rows()))
@@ -163,17 +172,16 @@ def align_texts(ids: pa.Array, texts: list[str | None], a: Tokenizer, b: Tokeniz
     pair_text, pair_a = np.divmod(text_and_a, len(a.spelling))
     pair_starts = pa.array(np.searchsorted(pair_text, np.arange(len(texts) + 1)), pa.int32())
 
-    cuts = np.intersect1d(a_bytes.starts[1:], b_bytes.starts[1:], assume_unique=True)
-    a_group, b_group = (np.searchsorted(cuts, side.starts[1:]) for side in (a_bytes, b_bytes))
-    cut_text = a_text[np.searchsorted(a_bytes.starts[1:], cuts)]
-    b_of_group = incidence(np.bincount(b_group, minlength=len(cuts)))
+    a_cuts, b_cuts = (ends_shared(x.starts[1:], y.starts[1:]) for x, y in ((a_bytes, b_bytes), (b_bytes, a_bytes)))
+    a_group, b_group = np.cumsum(a_cuts) - a_cuts, np.cumsum(b_cuts) - b_cuts
+    b_of_group = incidence(np.bincount(b_group))
     partners = row_product(belonging(a_group), row_product(b_of_group, belonging(np.zeros(len(b_flat), np.int64))))
 
     per_text = lambda text, weights=None: pa.array(np.bincount(text, weights, len(texts)).astype(np.int64))
     as_lists = lambda values: pa.ListArray.from_arrays(pair_starts, pa.array(values, pa.int32()))
     groups = writer.write(a_flat, b_flat, a_group, b_group, np.cumsum(a_counts + b_counts))
     return pa.RecordBatch.from_arrays(
-        [ids, pa.array(a_counts), pa.array(b_counts), per_text(cut_text), per_text(link_text), per_text(a_text, partners.values),
+        [ids, pa.array(a_counts), pa.array(b_counts), per_text(a_text[a_cuts]), per_text(link_text), per_text(a_text, partners.values),
          groups.cast(pa.string()), as_lists(pair_a), as_lists(pair_b), as_lists(times)],
         ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_group_links", "groups", "a_ids", "b_ids", "times"])
 
