@@ -34,6 +34,9 @@ COMMONEST = 0.02
 """Words in a greater share of passages carry no meaning of their own and weigh nothing."""
 NEAR = 0.3
 LONGEST_RUN = 32
+SPLITS_PER_TASK = 64
+COMPARED_AT_ONCE = 2_000_000
+"""Pairs of a document's passage and an item's compared at once, which bounds a task's memory however large the benchmark."""
 TELLING = 0.25
 """Share of the uncommon words of an item's passage that a document's passage must hold before their order is compared."""
 RUN = 3
@@ -202,7 +205,7 @@ def _weighted(found: Passages, weights: np.ndarray) -> tuple[np.ndarray, np.ndar
 def _summed(texts: DataFrame, add, width: int) -> np.ndarray:
     """Sum of ``add(passages)`` matrices (``COLUMNS`` rows, ``width`` columns) over all texts.
 
-    A task adds up several input splits, so what is shuffled follows the cores, not the input.
+    A task adds up several input splits, so that little is shuffled, but never so many that losing one is costly.
     """
     def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((COLUMNS, width))
@@ -213,7 +216,7 @@ def _summed(texts: DataFrame, add, width: int) -> np.ndarray:
         values = pa.ListArray.from_arrays(np.arange(len(used) + 1, dtype=np.int32) * width, total[used].ravel())
         yield pa.RecordBatch.from_arrays([pa.array(used), values], ["place", "sums"])
 
-    tasks = 3 * texts.sparkSession.sparkContext.defaultParallelism
+    tasks = max(3 * texts.sparkSession.sparkContext.defaultParallelism, texts.rdd.getNumPartitions() // SPLITS_PER_TASK)
     rows = (texts.coalesce(tasks).mapInArrow(partial, "place long, sums array<double>").groupBy("place")
             .agg(vector_to_array(Summarizer.sum(array_to_vector("sums"))).alias("sums")).collect())
     result = np.zeros((COLUMNS, width))
@@ -294,6 +297,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rank: int = RANK) -> DataF
         owners += [k] * int(whole.sum())
     spots, owners = np.concatenate(spots), np.array(owners, np.int64)
     telling, needed = np.concatenate(telling), np.concatenate(needed)
+    at_once = max(1, COMPARED_AT_ONCE // max(1, len(spots)))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -305,8 +309,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rank: int = RANK) -> DataF
                 sizes = np.diff([*starts, len(column)])
                 repeating, repeated = runs.candidates(words, begins, found)
                 likely = [(repeating, repeated, np.zeros(len(repeating)))]
-                for block in range(0, len(rows), 20_000):
-                    near = places[block:block + 20_000] @ spots.T
+                for block in range(0, len(rows), at_once):
+                    near = places[block:block + at_once] @ spots.T
                     row, spot = np.nonzero(near >= NEAR)
                     enough = _shared(telling, spot, column, starts[block + row], sizes[block + row]) >= needed[spot]
                     row, spot = row[enough], spot[enough]

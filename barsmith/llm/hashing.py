@@ -7,7 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-CHUNK_BYTES = 2_000_000
+CHUNK_BYTES = 500_000
 """Texts are hashed together up to this size, which bounds the working memory; a longer text is a chunk of its own."""
 
 _BASE = 0x9E3779B97F4A7C15

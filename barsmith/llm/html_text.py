@@ -19,7 +19,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barsmith.llm.common import pages
+from barsmith.llm.common import free_name, pages
 
 FEATURES = ["words", "links", "words_before", "links_before", "words_after", "links_after", "place"]
 """``links`` is the share of words inside links; ``place`` is 1 in an article, -1 in a page part
@@ -204,9 +204,10 @@ def extract_text(web: DataFrame, tree: str | None = None) -> DataFrame:
         for batch in batches:
             yield pd.Series([[dict(zip(["text", *FEATURES], b)) for b in text_blocks(page)] for page in batch])
 
-    return (web.withColumn("blocks", blocks("html"))
-            .withColumn("text", F.expr(f"array_join(transform(filter(blocks, block -> {tree}), block -> block.text), '\\n')"))
-            .drop("blocks"))
+    new = free_name(web, "blocks")
+    return (web.withColumn(new, blocks("html"))
+            .withColumn("text", F.expr(f"array_join(transform(filter({new}, block -> {tree}), block -> block.text), '\\n')"))
+            .drop(new))
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:

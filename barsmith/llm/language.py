@@ -19,9 +19,12 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from barsmith.llm.common import documents, held_out
+from barsmith.llm.common import documents, free_name, held_out
 
-TOKEN = re.compile(r"[^\W\d_]+|\n")
+NUMBERS = "".join(c for c in map(chr, range(0x20000)) if c.isnumeric() and not (c.isdecimal() or c.isalpha()))
+"""Signs such as ½ and ①, which patterns take for letters."""
+TOKEN = re.compile(rf"[^\W\d_{NUMBERS}]{{1,40}}|\n")
+"""A word, or up to 40 letters of a longer run of them, or the end of a line."""
 BUCKETS = 1 << 17
 TRAINING_DOCUMENTS = 200
 """Most different texts per language that the model learns from; they are chosen by their hash."""
@@ -37,7 +40,7 @@ UNDETERMINED = "und"
 
 
 def _features(word: str, lexicon: dict[str, list[int]]) -> list[int]:
-    padded = f"^{word[:40]}$"
+    padded = f"^{word}$"
     names = [padded[:k] for k in (2, 3, 4)] + [padded[-k:] for k in (2, 3, 4)]
     names = ["a" + n for n in names] + ["g" + padded[i:i + 3] for i in range(len(padded) - 2)]
     return [crc32(n.encode("utf-8", "replace")) % BUCKETS for n in names] + [BUCKETS + k for k in lexicon.get(word, ())]
@@ -185,7 +188,8 @@ def label_texts(texts: list[str | None], model: LanguageModel) -> Iterator[tuple
 def train_language_model(labelled: DataFrame, documents_per_language: int = TRAINING_DOCUMENTS) -> LanguageModel:
     """Fit a model to a bounded sample of ``text, lang``; rows without text or language are left out.
 
-    Copies of a text count once, so every language has texts in the sample.
+    Copies of a text count once, so every language has texts in the sample. Without any text to
+    learn from, the model knows no language and finds none.
     """
     usable = (labelled.where("lang is not null and text rlike '\\\\p{L}'")
               .select("lang", F.xxhash64("text").alias("place"), "text"))
@@ -195,7 +199,7 @@ def train_language_model(labelled: DataFrame, documents_per_language: int = TRAI
     sample = (usable.join(F.broadcast(chosen), ["lang", "place"], "left_semi").groupBy("lang", "place")
               .agg(F.min("text").alias("text")).toPandas())
     if sample.empty:
-        raise ValueError("no text with a language to learn from")
+        return LanguageModel([], np.zeros((0, 0)), np.zeros((0, 0)), {})
     return fit(sample.sort_values(["lang", "place"]))
 
 
@@ -210,16 +214,16 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     def identified(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for words, found in label_texts(batch.tolist(), model):
+            for words, found in label_texts(batch.tolist() if model.languages else [None] * len(batch), model):
                 share = found.mean(axis=0) if len(words) else None
                 best = -1 if share is None else int(share.argmax())
                 rows.append((UNDETERMINED, 0.0, None) if share is None
                             else (model.languages[best], min(1.0, float(share[best])), share.tolist()))
             yield pd.DataFrame(rows, columns=["lang_pred", "score", "lang_words"])
 
-    return (docs.withColumn("identified", identified("text")).withColumn("lang_pred", F.col("identified.lang_pred"))
-            .withColumn("score", F.col("identified.score")).withColumn("lang_words", F.col("identified.lang_words"))
-            .drop("identified"))
+    new = free_name(docs, "identified")
+    return (docs.withColumn(new, identified("text"))
+            .withColumns({name: F.col(f"{new}.{name}") for name in ("lang_pred", "score", "lang_words")}).drop(new))
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,19 +13,26 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barsmith.functions.joins import broadcast_if_small
-from barsmith.llm.common import documents, staged
+from barsmith.llm.common import documents, free_name, staged
 
 _C = r"[A-Za-z0-9_+/\-]"
-CANDIDATE = rf"(?<!{_C})(?:(?=[A-Za-z_+/\-]*+[0-9]){_C}{{8,}}+|{_C}{{16,}}+)"
-"""A run of key characters: 8 or more with a digit, or 16 or more."""
+_NAME = r"(?i:passw(?:or)?d|pwd|secret|token|key)"
+_NAMED = rf"(?<=[=:][\"' ]{{0,2}})(?<={_NAME}[\"' ]{{0,2}}[=:][\"' ]{{0,2}})[^\s\"'<>,;]{{6,}}+"
+CANDIDATE = rf"{_NAMED}|(?<!{_C})(?:(?=[A-Za-z_+/\-]*+[0-9]){_C}{{8,}}+|{_C}{{16,}}+)"
+"""A whole value of 6 characters or more that is assigned to a name such as ``password``, or a run
+of key characters: 8 or more with a digit, or 16 or more."""
 
 AROUND = 40
 NAMING = r"(?i)passw|pwd|secret|token|api.?key|access.?key|private.?key|credential|auth|bearer"
 HARMLESS = r"(?i)commit|checksum|sha-?\d|md5|digest|revision|uuid|order|invoice|phone|isbn|card|version"
 EXAMPLE_PATH = r"(?i)test|example|sample|fixture|mock|doc"
 DICTIONARY_WORDS = 800
-TRAINING_FINDINGS = 4000
-"""Most candidates of the corpus that labelled findings are made from; they are chosen by a hash."""
+EXAMPLES = 300
+"""Labelled findings of each kind."""
+
+EXAMPLE_WORDS = ["about", "after", "auch", "because", "como", "dans", "eine", "from", "have", "information", "jahre", "leur",
+                 "mehr", "nicht", "number", "other", "para", "people", "pour", "public", "report", "sobre", "state",
+                 "that", "their", "there", "todos", "under", "water", "which", "with", "zeit"]
 REDACTED = "[SECRET]"
 
 
@@ -76,33 +83,46 @@ def finding_features(dictionary: list[str]) -> Column:
     )]))
 
 
-def labelled_findings(candidates: DataFrame, most: int = TRAINING_FINDINGS) -> DataFrame:
-    """Findings with a ``label`` (1: secret), made from a bounded number of real candidates.
+def labelled_findings(spark: SparkSession, count: int = EXAMPLES) -> DataFrame:
+    """Findings with a ``label`` (1: secret): ``count`` of each kind of credential and of what only looks like one.
 
-    Candidates of letters only are words, so they serve as false findings where they stand,
-    some of them in capitals.
-    Each also gives a made-up true finding (its value hashed into the shape of a key, in the
-    same or a naming context) and a made-up harmless one (a number, path or checksum).
+    They follow a rule and not the corpus, so the same forest judges every corpus. True ones are
+    keys, tokens and passwords, mostly where a text names them; false ones are phone, card and
+    order numbers, dates, paths, checksums, and words.
     """
-    words = (candidates.where(F.col("value").rlike("^[A-Z]?[a-z]+$")).dropDuplicates(["value"])
-             .orderBy(F.xxhash64("value"), "value").limit(most).withColumn("pick", F.pmod(F.xxhash64("value", F.lit(1)), F.lit(12))))
-    digest = F.sha2("value", 256)
-    size = (F.lit(16) + F.pmod(F.xxhash64("value", F.lit(2)), F.lit(33))).cast("int")
-    mixed = F.regexp_replace(F.base64(F.unhex(digest)), "[=+/]", "")
-    key = (F.when(F.col("pick") < 5, F.left(digest, size)).when(F.col("pick") < 8, F.left(mixed, size))
-           .otherwise(F.concat(F.lit("AKIA"), F.left(F.upper(F.regexp_replace(mixed, "[a-f]", "")), F.lit(16)))))
-    names = F.array(*map(F.lit, [' password=', ' token = "', " secret: ", ' api_key="', " auth ", " Bearer "]))
-    naming = F.concat(F.left("before", F.lit(20)), F.get(names, (F.col("pick") % 6).cast("int")))
-    digits = F.regexp_replace(F.conv(F.left(digest, F.lit(15)), 16, 10), "^0+", "")
-    harmless = (F.when(F.col("pick") < 5, F.left(digits, F.lit(16))).when(F.col("pick") < 7, F.concat("value", F.lit("/"), F.left(digits, F.lit(3))))
-                .when(F.col("pick") < 9, F.concat(F.lit("2024-05-"), F.left(digits, F.lit(2)), F.lit("_"), F.left("value", F.lit(9)))).otherwise(digest))
-    marks = F.array(*map(F.lit, [" commit ", " checksum ", " sha256: ", " md5 "]))
-    around = F.when(F.col("pick") >= 9, F.concat(F.left("before", F.lit(20)), F.get(marks, (F.col("pick") % 4).cast("int")))).otherwise(F.col("before"))
-    row = lambda value, before, label: F.struct(value.alias("value"), before.alias("before"), F.lit(label).alias("label"))
-    in_place = F.when((F.col("pick") % 3 == 0) | (F.col("pick") >= 8), F.col("before")).otherwise(naming)
-    return (words.select("after", "path", F.explode(F.array(
-        row(F.when(F.col("pick") % 4 == 1, F.upper("value")).otherwise(F.col("value")), F.col("before"), 0.0), row(key, in_place, 1.0), row(harmless, around, 0.0))).alias("made"))
-        .select("made.*", "after", "path"))
+    seed = lambda k: F.xxhash64("id", F.lit(k))
+    pick = lambda values, k: F.get(F.array(*map(F.lit, values)), F.pmod(seed(k), F.lit(len(values))).cast("int"))
+    word = lambda k: pick(EXAMPLE_WORDS, k)
+    digest = lambda k: F.sha2(F.concat_ws(" ", "id", F.lit(k)).cast("binary"), 256)
+    digits = lambda n, k: F.right(F.concat(F.lit("0" * n), F.abs(seed(k)).cast("string")), F.lit(n))
+    mixed = lambda k: F.regexp_replace(F.base64(F.unhex(digest(k))), "[=+/]", "")
+    some = lambda text, low, high, k: F.left(text, (F.lit(low) + F.pmod(seed(k), F.lit(high - low + 1))).cast("int"))
+    cased = lambda text, k: F.when(F.pmod(seed(k), F.lit(3)) == 0, F.upper(text)).otherwise(text)
+    joined = lambda mark, *parts: F.concat_ws(mark, *[F.lit(p) if isinstance(p, str) else p for p in parts])
+
+    prose = F.concat(word(1), F.lit(" "), word(2), F.lit(" "))
+    naming = F.concat(F.lit("the "), pick(["password=", 'token = "', "secret: ", 'api_key="', "auth ", "Bearer ", "pwd: "], 3))
+    marked = F.concat(F.lit("the "), pick(["commit ", "checksum ", "sha256: ", "md5 ", "digest = ", "revision "], 4))
+    numbered = F.concat(word(1), pick([" order ", " phone ", " card ", " invoice ", " +1 (017) ", " ", " ", " "], 5))
+    true = [
+        (cased(some(digest(1), 16, 64, 1), 2), naming), (cased(some(digest(2), 20, 64, 2), 3), prose),
+        (some(mixed(3), 16, 43, 3), naming), (some(mixed(4), 24, 43, 4), prose),
+        (F.concat(F.lit("AKIA"), F.left(F.upper(mixed(5)), F.lit(16))), prose),
+        (F.concat(pick(["sk_live_", "ghp_", "xox-"], 6), some(mixed(6), 20, 36, 5)), naming),
+        (joined("", word(7), pick(["!", "#", "$", "@", "%"], 7), some(mixed(7), 3, 8, 6)), naming),
+    ]
+    false = [
+        (joined("-", digits(3, 10), digits(4, 11)), numbered), (joined("-", digits(3, 12), digits(3, 13), digits(4, 14)), numbered),
+        (some(digits(16, 15), 8, 16, 10), numbered), (joined("-", digits(4, 16), digits(4, 17), digits(4, 18), digits(4, 19)), numbered),
+        (joined("-", "2024", digits(2, 20), digits(2, 21)), prose), (joined("/", word(20), word(21), digits(4, 22)), prose),
+        (joined("_", word(22), digits(6, 23)), prose), (some(digest(20), 32, 64, 11), marked),
+        (cased(joined("", word(23), word(24), word(25), word(26)), 12), prose), (F.initcap(joined("", word(27), word(28), word(29), word(30))), prose),
+        (joined("", word(31), some(word(32), 1, 4, 13)), naming), (joined("-", word(33), word(34), word(35), word(36)), prose),
+    ]
+    rows = F.array(*[F.struct(value.alias("value"), before.alias("before"), F.lit(label).alias("label"))
+                     for label, kinds in ((1.0, true), (0.0, false)) for value, before in kinds])
+    return (spark.range(0, count, 1, 1).select(F.explode(rows).alias("made"), F.concat(F.lit('" '), word(8), F.lit(" "), word(9)).alias("after"))
+            .select("made.*", "after", F.lit("").alias("path")))
 
 
 def train_forest(findings: DataFrame, dictionary: list[str]) -> RandomForestClassificationModel:
@@ -115,16 +135,14 @@ def scan_secrets(docs: DataFrame, path: Column | None = None, labelled: DataFram
                  threshold: float = 0.5) -> DataFrame:
     """``doc_id, nth, value, before, after, score``: the secrets of every text.
 
-    ``nth`` counts a text's candidates from 0. Without ``labelled`` findings they are made
-    from the corpus; a corpus without a long word to make them from gives all candidates
-    that follow a naming word, with score 1. Null and empty texts have none.
+    ``nth`` counts a text's candidates from 0. The forest learns from ``labelled`` findings
+    (``value, before, after, path, label``), by default those of :func:`labelled_findings`. Null and
+    empty texts have no secrets; repeated rows and values return as often as they stand there.
     """
-    candidates = staged(find_candidates(docs, path), "secret-candidates")
+    findings = labelled_findings(docs.sparkSession) if labelled is None else labelled
     dictionary = common_words(docs)
-    findings = staged(labelled_findings(candidates) if labelled is None else labelled, "labelled-findings")
-    if findings.isEmpty():
-        return candidates.where(F.col("before").rlike(NAMING)).drop("path").withColumn("score", F.lit(1.0))
-    model = train_forest(findings, dictionary)
+    model = train_forest(findings, EXAMPLE_WORDS if labelled is None else dictionary)
+    candidates = staged(find_candidates(docs, path), "secret-candidates")
     scored = model.transform(candidates.withColumn("features", finding_features(dictionary)))
     return (scored.withColumn("score", vector_to_array("probability")[1]).where(F.col("score") >= threshold)
             .select("doc_id", "nth", "value", "before", "after", "score"))
@@ -132,11 +150,12 @@ def scan_secrets(docs: DataFrame, path: Column | None = None, labelled: DataFram
 
 def redact_secrets(docs: DataFrame, secrets: DataFrame) -> DataFrame:
     """``docs`` with every value in ``secrets`` (``doc_id, value``) replaced in its document's text."""
-    values = staged(secrets.groupBy("doc_id").agg(F.array_sort(F.collect_set("value"), lambda a, b: F.char_length(b) - F.char_length(a))
-                                                  .alias("secret_values")), "secret-values")
-    clean = F.aggregate("secret_values", F.col("text"), lambda text, value: F.replace(text, value, F.lit(REDACTED)))
+    new = free_name(docs, "secret_values")
+    longest_first = F.array_sort(F.collect_set("value"), lambda a, b: F.char_length(b) - F.char_length(a))
+    values = staged(secrets.groupBy("doc_id").agg(longest_first.alias(new)), "secret-values")
+    clean = F.aggregate(new, F.col("text"), lambda text, value: F.replace(text, value, F.lit(REDACTED)))
     return (docs.join(broadcast_if_small(values), "doc_id", "left")
-            .withColumn("text", F.when(F.col("secret_values").isNull(), F.col("text")).otherwise(clean)).drop("secret_values"))
+            .withColumn("text", F.when(F.col(new).isNull(), F.col("text")).otherwise(clean)).drop(new))
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:

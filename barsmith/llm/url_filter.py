@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barsmith.llm.common import ascii_lower, pages
+from barsmith.llm.common import ascii_lower, free_name, pages
 
 
 @dataclass(frozen=True)
@@ -136,9 +136,9 @@ def judge_urls(urls: DataFrame, rules: Sequence[Rule] = LIST_RULES,
                             for k, bad in zip(first, general)]})
 
     host, path = url_parts(F.col("url"))
-    return (urls.withColumn("host", host).withColumn("path", path)
-            .withColumn("judged", judged(F.concat(F.lit("."), "host", "path")))
-            .withColumn("rule", F.col("judged.rule")).withColumn("verdict", F.col("judged.verdict")).drop("judged"))
+    new = free_name(urls, "judged")
+    return (urls.withColumns({"host": host, "path": path}).withColumn(new, judged(F.concat(F.lit("."), "host", "path")))
+            .withColumns({name: F.col(f"{new}.{name}") for name in ("rule", "verdict")}).drop(new))
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -228,6 +228,28 @@ def test_secrets_found_and_blanked(spark, odd_texts):
     docs = _docs(spark, texts)
     found = secret_scan.scan_secrets(docs)
     assert {(r.doc_id, r.value) for r in found.collect()} == {(len(texts) - 1, secret)}
-    clean = {r.doc_id: r.text for r in secret_scan.redact_secrets(docs, found).collect()}
+    clean = {r.doc_id: r.text for r in secret_scan.redact_secrets(docs.withColumn("secret_values", F.lit(1)), found).collect()}
     assert clean[len(texts) - 1] == 'x token = "[SECRET]" y [SECRET]'
     assert all(clean[i] == t for i, t in enumerate(texts[:-1]))
+
+
+def test_secrets_and_what_looks_like_them(spark):
+    """The credentials are made up for the test."""
+    key = hashlib.sha256(b"made up too").hexdigest()
+    true = {f"password={'p@ss!w0rd#1'} and": "p@ss!w0rd#1", f'api_key: "{key[:32]}"': key[:32], f"use AKIA{key[:16].upper()} here": "AKIA" + key[:16].upper()}
+    false = ["call +1 (017) 555-7713 now", "phone 555-0142", f"commit {key[:40]} fixed it", "card 4929963689861572", "invoice 2024-000123",
+             "the secret: nothing", "see 2024/05/12/report", "Donaudampfschifffahrt", ""]
+    found = secret_scan.scan_secrets(_docs(spark, [*true, *false, None])).collect()
+    assert [r.value for r in sorted(found)] == list(true.values())
+    assert secret_scan.scan_secrets(_docs(spark, ["x"]).limit(0)).count() == 0
+
+
+def test_languages_of_odd_texts(spark):
+    rng = random.Random(12)
+    learned = [(_words(rng, 30, letters), letters) for letters in ("abcde", "vwxyz") for _ in range(30)]
+    model = language.train_language_model(spark.createDataFrame(learned, "text string, lang string"))
+    docs = _docs(spark, [None, "", "½ ² ①", "12", _words(rng, 9, "abcde"), "vwxyzy" * 2000]).withColumn("identified", F.lit("kept"))
+    rows = language.identify_languages(docs, model).orderBy("doc_id").collect()
+    assert [r.lang_pred for r in rows] == ["und"] * 4 + ["abcde", "vwxyz"] and {r.identified for r in rows} == {"kept"}
+    ignorant = language.train_language_model(spark.createDataFrame([(None, "en"), ("x", None)], "text string, lang string"))
+    assert {r.lang_pred for r in language.identify_languages(docs, ignorant).collect()} == {"und"}
