@@ -24,6 +24,14 @@ def pages(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     return read_table(spark, data_dir, "pages", list(columns) or None)
 
 
+def hand_over_few_texts(spark: SparkSession, rows: int = 1000) -> None:
+    """Let Spark pass at most ``rows`` rows to Python at once. Its usual 10,000 whole texts take
+    hundreds of megabytes in every task; a lower setting stays."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(setting)) <= rows:
+        spark.conf.set(setting, rows)
+
+
 def staged(df: DataFrame, label: str) -> DataFrame:
     """``df`` written once to the shared folder and read back: cuts the lineage, and a lost
     executor costs a file read instead of a recomputation."""

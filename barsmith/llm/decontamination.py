@@ -21,7 +21,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barsmith.llm.common import documents
+from barsmith.llm.common import documents, hand_over_few_texts
 from barsmith.llm.hashing import mix, text_chunks, word_hashes
 from barsmith.sources.tables import read_table
 
@@ -274,6 +274,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rank: int = RANK) -> DataF
     in the documents. Repeated rows give repeated results; an empty table gives an empty result.
     """
     schema = "doc_id long, item_id long, near double, common double, answered double, at_word long"
+    hand_over_few_texts(docs.sparkSession)
     stated = benchmark.select("item_id", "text").where("text is not null and item_id is not null").orderBy("item_id", "text").toArrow()
     texts = stated.column("text").combine_chunks()
     items, keys = [], stated.column("item_id").to_pylist()

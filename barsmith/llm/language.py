@@ -19,12 +19,11 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from barsmith.llm.common import documents, free_name, held_out
+from barsmith.llm.common import documents, free_name, hand_over_few_texts, held_out
 
-NUMBERS = "".join(c for c in map(chr, range(0x20000)) if c.isnumeric() and not (c.isdecimal() or c.isalpha()))
-"""Signs such as ½ and ①, which patterns take for letters."""
-TOKEN = re.compile(rf"[^\W\d_{NUMBERS}]{{1,40}}|\n")
-"""A word, or up to 40 letters of a longer run of them, or the end of a line."""
+TOKEN = re.compile(r"[^\W\d_]+|\n")
+"""A run of letters, or the end of a line."""
+LONGEST_WORD = 40
 BUCKETS = 1 << 17
 TRAINING_DOCUMENTS = 200
 """Most different texts per language that the model learns from; they are chosen by their hash."""
@@ -159,6 +158,12 @@ def fit(samples: pd.DataFrame, epochs: int = EPOCHS, seed: int = 5) -> LanguageM
     return LanguageModel(languages, weights, transitions.astype(np.float32), lexicon)
 
 
+def _parts(run: str) -> list[str]:
+    """The letters of a run that is too long for a word or holds signs such as ½, which patterns take for letters."""
+    letters = "".join(c if c.isalpha() else " " for c in run).split()
+    return [part[i:i + LONGEST_WORD] for part in letters for i in range(0, len(part), LONGEST_WORD)]
+
+
 def label_texts(texts: list[str | None], model: LanguageModel) -> Iterator[tuple[list[str], np.ndarray]]:
     """Words of each text and each word's probability per language. Lines are separate chains."""
     start = 0
@@ -172,7 +177,7 @@ def label_texts(texts: list[str | None], model: LanguageModel) -> Iterator[tuple
             line = len(words)
             for token in TOKEN.findall((text or "").lower()) + ["\n"]:
                 if token != "\n":
-                    words.append(token)
+                    words += [token] if token.isalpha() and len(token) <= LONGEST_WORD else _parts(token)
                 elif len(words) > line:
                     begins.append(line)
                     sizes.append(len(words) - line)
@@ -221,6 +226,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
                             else (model.languages[best], min(1.0, float(share[best])), share.tolist()))
             yield pd.DataFrame(rows, columns=["lang_pred", "score", "lang_words"])
 
+    hand_over_few_texts(docs.sparkSession)
     new = free_name(docs, "identified")
     return (docs.withColumn(new, identified("text"))
             .withColumns({name: F.col(f"{new}.{name}") for name in ("lang_pred", "score", "lang_words")}).drop(new))

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barsmith.functions.joins import broadcast_if_small
-from barsmith.llm.common import documents, staged
+from barsmith.llm.common import documents, hand_over_few_texts, staged
 from barsmith.llm.components import connected_components
 from barsmith.llm.hashing import mix, shingle_hashes, text_chunks, word_hashes
 
@@ -213,6 +213,7 @@ def link_groups(docs: DataFrame, measure: Measure = Measure()) -> DataFrame:
     nothing and keep their own id. Rows that repeat a ``doc_id`` stay, in one group. Other
     columns are ignored; an empty table gives an empty result.
     """
+    hand_over_few_texts(docs.sparkSession)
     frequent = frequent_shingles(docs, measure.words)
     sets = staged(shingle_sets(docs, measure, frequent), "shingle-sets")
     classes = staged(sets.where("size > 0").groupBy("name1", "name2")
