@@ -11,18 +11,18 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass, field
-from zlib import crc32
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barsmith.llm.common import documents, free_name, hand_over_few_texts, held_out
+from barsmith.llm.hashing import mix
 
-TOKEN = re.compile(r"[^\W\d_]+|\n")
-"""A run of letters, or the end of a line."""
+WORD = re.compile(r"[^\W\d_]+")
 LONGEST_WORD = 40
 BUCKETS = 1 << 17
 TRAINING_DOCUMENTS = 200
@@ -33,16 +33,47 @@ LEXICON_WORDS = 500
 CHAIN = 48
 RUN = 12
 EPOCHS = 40
-CACHED_WORDS = 400_000
 CHUNK_CHARS = 1_000_000
 UNDETERMINED = "und"
 
 
-def _features(word: str, lexicon: dict[str, list[int]]) -> list[int]:
-    padded = f"^{word}$"
-    names = [padded[:k] for k in (2, 3, 4)] + [padded[-k:] for k in (2, 3, 4)]
-    names = ["a" + n for n in names] + ["g" + padded[i:i + 3] for i in range(len(padded) - 2)]
-    return [crc32(n.encode("utf-8", "replace")) % BUCKETS for n in names] + [BUCKETS + k for k in lexicon.get(word, ())]
+def _features(words: list[str], lexicon: dict[str, list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    """Features of all words in a row, and where each word's begin: its first and last two to four
+    signs (with a border on either side), every three signs, and the lexicons that list it."""
+    sizes = np.fromiter(map(len, words), np.int64, len(words)) + 2
+    ends = np.cumsum(sizes)
+    begins = ends - sizes
+    signs = np.frombuffer("".join(f"^{word}$" for word in words).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
+    power = np.uint64(0x9E3779B97F4A7C15)
+
+    def bucket(kind: int, size: int, at: np.ndarray) -> np.ndarray:
+        total = np.full(len(at), kind * 8 + size, np.uint64)
+        for k in range(size):
+            total = total * power + signs[at + k]
+        return (mix(total) % np.uint64(BUCKETS)).astype(np.int64)
+
+    listed = [(i, k) for i, word in enumerate(words) if word in lexicon for k in lexicon[word]]
+    owner, lexicons = np.array(listed, np.int64).reshape(-1, 2).T
+    counts = 6 + sizes - 2 + np.bincount(owner, minlength=len(words))
+    starts = np.cumsum(counts) - counts
+    flat = np.empty(counts.sum(), np.int64)
+    for k, size in enumerate((2, 3, 4)):
+        fits = np.minimum(size, sizes)
+        for long in (size, 3):  # a word of one letter has no four signs
+            some = fits == long
+            flat[starts[some] + 2 * k] = bucket(1, long, begins[some])
+            flat[starts[some] + 2 * k + 1] = bucket(2, long, ends[some] - long)
+    inner = np.arange(len(signs) - 2 * len(words)) + 2 * np.repeat(np.arange(len(words)), sizes - 2)
+    flat[np.repeat(starts + 6 - begins, sizes - 2) + inner] = bucket(3, 3, inner)
+    nth = np.arange(len(owner)) - np.searchsorted(owner, owner)
+    flat[starts[owner] + 4 + sizes[owner] + nth] = BUCKETS + lexicons
+    return flat, starts
+
+
+def _numbered(words: list[str]) -> tuple[np.ndarray, list[str]]:
+    """Each word's number among the different ones, and those."""
+    coded = pa.array(words, pa.string()).dictionary_encode()
+    return coded.indices.to_numpy(), coded.dictionary.to_pylist()
 
 
 @dataclass
@@ -53,21 +84,12 @@ class LanguageModel:
     weights: np.ndarray
     transitions: np.ndarray
     lexicon: dict[str, list[int]]
-    _known: dict[str, int] = field(default_factory=dict, repr=False)
-    _scores: np.ndarray | None = field(default=None, repr=False)
 
     def word_scores(self, words: list[str]) -> np.ndarray:
-        """Sum of feature weights of each word. Scores of words met before are kept, up to a bound."""
-        if len(self._known) > CACHED_WORDS or self._scores is None:
-            self._known, self._scores = {}, np.zeros((0, len(self.languages)), np.float32)
-        fresh = [w for w in dict.fromkeys(words) if w not in self._known]
-        if fresh:
-            found = [_features(w, self.lexicon) for w in fresh]
-            starts = np.cumsum([0, *map(len, found[:-1])])
-            flat = np.fromiter((f for one in found for f in one), np.int64)
-            self._known.update(zip(fresh, range(len(self._scores), len(self._scores) + len(fresh))))
-            self._scores = np.concatenate([self._scores, np.add.reduceat(self.weights[flat], starts)])
-        return self._scores[np.fromiter(map(self._known.__getitem__, words), np.int64, len(words))]
+        """Sum of the feature weights of each word."""
+        ids, names = _numbered(words)
+        flat, starts = _features(names, self.lexicon)
+        return np.add.reduceat(self.weights[flat], starts)[ids]
 
 
 def marginals(scores: np.ndarray, begins: np.ndarray, sizes: np.ndarray, transitions: np.ndarray
@@ -107,7 +129,7 @@ def fit(samples: pd.DataFrame, epochs: int = EPOCHS, seed: int = 5) -> LanguageM
     rng = np.random.default_rng(seed)
     runs, counts = [], [Counter() for _ in languages]
     for text, lang in zip(samples["text"], samples["lang"]):
-        words = [w for w in TOKEN.findall(text.lower()) if w != "\n"]
+        words = _words(text.lower())
         label, start = languages.index(lang), 0
         pieces = []
         while start < len(words):
@@ -131,13 +153,9 @@ def fit(samples: pd.DataFrame, epochs: int = EPOCHS, seed: int = 5) -> LanguageM
     truth = np.array(labels, np.int64)
     begins = np.arange(0, len(words), CHAIN)
     sizes = np.diff([*begins, len(words)])
-    names = list(dict.fromkeys(words))
-    place = {w: i for i, w in enumerate(names)}
-    ids = np.fromiter((place[w] for w in words), np.int64, len(words))
-    found = [_features(w, lexicon) for w in names]
-    flat = np.fromiter((f for one in found for f in one), np.int64)
-    owner = np.repeat(np.arange(len(names)), list(map(len, found)))
-    starts = np.cumsum([0, *map(len, found[:-1])])
+    ids, names = _numbered(words)
+    flat, starts = _features(names, lexicon)
+    owner = np.repeat(np.arange(len(names)), np.diff([*starts, len(flat)]))
     follows = np.ones(len(words), bool)
     follows[begins] = False
     seen = np.zeros((k, k))
@@ -158,10 +176,13 @@ def fit(samples: pd.DataFrame, epochs: int = EPOCHS, seed: int = 5) -> LanguageM
     return LanguageModel(languages, weights, transitions.astype(np.float32), lexicon)
 
 
-def _parts(run: str) -> list[str]:
-    """The letters of a run that is too long for a word or holds signs such as ½, which patterns take for letters."""
-    letters = "".join(c if c.isalpha() else " " for c in run).split()
-    return [part[i:i + LONGEST_WORD] for part in letters for i in range(0, len(part), LONGEST_WORD)]
+def _words(line: str) -> list[str]:
+    """Runs of letters. Runs over ``LONGEST_WORD`` letters are cut, as scripts without spaces have them."""
+    words = WORD.findall(line)
+    if words and not ("".join(words).isalpha() and max(map(len, words)) <= LONGEST_WORD):  # ½ and ① pass for letters in patterns
+        letters = "".join(c if c.isalpha() else " " for c in line).split()
+        words = [run[i:i + LONGEST_WORD] for run in letters for i in range(0, len(run), LONGEST_WORD)]
+    return words
 
 
 def label_texts(texts: list[str | None], model: LanguageModel) -> Iterator[tuple[list[str], np.ndarray]]:
@@ -174,14 +195,11 @@ def label_texts(texts: list[str | None], model: LanguageModel) -> Iterator[tuple
             end += 1
         words, begins, sizes, bounds = [], [], [], [0]
         for text in texts[start:end]:
-            line = len(words)
-            for token in TOKEN.findall((text or "").lower()) + ["\n"]:
-                if token != "\n":
-                    words += [token] if token.isalpha() and len(token) <= LONGEST_WORD else _parts(token)
-                elif len(words) > line:
-                    begins.append(line)
-                    sizes.append(len(words) - line)
-                    line = len(words)
+            for line in (text or "").lower().split("\n"):
+                if found := _words(line):
+                    begins.append(len(words))
+                    sizes.append(len(found))
+                    words += found
             bounds.append(len(words))
         if words:
             found, _, _ = marginals(model.word_scores(words), np.array(begins), np.array(sizes), model.transitions)
