@@ -66,10 +66,9 @@ def valid_documents(docs: DataFrame) -> DataFrame:
     """Documents that parse and list at least one entry, with ``entries`` (raw JSON each).
 
     Text after the document makes it invalid: wrapped in brackets it is no list of one."""
-    alone = F.size(F.from_json(F.concat(F.lit("["), "body", F.lit("]")), "array<string>")) == 1
-    parsed = docs.where(alone).select("doc_id", "fetched_at", F.from_json("body", CATALOG_DOC_DDL).alias("_doc"))
-    return (parsed.where(F.col("_doc.symbols").isNotNull() & (F.size("_doc.symbols") > 0))
-            .select("doc_id", "fetched_at", F.col("_doc.symbols").alias("entries")))
+    bodies = F.from_json(F.concat(F.lit("["), "body", F.lit("]")), f"array<struct<{CATALOG_DOC_DDL}>>")
+    parsed = docs.select("doc_id", "fetched_at", F.when(F.size(bodies) == 1, F.get(bodies, 0)["symbols"]).alias("entries"))
+    return parsed.where(F.size("entries") > 0)
 
 
 def _usable_value(filters: Column, filter_type: str, field: str) -> Column:

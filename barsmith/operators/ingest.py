@@ -57,6 +57,17 @@ def distinct_fetches(pages: DataFrame) -> DataFrame:
     return pages.dropDuplicates(["fetch_id"])
 
 
+def page_elements(payload: Column) -> Column:
+    """The elements of a payload as texts, or NULL if it is not one JSON array with nothing behind it.
+
+    Wrapped in brackets, a sound payload is a list of one. Bars are arrays; a string that only
+    holds the text of an array gets a mark in front, so it is not taken for one.
+    """
+    marked = F.regexp_replace(payload, r'"\s*\[', '"?[')
+    pages = F.from_json(F.concat(F.lit("["), marked, F.lit("]")), f"array<{KLINE_PAGE_DDL}>")
+    return F.when(F.size(pages) == 1, F.get(pages, 0))
+
+
 def _typed_bar(fields: Column, position: Column) -> Column:
     """A struct of one element's typed values, its validity and a fault description.
 
@@ -94,10 +105,9 @@ def classify_elements(pages: DataFrame) -> DataFrame:
     is parsed once, inside ``transform``; the typed values travel as one struct
     through ``explode`` so that no later filter re-evaluates the parse.
     """
-    alone = F.size(F.from_json(F.concat(F.lit("["), "payload", F.lit("]")), "array<string>")) == 1  # no text after it
     parsed = distinct_fetches(pages).select(
         "fetch_id", "arrival", normalize_symbol(F.col("symbol")).alias("symbol"), "interval_type",
-        "start_time", "end_time", "req_limit", F.when(alone, F.from_json("payload", KLINE_PAGE_DDL)).alias("_elements"))
+        "start_time", "end_time", "req_limit", page_elements(F.col("payload")).alias("_elements"))
     texts = F.transform("_elements", lambda raw: F.from_json(raw, KLINE_BAR_DDL))
     bars = F.transform(texts, lambda fields, i: _typed_bar(fields, i))
     exploded = parsed.select(
@@ -172,8 +182,9 @@ def open_time_bounds(bars: DataFrame) -> list[tuple[str | None, int, int]]:
     return [(r["_code"], r["_lo"], r["_hi"]) for r in rows if r["_lo"] is not None]
 
 
-def keys_within(store_keys: DataFrame, bounds: list[tuple[str | None, int, int]]) -> DataFrame:
-    """The store keys that can collide with bars inside ``bounds``.
+def keys_within(store_keys: DataFrame, bounds: list[tuple[str | None, int, int]],
+                columns: tuple[str, ...] = tuple(BAR_KEY)) -> DataFrame:
+    """The store keys (or other ``columns``) of bars that can collide with bars inside ``bounds``.
 
     The disjunction of per-interval ``open_time`` ranges is a plain predicate on
     stored columns, so it reaches the Parquet scan as pushed filters (row groups
@@ -182,7 +193,7 @@ def keys_within(store_keys: DataFrame, bounds: list[tuple[str | None, int, int]]
     an ingest reads the recent slice of the store, not all of it.
     """
     if not bounds:
-        return store_keys.select(*BAR_KEY).where(F.lit(False))
+        return store_keys.select(*columns).where(F.lit(False))
     known = [(c, lo, hi) for c, lo, hi in bounds if c is not None]
     cond = F.lit(False)
     for code, lo, hi in known:
@@ -192,7 +203,7 @@ def keys_within(store_keys: DataFrame, bounds: list[tuple[str | None, int, int]]
         if code is None:
             cond = cond | (~F.col("interval_type").isin(*[c for c, _, _ in known] or [""])
                            & F.col("open_time").between(lo, hi) & store_partition_predicate(store_keys, None, lo, hi))
-    return store_keys.where(cond).select(*BAR_KEY)
+    return store_keys.where(cond).select(*columns)
 
 
 def append_new(winners: DataFrame, store_keys: DataFrame) -> DataFrame:

@@ -3,6 +3,8 @@ report revisions, and keep cursors and the collection log current."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +13,8 @@ from barsmith.functions.joins import broadcast_if_small
 from barsmith.operators import catalog as C
 from barsmith.operators import ingest as G
 from barsmith.session import new_run_dir
-from barsmith.sources.tables import candle_keys, read_written_candles, write_candles
+from barsmith.sources.stores import CONTROL, MarketStore
+from barsmith.sources.tables import candle_keys
 from barsmith.sources.tables import candles as read_candles
 from barsmith.sources.tables import catalog_docs, collection_control, kline_pages
 
@@ -81,51 +84,70 @@ def advance_cursors(control: DataFrame, store_keys: DataFrame, appended: DataFra
         F.when(moved, stamp).otherwise(F.col("updated_at")).alias("updated_at"))
 
 
-def fetch_log(pages: DataFrame, appended: DataFrame, collection_type: str = "single") -> DataFrame:
-    """One collection-log row per distinct fetch: its range, the bars it won, and
-    ``error`` when the page could not be read. ``log_id`` is the fetch id, so a replay
-    writes the same rows again rather than new ones."""
-    fetches = G.distinct_fetches(pages).select(
-        "fetch_id", G.normalize_symbol(F.col("symbol")).alias("symbol"), "interval_type", "start_time",
-        "end_time", "arrival", F.from_json("payload", "array<string>").isNotNull().alias("_ok"))
+def fetch_log(elements: DataFrame, appended: DataFrame, collection_type: str = "single") -> DataFrame:
+    """One collection-log row per fetch in ``elements`` (see ``classify_elements``): its range, the
+    bars it won, and ``error`` when the page could not be read. ``log_id`` is the fetch id, so a
+    replay writes the same rows again rather than new ones."""
+    fetches = elements.where("position is null or position = 0")
     won = appended.groupBy("fetch_id").agg(F.count(F.lit(1)).alias("_won"))
+    ok = F.col("page_ok")
     return fetches.join(won, "fetch_id", "left").select(
         F.col("fetch_id").alias("log_id"), "symbol", "interval_type", F.lit(collection_type).alias("collection_type"),
-        F.when(F.col("_ok"), F.col("start_time")).otherwise(F.coalesce("start_time", F.lit(0))).alias("start_time"),
+        F.when(ok, F.col("start_time")).otherwise(F.coalesce("start_time", F.lit(0))).alias("start_time"),
         F.coalesce("end_time", "arrival").alias("end_time"),
         F.coalesce("_won", F.lit(0)).cast("int").alias("records_collected"),
-        F.when(F.col("_ok"), F.lit("success")).otherwise(F.lit("error")).alias("status"),
-        F.when(~F.col("_ok"), F.lit("payload is null, not JSON or not a JSON array")).alias("error_message"),
+        F.when(ok, F.lit("success")).otherwise(F.lit("error")).alias("status"),
+        F.when(~ok, F.lit("payload is null, not JSON or not a JSON array")).alias("error_message"),
         F.lit(0).cast("decimal(10,3)").alias("execution_time"),
         F.timestamp_millis("arrival").alias("created_at"))
 
 
-def kline_ingest_job(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                     as_of: int = DEFAULT_AS_OF) -> DataFrame:
-    """Whole ingest: append only new keys to the candle store (first write wins),
-    quarantine rejects, advance cursors and log each fetch. Returns the appended rows.
+def ingest_pages(store: MarketStore, pages: DataFrame, known: DataFrame, as_of: int = DEFAULT_AS_OF,
+                 collection_type: str = "single") -> DataFrame:
+    """Ingest ``pages`` into ``store``: append the new closed bars of ``known`` symbols (first write
+    wins), quarantine rejects, move the cursors and log each fetch. Returns the bars that these
+    pages brought.
 
-    The store under ``data_dir`` is read, never rewritten; the classified page elements
-    (parsed once, read by the append and the quarantine), appended rows, quarantine,
-    the new control version and log rows are written under ``out_dir``.
+    Fetches that the store has logged are left out, so ingesting pages again does nothing. The log
+    is written last: a run that broke off is repeated from the start, finds the bars that it had
+    appended, and completes the rest. Later runs move the cursors by the new bars alone; only the
+    first one looks through the bars that the store started from.
     """
-    out = out_dir or new_run_dir(spark, "ingest")
-    pages = kline_pages(spark, data_dir)
-    docs = catalog_docs(spark, data_dir)
-    store = candle_keys(spark, data_dir)
-    G.classify_elements(pages).write.mode("errorifexists").parquet(f"{out}/elements")
-    elements = spark.read.parquet(f"{out}/elements")
-    appended = appended_bars(spark, pages, store, docs, as_of, stage_dir=f"{out}/first_writes",
-                             parsed=G.valid_bars(elements))
-    write_candles(appended, f"{out}/candles_appended")
-    written = read_written_candles(spark, f"{out}/candles_appended", appended.schema)
-    G.quarantine(pages, broadcast_if_small(known_symbols(docs)), elements).write.mode("errorifexists").parquet(
-        f"{out}/quarantine")
-    control = collection_control(spark, data_dir).select(
-        *SERIES_KEY, "last_collected_time", "status", "error_count", "last_error", "created_at", "updated_at")
-    advance_cursors(control, store, written, as_of).write.mode("errorifexists").parquet(f"{out}/collection_control")
-    fetch_log(pages, written).write.mode("errorifexists").parquet(f"{out}/collection_logs")
-    return written
+    spark, stage = store.spark, new_run_dir(store.spark, "ingest")
+    fresh = pages.join(store.logs.images().select(F.col("log_id").alias("fetch_id")).distinct(), "fetch_id", "left_anti")
+    G.classify_elements(fresh).write.parquet(f"{stage}/elements")
+    elements = spark.read.parquet(f"{stage}/elements")
+    known = broadcast_if_small(known)
+    G.first_writes(G.ingest_candidates(G.valid_bars(elements), known, as_of)).write.parquet(f"{stage}/first_writes")
+    winners = spark.read.parquet(f"{stage}/first_writes")
+    bounds = G.open_time_bounds(winners)
+    keys = reduce(DataFrame.union, [G.keys_within(layer, bounds) for layer in store.layers()])
+    new = G.append_new(winners, keys)
+    if not new.isEmpty():
+        store.append(new)
+
+    near = G.keys_within(store.appended(), bounds, tuple(store.appended().columns))
+    held = near.join(winners.select(*G.BAR_KEY, "fetch_id"), [*G.BAR_KEY, "fetch_id"], "left_semi")
+    held.select(*G.STORE_COLUMNS, "fetch_id", "created_at", "updated_at").write.parquet(f"{stage}/appended")
+    appended = spark.read.parquet(f"{stage}/appended")
+    store.quarantine.upsert(G.quarantine(fresh, known, elements), as_of)
+    control = store.cursors()
+    if control is None:
+        control = spark.createDataFrame([], CONTROL) if store.data_dir is None else collection_control(spark, store.data_dir)
+        moved = advance_cursors(control, store.candles(G.BAR_KEY), appended, as_of)
+    else:
+        keys = control.select(*SERIES_KEY, F.col("last_collected_time").alias("open_time"))
+        moved = advance_cursors(control, keys, appended, as_of).join(appended.select(*SERIES_KEY).distinct(), SERIES_KEY, "left_semi")
+    store.control.upsert(moved, as_of)
+    store.logs.upsert(fetch_log(elements, appended, collection_type), as_of)
+    return appended
+
+
+def kline_ingest_job(spark: SparkSession, data_dir: str, store_dir: str | None = None, as_of: int = DEFAULT_AS_OF) -> DataFrame:
+    """Ingest every landed page into the store at ``store_dir``, by default a new one, and return
+    the bars that the pages brought. The tables under ``data_dir`` are where the store starts from."""
+    store = MarketStore(spark, store_dir or new_run_dir(spark, "store"), data_dir)
+    return ingest_pages(store, kline_pages(spark, data_dir), known_symbols(catalog_docs(spark, data_dir)), as_of)
 
 
 REPORT_COLUMNS = ["deliveries", "fetches", "bad_payloads", "bars", "bad_bars", "open_bars", "unknown_symbol_bars",

@@ -111,7 +111,7 @@ def store_partition_predicate(df: DataFrame, code: str | None, lo: int, hi: int)
     return cond
 
 
-def write_candles(bars: DataFrame, path: str) -> None:
+def write_candles(bars: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write bars as a store partitioned by ``STORE_PARTITIONS``: one shuffle on the
     partition columns, in which large partitions are split over several tasks, and rows sorted by symbol
     and open time inside each file so Parquet row-group statistics skip symbols and
@@ -119,7 +119,7 @@ def write_candles(bars: DataFrame, path: str) -> None:
     parts = [IV.width_ms(F.col("interval_type")).alias("interval_ms"), period_start_column().alias("period_start")]
     staged = bars.drop(*STORE_PARTITIONS).select("*", *parts)
     (staged.hint("rebalance", *STORE_PARTITIONS).sortWithinPartitions(*STORE_PARTITIONS, "symbol", "open_time")
-     .write.mode("errorifexists").partitionBy(*STORE_PARTITIONS).parquet(path))
+     .write.mode(mode).partitionBy(*STORE_PARTITIONS).parquet(path))
 
 
 def read_written_candles(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

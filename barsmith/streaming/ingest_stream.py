@@ -79,15 +79,16 @@ class IngestBatches:
         if logged is not None:
             pages = pages.join(logged.select(F.col("log_id").alias("fetch_id")), "fetch_id", "left_anti")
         keys = self.store_keys()
-        candidates = G.parse_klines(pages).where(F.col("closed"))
+        elements = attempt.write("elements", G.classify_elements(pages))
+        candidates = G.valid_bars(elements).where(F.col("closed"))
         if self.as_of is not None:
             candidates = candidates.where(F.col("close_time") <= F.lit(self.as_of))
         candidates = candidates.join(known, "symbol", "left_semi")
         winners = attempt.write("first_writes", G.first_writes(candidates))
         near = G.keys_within(keys, G.open_time_bounds(winners))
         appended = attempt.write("candles_appended", G.append_new(winners, near))
-        attempt.write("quarantine", G.quarantine(pages, known))
-        attempt.write("collection_logs", J.fetch_log(pages, appended, self.collection_type))
+        attempt.write("quarantine", G.quarantine(pages, known, elements))
+        attempt.write("collection_logs", J.fetch_log(elements, appended, self.collection_type))
         stamp = pages.agg(F.max("arrival")).first()[0] or 0
         self.batch_stamp = stamp
         previous = self.ledger.latest("collection_control")

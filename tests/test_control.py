@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from barsmith.operators.collection import resume_points
 from barsmith.plans import collection_jobs, ingest_jobs
+from barsmith.sources.stores import MarketStore
 from barsmith.sources.tables import candles, collection_control
 
 
@@ -24,5 +25,5 @@ def test_ingest_moves_every_cursor_to_the_newest_stored_bar(spark, sf001, tmp_pa
     keys = ["symbol", "interval_type", "open_time"]
     newest = (candles(spark, sf001, keys).union(appended.select(keys)).groupBy("symbol", "interval_type")
               .agg(F.max("open_time").alias("last_collected_time")))
-    written = _cursors(spark.read.parquet(f"{tmp_path}/ingest/collection_control"))
+    written = _cursors(MarketStore(spark, f"{tmp_path}/ingest").cursors())
     assert written == _cursors(collection_control(spark, sf001)) | _cursors(newest)

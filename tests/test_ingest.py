@@ -33,14 +33,14 @@ def test_quarantine_equals_brute_force(spark, request, folder):
 def test_ingest_equals_first_write_wins(spark, request, folder, tmp_path):
     data = request.getfixturevalue(folder)
     cols = G.STORE_COLUMNS + ["fetch_id"]
-    out = J.kline_ingest_job(spark, data, out_dir=str(tmp_path / "run"))
+    out = J.kline_ingest_job(spark, data, store_dir=str(tmp_path / "run"))
     assert_same(spark_rows(out, cols), rows_of(R.ingest(data, AS_OF), cols), key_len=3)
     assert out.where(F.col("created_at") != F.col("updated_at")).count() == 0
 
 
 def test_ingest_replay_appends_nothing(spark, sf01, tmp_path):
     from barsmith.sources.tables import candles, catalog_docs, kline_pages
-    first = J.kline_ingest_job(spark, sf01, out_dir=str(tmp_path / "run"))
+    first = J.kline_ingest_job(spark, sf01, store_dir=str(tmp_path / "run"))
     store = candles(spark, sf01, G.BAR_KEY).unionByName(first.select(*G.BAR_KEY))
     again = J.appended_bars(spark, kline_pages(spark, sf01), store, catalog_docs(spark, sf01))
     assert again.count() == 0
@@ -118,11 +118,10 @@ def test_partitioned_store_gives_the_same_ingest_and_prunes(spark, sf01, tmp_pat
     assert set(STORE_PARTITIONS) <= set(spark.read.parquet(f"{data}/candles.parquet").columns)
     assert set(candles(spark, data).columns) == set(candles(spark, sf01).columns)
     cols = G.STORE_COLUMNS + ["fetch_id"]
-    flat = J.kline_ingest_job(spark, sf01, out_dir=str(tmp_path / "flat"))
-    parted = J.kline_ingest_job(spark, data, out_dir=str(tmp_path / "parted"))
+    flat = J.kline_ingest_job(spark, sf01, store_dir=str(tmp_path / "flat"))
+    parted = J.kline_ingest_job(spark, data, store_dir=str(tmp_path / "parted"))
     assert_same(spark_rows(parted, cols), spark_rows(flat, cols), key_len=3)
-    winners = spark.read.parquet(str(tmp_path / "parted" / "first_writes"))
-    keys = G.keys_within(candle_keys(spark, data), G.open_time_bounds(winners))
+    keys = G.keys_within(candle_keys(spark, data), G.open_time_bounds(parted))
     spark.conf.set("spark.sql.maxMetadataStringLength", "2000")
     try:
         plan = keys._jdf.queryExecution().executedPlan().toString()
@@ -138,3 +137,17 @@ def test_text_after_the_payload_rejects_the_page(spark):
     pages = spark.createDataFrame(rows, "fetch_id long, symbol string, interval_type string, start_time long, end_time long, "
                                         "req_limit int, arrival long, payload string")
     assert [r.fetch_id for r in G.parse_klines(pages).collect()] == [1]
+    log = J.fetch_log(G.classify_elements(pages), G.parse_klines(pages)).collect()
+    assert {r.log_id: (r.status, r.records_collected) for r in log} == {1: ("success", 1), 2: ("error", 0)}
+
+
+def test_text_of_a_bar_is_no_bar(spark):
+    """Made-up pages whose elements are strings that only look like bars."""
+    bar = '[0,"1","2","1","1","1",3599999,"1",1,"1","1","0"]'
+    text = '"' + bar.replace('"', '\\"') + '"'
+    rows = [(1, f"[{bar},{text}]"), (2, f'["  {text[1:]}]'), (3, f'"[{text[1:-1]}]"')]
+    pages = spark.createDataFrame([(i, "AUSDT", "1h", None, None, 100, 9_000_000, p) for i, p in rows],
+                                  "fetch_id long, symbol string, interval_type string, start_time long, end_time long, "
+                                  "req_limit int, arrival long, payload string")
+    found = G.classify_elements(pages).orderBy("fetch_id", "position").collect()
+    assert [(r.fetch_id, r.page_ok, r.bar_ok) for r in found] == [(1, True, True), (1, True, False), (2, True, False), (3, False, None)]
