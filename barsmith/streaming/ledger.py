@@ -17,10 +17,11 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from barsmith.sources.stores import read_or_empty
+
 COMMITS = "commits"
 COMMIT_SCHEMA = "sequence long, query_id string, batch_id long, attempt string"
 
@@ -33,66 +34,54 @@ def running_query_id(spark: SparkSession) -> str:
 class BatchLedger:
     """Committed per-batch versions of the tables that streams write under ``root``.
 
-    The commit list (one short row per batch) is read once per micro-batch by
-    :meth:`refresh`; table reads then keep only committed attempt folders, which
-    Spark prunes while listing files.
+    The driver only ever sees the newest commit and whether the current batch has one, however
+    many batches there were.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._commits: list[Row] | None = None
 
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
 
-    def refresh(self) -> list[Row]:
-        """Re-read the commit list, oldest commit first."""
-        try:
-            rows = self.spark.read.schema(COMMIT_SCHEMA).parquet(self.path(COMMITS)).collect()
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
-            rows = []
-        self._commits = sorted(rows)
-        return self._commits
+    def commits(self) -> DataFrame:
+        """One row per committed batch."""
+        return read_or_empty(self.spark, self.path(COMMITS), COMMIT_SCHEMA)
 
-    def commits(self) -> list[Row]:
-        return self._commits if self._commits is not None else self.refresh()
+    def newest(self) -> Row | None:
+        """The newest commit."""
+        return self.commits().agg(F.max(F.struct("sequence", "attempt")).alias("last")).first().last
 
     def process(self, batch_id: int, write: Callable[[BatchAttempt], object]) -> None:
         """Let ``write`` fill an attempt at the running query's batch and commit it, unless that batch is committed."""
         query_id = running_query_id(self.spark)
-        if any((c.query_id, c.batch_id) == (query_id, batch_id) for c in self.refresh()):
+        if not self.commits().where((F.col("query_id") == query_id) & (F.col("batch_id") == batch_id)).isEmpty():
             return
-        attempt = BatchAttempt(self, "a" + uuid.uuid4().hex)
+        last = self.newest()
+        attempt = BatchAttempt(self, "a" + uuid.uuid4().hex, last.sequence + 1 if last else 0)
         write(attempt)
-        sequence = self.commits()[-1].sequence + 1 if self.commits() else 0
-        row = self.spark.createDataFrame([(sequence, query_id, batch_id, attempt.name)], COMMIT_SCHEMA)
+        row = self.spark.createDataFrame([(attempt.sequence, query_id, batch_id, attempt.name)], COMMIT_SCHEMA)
         row.coalesce(1).write.mode("append").parquet(self.path(COMMITS))
-        self.refresh()
 
     def read(self, table: str) -> DataFrame | None:
         """Committed rows of ``table``; None before the first commit."""
-        return self._attempts(table, self.commits())
+        if self.newest() is None:
+            return None
+        rows = self.spark.read.parquet(self.path(table))
+        return rows.join(F.broadcast(self.commits().select("attempt")), "attempt", "left_semi").drop("attempt")
 
     def latest(self, table: str) -> DataFrame | None:
         """The newest committed version of a table that each batch rewrites whole."""
-        return self._attempts(table, self.commits()[-1:])
-
-    def _attempts(self, table: str, commits: list[Row]) -> DataFrame | None:
-        if not commits:
-            return None
-        rows = self.spark.read.parquet(self.path(table))
-        return rows.where(F.col("attempt").isin([c.attempt for c in commits])).drop("attempt")
+        last = self.newest()
+        return last and self.spark.read.parquet(self.path(table)).where(F.col("attempt") == last.attempt).drop("attempt")
 
 
 class BatchAttempt:
     """One attempt at writing one micro-batch's outputs."""
 
-    def __init__(self, ledger: BatchLedger, name: str):
-        self.ledger = ledger
-        self.name = name
+    def __init__(self, ledger: BatchLedger, name: str, sequence: int):
+        self.ledger, self.name, self.sequence = ledger, name, sequence
 
     def write(self, table: str, df: DataFrame) -> DataFrame:
         """Write ``df`` as this attempt's part of ``table`` and read it back."""
