@@ -6,9 +6,10 @@ repeats and are dropped, first write wins within the batch, keys already stored
 skipped, and there is no age limit. Per batch the ledger records the appended bars,
 the quarantine, one log row per fetch and a new version of the cursor table.
 
-The indicator stream adds one step per batch: the series the batch touched get
-their snapshot recomputed from their newest ``limit`` stored bars, and the snapshot
-table (one row per series) and the stored, rounded indicator table are upserted.
+The indicator stream adds one step per batch. It keeps the newest ``limit`` bars of every
+series as its state, so that only the first batch reads bars from the store. The series that a
+batch touched get their snapshot recomputed from that state, and the snapshot table (one row per
+series) and the stored, rounded indicator table are upserted.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from barsmith.functions import intervals as IV
 from barsmith.functions.joins import broadcast_if_small
 from barsmith.operators import indicators as I
 from barsmith.operators import ingest as G
+from barsmith.operators import windows as W
 from barsmith.plans import ingest_jobs as J
 from barsmith.plans import refresh_jobs as R
 from barsmith.plans.catalog_jobs import active_trading_tokens
@@ -91,9 +93,12 @@ class IngestBatches:
         attempt.write("collection_logs", J.fetch_log(elements, appended, self.collection_type))
         stamp = pages.agg(F.max("arrival")).first()[0] or 0
         self.batch_stamp = stamp
-        previous = self.ledger.latest("collection_control")
-        control = previous if previous is not None else self.control
-        attempt.write("collection_control", J.advance_cursors(control, keys, appended, stamp))
+        control, stored = self.ledger.latest("collection_control"), keys
+        if control is None:
+            control = self.control
+        else:  # the cursors already stand at the newest stored bars
+            stored = control.select(*SERIES_KEY, F.col("last_collected_time").alias("open_time"))
+        attempt.write("collection_control", J.advance_cursors(control, stored, appended, stamp))
         return appended
 
     def __call__(self, pages: DataFrame, batch_id: int) -> None:
@@ -135,22 +140,19 @@ class IndicatorBatches(IngestBatches):
         self.limit = limit
         self.bars_store = store
 
-    def series_bars(self, appended: DataFrame, universe: DataFrame) -> DataFrame:
-        bars = ["symbol", "interval_type", "open_time", "high_price", "low_price", "close_price", "volume"]
-        stored = self.bars_store.select(*bars)
-        added = self.ledger.read("candles_appended")
-        if added is not None:
-            stored = stored.unionByName(added.select(*bars))
-        return (stored.unionByName(appended.select(*bars))
-                .where(F.col("interval_type") == F.lit(self.interval))
-                .join(universe, "symbol", "left_semi"))
+    def newest_bars(self, appended: DataFrame) -> DataFrame:
+        """The newest ``limit`` bars of every series at the interval, the ``appended`` ones included."""
+        columns = [*G.BAR_KEY, "high_price", "low_price", "close_price", "volume"]
+        tails = self.ledger.latest("tails")
+        bars = (self.bars_store if tails is None else tails).select(columns).unionByName(appended.select(columns))
+        return W.tail_candles(bars.where(F.col("interval_type") == F.lit(self.interval)), self.limit, columns[3:]).select(columns)
 
     def run(self, pages: DataFrame, attempt: BatchAttempt) -> DataFrame:
         appended = super().run(pages, attempt)
         tokens = active_trading_tokens(refresh_tokens(import_coins(self.read_docs()))).select("symbol")
         universe = broadcast_if_small(attempt.write("universe", tokens))
         previous, before = self.ledger.latest("snapshots"), self.ledger.latest("universe")
-        bars = self.series_bars(appended, universe)
+        bars = attempt.write("tails", self.newest_bars(appended)).join(universe, "symbol", "left_semi")
         touched = bars.select(*SERIES_KEY).distinct()
         if previous is not None:
             received = appended.where(F.col("interval_type") == F.lit(self.interval)).select(*SERIES_KEY)
