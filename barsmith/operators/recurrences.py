@@ -3,9 +3,9 @@
 A window function cannot read its own previous output, so these run as a streaming
 fold in Python (``mapInPandas``) placed after the frame windows, whose output is
 already hash-partitioned by series and sorted by open time: the fold adds no
-exchange and no sort. Only the recurrence itself runs in Python; seeds (the first
-simple means) are exact decimal window sums computed by Spark and handed in as
-columns. State per series is O(1) and is carried across Arrow batches, so memory is
+exchange and no sort. Only the recurrence itself runs in Python, on whole runs of bars at
+once; seeds (the first simple means) are exact decimal window sums computed by Spark and
+handed in as columns. State per series is O(1) and is carried across Arrow batches, so memory is
 bounded by the batch size, not by the length of the longest series.
 """
 
@@ -62,60 +62,68 @@ def _seed_columns(spec: RecurrenceSpec) -> tuple[list, list]:
     return first, second
 
 
+def affine_scan(steps: np.ndarray, decay: float, start: float, block: int = 64) -> np.ndarray:
+    """``y[t] = decay * y[t - 1] + steps[t]`` with ``start`` before the first, without a loop over t.
+
+    Each block is solved on its own from 0, as a product with a triangular matrix. What enters a
+    block from before it follows the same rule over the blocks' last values.
+    """
+    if len(steps) == 0:
+        return steps
+    size = min(block, len(steps))
+    rows = np.zeros((-(-len(steps) // size), size))
+    rows.ravel()[:len(steps)] = steps
+    lag = np.subtract.outer(np.arange(size), np.arange(size))
+    alone = rows @ np.where(lag >= 0, decay ** np.maximum(lag, 0), 0.0).T
+    entering = np.concatenate([[start], affine_scan(alone[:-1, -1], decay ** size, start, block)])
+    return (alone + np.outer(entering, decay ** np.arange(1, size + 1))).ravel()[:len(steps)]
+
+
 class _SeriesFold:
-    """Fold state of one series, advanced one bar at a time in series order.
+    """State of one series between runs of its bars.
 
     Seeds arrive as Spark-computed columns on the bar where each recurrence starts
     (index ``n - 1`` for an EMA of period ``n``, index ``n`` for RSI); the MACD signal
-    is seeded by the running mean of its first ``signal`` line values. The arithmetic
-    is the same, step for step, as folding the whole series at once.
+    is seeded by the mean of its first ``signal`` line values.
     """
 
     def __init__(self, spec: RecurrenceSpec):
         self.spec = spec
-        self.ema = {n: np.nan for n in spec.ema_needed()}
-        self.gain = self.loss = np.nan
-        self.sig = np.nan
-        self.sig_total = 0.0
-        self.last_index = -1
-
-    def step(self, i: int, x: float, row: dict) -> list[float]:
+        self.last: dict[str, float] = {}
+        self.first_lines = 0.0
+        self.next_index = 0
+
+    def _follow(self, name: str, steps: np.ndarray, decay: float, first: int, seed: np.ndarray | float) -> np.ndarray:
+        """Values of a recurrence that starts with ``seed`` at bar ``first``; NaN before it."""
+        values = np.full(len(steps), np.nan)
+        at = max(0, first - self.next_index)
+        if at < len(steps):
+            if first >= self.next_index:
+                self.last[name] = values[at] = seed[at] if isinstance(seed, np.ndarray) else seed
+                at += 1
+            values[at:] = affine_scan(steps[at:], decay, self.last[name])
+            self.last[name] = values[-1]
+        return values
+
+    def advance(self, closes: np.ndarray, columns: dict[str, np.ndarray]) -> list[np.ndarray]:
+        """The output columns for the next bars of the series."""
         spec = self.spec
-        for n in self.ema:
-            if i == n - 1:
-                self.ema[n] = row[f"_seed_ema_{n}"]
-            elif i > n - 1:
-                self.ema[n] = (2.0 / (n + 1)) * x + (1.0 - 2.0 / (n + 1)) * self.ema[n]
-        out = [self.ema[n] if i >= n - 1 else np.nan for n in spec.ema_periods]
+        ema = {n: self._follow(f"ema_{n}", 2 / (n + 1) * closes, 1 - 2 / (n + 1), n - 1, columns[f"_seed_ema_{n}"])
+               for n in spec.ema_needed()}
+        out = [ema[n] for n in spec.ema_periods]
         if spec.rsi_period:
-            p = spec.rsi_period
-            if i == p:
-                self.gain, self.loss = row["_seed_gain"], row["_seed_loss"]
-            elif i > p:
-                self.gain = (self.gain * (p - 1) + row["_gain"]) / p
-                self.loss = (self.loss * (p - 1) + row["_loss"]) / p
-            if i >= p:
-                out.append(100.0 if self.loss == 0 else 100.0 - 100.0 / (1.0 + self.gain / self.loss))
-            else:
-                out.append(np.nan)
+            n = spec.rsi_period
+            gain, loss = (self._follow(side, columns[f"_{side}"] / n, 1 - 1 / n, n, columns[f"_seed_{side}"]) for side in ("gain", "loss"))
+            with np.errstate(divide="ignore", invalid="ignore"):
+                out.append(np.where(loss == 0, 100.0, 100.0 - 100.0 / (1.0 + gain / loss)))
         if spec.macd:
             fast, slow, signal = spec.macd
-            first = max(fast, slow) - 1
-            if i >= first:
-                line = self.ema[fast] - self.ema[slow]
-                j = i - first
-                if j < signal:
-                    self.sig_total += line
-                    if j == signal - 1:
-                        self.sig = self.sig_total / signal
-                else:
-                    alpha = 2.0 / (signal + 1)
-                    self.sig = alpha * line + (1.0 - alpha) * self.sig
-                sig = self.sig if j >= signal - 1 else np.nan
-                out += [line, sig, line - sig]
-            else:
-                out += [np.nan, np.nan, np.nan]
-        self.last_index = i
+            line, first = ema[fast] - ema[slow], max(fast, slow) - 1
+            nth = self.next_index + np.arange(len(line)) - first
+            self.first_lines += line[(nth >= 0) & (nth < signal)].sum()
+            follows = self._follow("signal", 2 / (signal + 1) * line, 1 - 2 / (signal + 1), first + signal - 1, self.first_lines / signal)
+            out += [line, follows, line - follows]
+        self.next_index += len(closes)
         return out
 
 
@@ -153,21 +161,17 @@ def add_recurrences(bars: DataFrame, spec: RecurrenceSpec = RecurrenceSpec(),
     def fold_partition(batches):
         key, fold = None, None
         for pdf in batches:
-            symbols = pdf["symbol"].tolist()
-            codes = pdf["interval_type"].tolist()
-            numbers = pdf["_rn"].tolist()
-            closes = pdf["_close"].astype("float64").tolist()
-            extra = {c: pdf[c].astype("float64").tolist() for c in helper_names}
-            rows = []
-            for r in range(len(pdf)):
-                this = (symbols[r], codes[r])
-                if this != key:
-                    key, fold = this, _SeriesFold(spec)
-                i = int(numbers[r]) - 1
-                if i != fold.last_index + 1:
-                    raise RuntimeError(f"bars of series {this} reached the fold out of order")
-                rows.append(fold.step(i, closes[r], {c: extra[c][r] for c in helper_names}))
-            added = pd.DataFrame(rows, columns=new_names, dtype="float64", index=pdf.index)
-            yield pd.concat([pdf[kept_names], added], axis=1)
+            series = list(zip(pdf["symbol"], pdf["interval_type"]))
+            starts = [k for k in range(len(series)) if k == 0 or series[k] != series[k - 1]]
+            numbers = pdf["_rn"].to_numpy()
+            columns = {c: pdf[c].to_numpy("float64") for c in ["_close", *helper_names]}
+            added = np.empty((len(new_names), len(pdf)))
+            for a, b in zip(starts, [*starts[1:], len(series)]):
+                if series[a] != key:
+                    key, fold = series[a], _SeriesFold(spec)
+                if numbers[a] != fold.next_index + 1:
+                    raise RuntimeError(f"bars of series {key} reached the fold out of order")
+                added[:, a:b] = fold.advance(columns["_close"][a:b], {c: columns[c][a:b] for c in helper_names})
+            yield pd.concat([pdf[kept_names], pd.DataFrame(added.T, columns=new_names, index=pdf.index)], axis=1)
 
     return to_python.mapInPandas(fold_partition, out_schema)
