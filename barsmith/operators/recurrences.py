@@ -79,7 +79,7 @@ def affine_scan(steps: np.ndarray, decay: float, start: float, block: int = 64)
     return (alone + np.outer(entering, decay ** np.arange(1, size + 1))).ravel()[:len(steps)]
 
 
-class _SeriesFold:
+class SeriesFold:
     """State of one series between runs of its bars.
 
     Seeds arrive as Spark-computed columns on the bar where each recurrence starts
@@ -168,7 +168,7 @@ def add_recurrences(bars: DataFrame, spec: RecurrenceSpec = RecurrenceSpec(),
             added = np.empty((len(new_names), len(pdf)))
             for a, b in zip(starts, [*starts[1:], len(series)]):
                 if series[a] != key:
-                    key, fold = series[a], _SeriesFold(spec)
+                    key, fold = series[a], SeriesFold(spec)
                 if numbers[a] != fold.next_index + 1:
                     raise RuntimeError(f"bars of series {key} reached the fold out of order")
                 added[:, a:b] = fold.advance(columns["_close"][a:b], {c: columns[c][a:b] for c in helper_names})

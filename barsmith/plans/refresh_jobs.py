@@ -18,6 +18,8 @@ from barsmith import SERIES_KEY
 from barsmith.functions.joins import broadcast_if_small
 from barsmith.operators import indicators as I
 from barsmith.operators import signals as G
+from barsmith.operators.collection import DEFAULT_AS_OF
+from barsmith.operators.refresh_history import VALUES, refresh_history
 from barsmith.plans.catalog_jobs import active_trading_tokens, current_tokens
 from barsmith.session import new_run_dir
 from barsmith.sources.stores import KeyedTable, MarketStore
@@ -112,3 +114,19 @@ def recent_indicators_job(spark: SparkSession, data_dir: str, interval: str = "1
     if symbol is not None:
         rows = rows.where(F.col("symbol") == F.lit(symbol))
     return rows.orderBy(F.desc("created_at"), F.desc("timestamp"), *SERIES_KEY).limit(k)
+
+
+def indicator_history_job(spark: SparkSession, data_dir: str, interval: str = "1h", limit: int = 1000,
+                          as_of: int = DEFAULT_AS_OF, store_dir: str | None = None) -> DataFrame:
+    """The indicator table after refreshes every quarter of an hour over the store's history. Its
+    rows, rounded, go to the indicator table of the store at ``store_dir`` (by default a new one),
+    where the next refresh finds them."""
+    path = f"{new_run_dir(spark, 'history')}/indicators"
+    bars = universe_bars(spark, data_dir, interval, read_candles(spark, data_dir, [*BAR_COLUMNS, "created_at"]))
+    found = refresh_history(bars, as_of, limit=limit)
+    stamps = {name: F.timestamp_millis(f"{name[:7]}_ms") for name in ("created_at", "updated_at")}
+    found.withColumns(stamps).select(*INDICATOR_KEY, *stamps, "runs", *VALUES).write.parquet(path)
+    rows = spark.read.parquet(path)
+    rows = rows.select([F.when(~F.isnan(c), F.col(c)).alias(c) if c in VALUES else F.col(c) for c in rows.columns])
+    indicator_table(spark, store_dir or new_run_dir(spark, "store")).upsert(I.round_as_stored(rows), as_of)
+    return rows

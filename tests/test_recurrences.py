@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from barsmith.operators.recurrences import RecurrenceSpec, _SeriesFold, affine_scan
+from barsmith.operators.recurrences import RecurrenceSpec, SeriesFold, affine_scan
 
 
 @pytest.mark.parametrize("size", [0, 1, 5, 64, 65, 1000])
@@ -20,8 +20,8 @@ def test_fold_does_not_depend_on_where_batches_end():
     rng = np.random.default_rng(1)
     closes, spec = rng.random(200) + 10, RecurrenceSpec()
     columns = {c: rng.random(200) for c in ("_seed_ema_12", "_seed_ema_26", "_gain", "_loss", "_seed_gain", "_seed_loss")}
-    whole = np.array(_SeriesFold(spec).advance(closes, columns))
+    whole = np.array(SeriesFold(spec).advance(closes, columns))
     for cuts in ([0, 1, 2, 25, 26, 33, 34, 35, 200], [0, 13, 30, 100, 200]):
-        fold = _SeriesFold(spec)
+        fold = SeriesFold(spec)
         parts = [np.array(fold.advance(closes[a:b], {c: v[a:b] for c, v in columns.items()})) for a, b in zip(cuts, cuts[1:])]
         assert np.allclose(np.hstack(parts), whole, rtol=1e-12, equal_nan=True)
