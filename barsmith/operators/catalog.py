@@ -237,8 +237,8 @@ def apply_coin_changes(tokens: DataFrame, changed_coins: DataFrame) -> DataFrame
     return kept.unionByName(token_image(changed_coins))
 
 
-def sync_tokens(docs: DataFrame, tokens: DataFrame | None = None) -> DataFrame:
-    """Tokens kept current document by document.
+def sync_tokens(docs: DataFrame, coins: DataFrame | None = None) -> DataFrame:
+    """Tokens kept current document by document, on top of the ``coins`` that earlier documents left.
 
     Each document re-checks every coin it lists and replaces that coin's token row
     whole (or removes it), so the fold over documents keeps, per symbol, the image
@@ -249,5 +249,7 @@ def sync_tokens(docs: DataFrame, tokens: DataFrame | None = None) -> DataFrame:
     last = hist.groupBy("symbol").agg(F.max_by(F.struct(*[c for c in hist.columns if c != "symbol"]),
                                                F.struct("fetched_at", "doc_id")).alias("_s"))
     changed = last.select("symbol", "_s.*").select(*COIN_COLUMNS)
-    base = tokens if tokens is not None else token_image(changed.limit(0))
-    return apply_coin_changes(base, changed)
+    if coins is None:
+        return token_image(changed)
+    listed_before = coins.join(changed.select("symbol"), "symbol", "left_semi").select(COIN_COLUMNS)
+    return apply_coin_changes(token_image(coins), merge_coins(listed_before, changed))

@@ -26,11 +26,12 @@ def current_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def catalog_import_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Import every document in fetch order, upsert coins by symbol and write the coins
-    table as a new snapshot; returns the written snapshot."""
-    out = out_dir or new_run_dir(spark, "coins")
-    imported_coins(spark, data_dir).write.mode("errorifexists").parquet(out)
-    return spark.read.parquet(out)
+    """Import every document in fetch order and upsert coins by symbol. Writes the coins table as a
+    new snapshot (``coins``) and the counts of :func:`import_report` (``report``); returns the snapshot."""
+    out = out_dir or new_run_dir(spark, "catalog")
+    imported_coins(spark, data_dir).write.mode("errorifexists").parquet(f"{out}/coins")
+    import_report(spark, data_dir).write.mode("errorifexists").parquet(f"{out}/report")
+    return spark.read.parquet(f"{out}/coins")
 
 
 def import_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from collections.abc import Sequence
 from datetime import datetime, timezone
 
@@ -15,6 +16,7 @@ from barsmith.operators import quality as Q
 from barsmith.operators import store as T
 from barsmith.operators.catalog import import_coins, refresh_tokens
 from barsmith.plans.catalog_jobs import active_trading_tokens, current_tokens, health_counts
+from barsmith.plans.refresh_jobs import indicator_table, stored_indicators
 from barsmith.session import new_run_dir
 from barsmith.sources.tables import candles as read_candles
 from barsmith.sources.tables import catalog_docs, collection_control, collection_logs, read_table, write_candles
@@ -126,12 +128,12 @@ def cascade_prune_job(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def delist_coins_job(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                     indicators_path: str | None = None) -> DataFrame:
+                     store_dir: str | None = None) -> DataFrame:
     """Delete coins that the exchange's latest snapshot no longer lists, and report what went.
 
-    Coins, tokens, candles and cursors, and the indicator table at ``indicators_path`` if
-    given, are written without them under ``out_dir``. Log rows and rows of symbols that
-    never were coins stay.
+    Coins, tokens, candles and cursors are written without them under ``out_dir``, and their rows go
+    from the indicator table of the store at ``store_dir`` (by default a new one, refreshed first).
+    Log rows and rows of symbols that never were coins stay.
     """
     out = out_dir or new_run_dir(spark, "delist")
     docs = catalog_docs(spark, data_dir)
@@ -143,11 +145,13 @@ def delist_coins_job(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
     write_candles(bars.join(gone, "symbol", "left_anti"), f"{out}/candles")
     rest = {"coins": coins, "tokens": tokens, "collection_control": control}
-    if indicators_path:
-        rest["indicators"] = spark.read.parquet(indicators_path)
     for name, table in rest.items():
         table.join(gone, "symbol", "left_anti").write.mode("errorifexists").parquet(f"{out}/{name}")
 
+    store_dir = store_dir or f"{out}/store"
+    stored = stored_indicators(spark, data_dir, "1h", store_dir)
+    indicator_table(spark, store_dir).delete(stored.join(gone, "symbol", "left_semi"), int(time.time() * 1000))
+
     def removed(table: DataFrame, name: str) -> DataFrame:
         return table.select("symbol").join(gone, "symbol", "left_semi").groupBy("symbol").agg(F.count("*").alias(name))
 

@@ -43,7 +43,8 @@ class RecordedSweep:
     """The answers of one sweep, and the store, cursors and log as its runs leave them.
 
     The tables under ``data_dir`` are read, never rewritten. The quarantine goes to ``out``,
-    and each run writes its appended bars, its log rows and a new control version below it.
+    and each run writes its appended bars, its log rows and a new control version below it. Cursors
+    of pairs that are not collected now stay in it as they are.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, out: str):
@@ -51,8 +52,9 @@ class RecordedSweep:
         responses = read_table(spark, data_dir, "exchange_responses")
         self.as_of = newest_arrival(responses)
         tokens = broadcast_if_small(active_trading_tokens(current_tokens(spark, data_dir)).select("symbol"))
-        self.control = (collection_control(spark, data_dir).select(SW.CONTROL_COLUMNS).dropDuplicates(SERIES_KEY)
-                        .join(tokens, "symbol", "left_semi").select(SW.CONTROL_COLUMNS))
+        cursors = collection_control(spark, data_dir).select(SW.CONTROL_COLUMNS).dropDuplicates(SERIES_KEY)
+        self.control = cursors.join(tokens, "symbol", "left_semi").select(SW.CONTROL_COLUMNS)
+        self.resting = cursors.join(tokens, "symbol", "left_anti").select(SW.CONTROL_COLUMNS)
         pages = answers_since_cursor(responses, self.control, self.as_of).withColumn("fetch_seconds", F.lit(0.0))
         elements = _written(G.classify_elements(pages), f"{out}/elements")
         G.quarantine(pages, tokens, elements).write.mode("errorifexists").parquet(f"{out}/quarantine")
@@ -78,7 +80,8 @@ class RecordedSweep:
         answered = self.outcomes.groupBy(*SERIES_KEY).agg(
             F.max("newest_closed").alias("newest"), F.bool_or(F.col("outcome") == "error").alias("failed"),
             F.max("message").alias("message"))
-        self.control = _written(self._advanced(answered), f"{folder}/collection_control")
+        written = _written(self._advanced(answered).unionByName(self.resting), f"{folder}/collection_control")
+        self.control = written.join(self.resting.select(*SERIES_KEY), SERIES_KEY, "left_anti").select(SW.CONTROL_COLUMNS)
         won = appended.groupBy(*SERIES_KEY).agg(F.count("*").alias("appended"))
         logged = reduce(DataFrame.union, self.logs).groupBy(*SERIES_KEY).agg(F.count("*").alias("log_rows"))
         return (self.control.join(won, SERIES_KEY, "left").join(logged, SERIES_KEY, "left")

@@ -61,10 +61,9 @@ class KeyedTable:
 
     def delete(self, keys: DataFrame, version: int) -> None:
         """Remove the rows of ``keys``; a later upsert brings a key back as a new row."""
-        fields = [F.col(c) if c in self.key else F.lit(None).alias(c) for c in self.columns]
         types = {f.name: f.dataType for f in self.images().schema}
-        (keys.select(*[f.cast(types[c]).alias(c) for f, c in zip(fields, self.columns)],
-                     F.lit(version).cast("long").alias("version"), F.lit(True).alias("deleted"))
+        values = [(F.col(c) if c in self.key else F.lit(None)).cast(types[c]).alias(c) for c in self.columns]
+        (keys.select(*values, F.lit(version).cast("long").alias("version"), F.lit(True).alias("deleted"))
          .write.mode("append").parquet(self.path))
 
     def current(self, version: int | None = None) -> DataFrame:

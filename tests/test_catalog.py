@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from barsmith.operators import catalog as C
 from barsmith.plans import catalog_jobs as J
+from barsmith.sources.tables import catalog_docs
 from tests import catalog_reference as R
 from tests.compare import _close, _norm, rows_of, spark_rows
 
@@ -84,3 +85,20 @@ def test_trailing_text_and_huge_values_spare_the_rest(spark):
     docs = spark.createDataFrame([(i, b) for i, b in enumerate(bodies)], "doc_id long, body string").withColumn(
         "fetched_at", F.current_timestamp())
     assert sorted(r.symbol for r in C.import_coins(docs).collect()) == ["AAA", "CCC"]
+
+
+def test_syncing_in_parts_equals_syncing_at_once(spark, sf01, tmp_path):
+    docs = catalog_docs(spark, sf01)
+    rows = lambda df: sorted(map(str, df.select(C.TOKEN_COLUMNS).collect()))
+    cut = docs.select(F.percentile_approx(F.unix_micros("fetched_at"), 0.5).alias("q")).first().q
+    early = F.unix_micros("fetched_at") <= cut
+    C.import_coins(docs.where(early)).write.parquet(f"{tmp_path}/coins")
+    again = C.sync_tokens(docs.where(~early), spark.read.parquet(f"{tmp_path}/coins"))
+    assert rows(again) == rows(C.refresh_tokens(C.import_coins(docs)))
+
+
+def test_import_writes_its_report(spark, sf01, tmp_path):
+    coins = J.catalog_import_job(spark, sf01, f"{tmp_path}/run")
+    report = spark.read.parquet(f"{tmp_path}/run/report").first()
+    assert report.coins_upserted == coins.count() > 0 and report.documents_skipped >= 1
+    assert report.documents_applied + report.documents_skipped == report.documents_seen == catalog_docs(spark, sf01).count()

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from barsmith.operators.quality import missing_bars
 from barsmith.operators.repair import filling_bars, hole_report
 from barsmith.plans import collection_jobs as J
+from barsmith.plans.refresh_jobs import indicator_table
 from barsmith.plans import history_jobs as H
 from barsmith.sources.tables import candles, collection_control
 from tests.compare import check_against_sql, duck, spark_rows
@@ -74,3 +75,6 @@ def test_delisted_coins_go_with_all_their_rows(spark, sf01, tmp_path):
     for name in ("coins", "tokens", "candles", "collection_control"):
         left = {r.symbol for r in spark.read.parquet(f"{tmp_path}/first/{name}").select("symbol").distinct().collect()}
         assert left and not left & gone
+    table = indicator_table(spark, f"{tmp_path}/first/store")
+    assert {r.symbol for r in table.images().where("deleted").collect()} <= gone
+    assert not {r.symbol for r in table.current().collect()} & gone

@@ -59,6 +59,7 @@ def test_replay_equals_sequential_sweep(spark, request, folder, tmp_path):
     assert len(rows) == len(want) and any(r.appended for r in rows)
     first, second = (spark.read.parquet(f"{tmp_path}/out/run-{n}/collection_control").collect() for n in (1, 2))
     assert sorted(first) == sorted(second)
+    assert {tuple(r[:2]) for r in first} == {tuple(r[:2]) for r in collection_control(spark, data).collect()}
 
 
 def test_recorded_bars_keep_to_their_bounds(spark, sf01):
