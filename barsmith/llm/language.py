@@ -33,7 +33,7 @@ LEXICON_WORDS = 500
 CHAIN = 48
 RUN = 12
 EPOCHS = 40
-CHUNK_CHARS = 1_000_000
+CHUNK_CHARS = 250_000
 UNDETERMINED = "und"
 
 

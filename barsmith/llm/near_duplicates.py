@@ -28,7 +28,7 @@ from barsmith.llm.common import documents, hand_over_few_texts, staged
 from barsmith.llm.components import connected_components
 from barsmith.llm.hashing import mix, shingle_hashes, text_chunks, word_hashes
 
-COUNTED_AT_ONCE = 4_000_000
+COUNTED_AT_ONCE = 1_500_000
 LOCALLY_FREQUENT = 3
 FREQUENT_SHINGLES = 500_000
 """Most shingles whose frequency refines the global order. Any order gives the same links;
