@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,6 +36,16 @@ def hand_over_few_texts(spark: SparkSession, rows: int = 1000) -> None:
         spark.conf.set(setting, rows)
 
 
+def give_back_memory() -> None:
+    """Return freed memory to the system. Python workers stay for later stages, and what they hold
+    is missing there."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux":
+        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+        if trim:
+            trim(0)
+
+
 def staged(df: DataFrame, label: str) -> DataFrame:
     """``df`` written once to the shared folder and read back: cuts the lineage, and a lost
     executor costs a file read instead of a recomputation."""

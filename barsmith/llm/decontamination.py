@@ -21,7 +21,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barsmith.llm.common import documents, hand_over_few_texts
+from barsmith.llm.common import documents, give_back_memory, hand_over_few_texts
 from barsmith.llm.hashing import mix, text_chunks, word_hashes
 from barsmith.sources.tables import read_table
 
@@ -215,6 +215,8 @@ def _summed(texts: DataFrame, add, width: int) -> np.ndarray:
         used = np.flatnonzero(total.any(axis=1))
         values = pa.ListArray.from_arrays(np.arange(len(used) + 1, dtype=np.int32) * width, total[used].ravel())
         yield pa.RecordBatch.from_arrays([pa.array(used), values], ["place", "sums"])
+        del total, values
+        give_back_memory()
 
     tasks = max(3 * texts.sparkSession.sparkContext.defaultParallelism, texts.rdd.getNumPartitions() // SPLITS_PER_TASK)
     rows = (texts.coalesce(tasks).mapInArrow(partial, "place long, sums array<double>").groupBy("place")

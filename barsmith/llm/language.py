@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from barsmith.llm.common import documents, free_name, hand_over_few_texts, held_out
+from barsmith.llm.common import documents, free_name, give_back_memory, hand_over_few_texts, held_out
 from barsmith.llm.hashing import mix
 
 WORD = re.compile(r"[^\W\d_]+")
@@ -33,7 +33,9 @@ LEXICON_WORDS = 500
 CHAIN = 48
 RUN = 12
 EPOCHS = 40
-CHUNK_CHARS = 250_000
+LONGEST_CHAIN = 400
+"""Words of a line that are labelled together. All chains advance side by side, so one very long line would hold up the others."""
+CHUNK_CHARS = 500_000
 UNDETERMINED = "und"
 
 
@@ -186,7 +188,7 @@ def _words(line: str) -> list[str]:
 
 
 def label_texts(texts: list[str | None], model: LanguageModel) -> Iterator[tuple[list[str], np.ndarray]]:
-    """Words of each text and each word's probability per language. Lines are separate chains."""
+    """Words of each text and each word's probability per language. Lines are separate chains; very long ones are cut."""
     start = 0
     while start < len(texts):
         end, size = start, 0
@@ -196,10 +198,11 @@ def label_texts(texts: list[str | None], model: LanguageModel) -> Iterator[tuple
         words, begins, sizes, bounds = [], [], [], [0]
         for text in texts[start:end]:
             for line in (text or "").lower().split("\n"):
-                if found := _words(line):
-                    begins.append(len(words))
-                    sizes.append(len(found))
-                    words += found
+                found = _words(line)
+                starts = range(0, len(found), LONGEST_CHAIN)
+                begins += [len(words) + k for k in starts]
+                sizes += [min(LONGEST_CHAIN, len(found) - k) for k in starts]
+                words += found
             bounds.append(len(words))
         if words:
             found, _, _ = marginals(model.word_scores(words), np.array(begins), np.array(sizes), model.transitions)
@@ -243,6 +246,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
                 rows.append((UNDETERMINED, 0.0, None) if share is None
                             else (model.languages[best], min(1.0, float(share[best])), share.tolist()))
             yield pd.DataFrame(rows, columns=["lang_pred", "score", "lang_words"])
+        give_back_memory()
 
     hand_over_few_texts(docs.sparkSession)
     new = free_name(docs, "identified")

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barsmith.functions.joins import broadcast_if_small
-from barsmith.llm.common import documents, hand_over_few_texts, staged
+from barsmith.llm.common import documents, give_back_memory, hand_over_few_texts, staged
 from barsmith.llm.components import connected_components
 from barsmith.llm.hashing import mix, shingle_hashes, text_chunks, word_hashes
 
@@ -82,6 +82,8 @@ def frequent_shingles(docs: DataFrame, words: int) -> dict[str, np.ndarray]:
                     yield counted()
                     held, size = [], 0
         yield counted()
+        held.clear()
+        give_back_memory()
 
     top = (docs.select("text").mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
            .orderBy(F.desc("n"), "gram").limit(FREQUENT_SHINGLES).toArrow())
@@ -116,6 +118,7 @@ def shingle_sets(docs: DataFrame, measure: Measure, frequent: dict[str, np.ndarr
                 [batch.column(0), pa.array(sizes, pa.int64()), pa.array(np.array(one, np.uint64).view(np.int64)),
                  pa.array(np.array(two, np.uint64).view(np.int64)), pa.ListArray.from_arrays(ends, places)],
                 ["doc_id", "size", "name1", "name2", "first"])
+        give_back_memory()
 
     return docs.select("doc_id", "text").mapInArrow(
         described, "doc_id long, size long, name1 long, name2 long, first array<long>")
