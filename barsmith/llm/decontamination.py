@@ -35,6 +35,8 @@ COMMONEST = 0.02
 NEAR = 0.3
 LONGEST_RUN = 32
 SPLITS_PER_TASK = 64
+HANDED_OVER = 1000
+"""Rows of a task's sums passed on at once."""
 COMPARED_AT_ONCE = 2_000_000
 """Pairs of a document's passage and an item's compared at once, which bounds a task's memory however large the benchmark."""
 TELLING = 0.25
@@ -213,9 +215,10 @@ def _summed(texts: DataFrame, add, width: int) -> np.ndarray:
             for _, data, offsets in text_chunks(batch.column(0)):
                 add(total, *word_hashes(data, offsets))
         used = np.flatnonzero(total.any(axis=1))
-        values = pa.ListArray.from_arrays(np.arange(len(used) + 1, dtype=np.int32) * width, total[used].ravel())
-        yield pa.RecordBatch.from_arrays([pa.array(used), values], ["place", "sums"])
-        del total, values
+        for some in np.split(used, range(HANDED_OVER, len(used), HANDED_OVER)):
+            values = pa.ListArray.from_arrays(np.arange(len(some) + 1, dtype=np.int32) * width, total[some].ravel())
+            yield pa.RecordBatch.from_arrays([pa.array(some), values], ["place", "sums"])
+        del total
         give_back_memory()
 
     tasks = max(3 * texts.sparkSession.sparkContext.defaultParallelism, texts.rdd.getNumPartitions() // SPLITS_PER_TASK)
