@@ -68,28 +68,34 @@ def page_elements(payload: Column) -> Column:
     return F.when(F.size(pages) == 1, F.get(pages, 0))
 
 
-def _typed_bar(fields: Column, position: Column) -> Column:
+def _typed_fields(fields: Column) -> Column:
+    """A struct of one element's typed values (NULL where the text is none) and its number of fields.
+
+    ``fields`` is the element parsed as a JSON array of texts (NULL when it is not an array).
+    """
+    return F.struct(F.when(fields.isNotNull(), F.size(fields)).alias("width"),
+                    *[F.get(fields, pos).try_cast(dtype).alias(name) for pos, name, dtype in BAR_FIELDS])
+
+
+def _checked_bar(bar: Column, position: Column) -> Column:
     """A struct of one element's typed values, its validity and a fault description.
 
-    ``fields`` is the element parsed as a JSON array of texts (NULL when it is not an
-    array). Called inside ``transform``, so ``fields`` is a lambda variable and every
-    check below reads it without parsing again.
+    ``bar`` comes from ``_typed_fields`` in a ``transform`` of its own, so every check below
+    reads the typed values without casting again.
     """
     typed, checks, faults = [], [], []
-    for pos, name, dtype in BAR_FIELDS:
-        text = F.get(fields, pos)
-        value = text.try_cast(dtype)
-        typed.append(value.alias(name))
-        ok = text.isNotNull() & (F.trim(text) != "") & value.isNotNull() & (value >= 0)
-        checks.append(F.coalesce(ok, F.lit(False)))
-        faults.append(F.when(~F.coalesce(ok, F.lit(False)), F.lit(f"{name}@{pos}")))
-    is_array = fields.isNotNull()
-    long_enough = F.size(fields) >= BAR_WIDTH
+    for pos, name, _ in BAR_FIELDS:
+        typed.append(bar[name].alias(name))
+        ok = F.coalesce(bar[name] >= 0, F.lit(False))
+        checks.append(ok)
+        faults.append(F.when(~ok, F.lit(f"{name}@{pos}")))
+    is_array = bar["width"].isNotNull()
+    long_enough = F.coalesce(bar["width"] >= BAR_WIDTH, F.lit(False))
     valid = is_array & long_enough
     for c in checks:
         valid = valid & c
     detail = (F.when(~is_array, F.lit("element is not a JSON array"))
-               .when(~long_enough, F.concat(F.lit("bar has "), F.size(fields).cast("string"),
+               .when(~long_enough, F.concat(F.lit("bar has "), bar["width"].cast("string"),
                                             F.lit(f" fields, needs {BAR_WIDTH}")))
                .otherwise(F.concat(F.lit("missing, non-numeric or negative: "),
                                    F.concat_ws(", ", F.array_compact(F.array(*faults))))))
@@ -109,7 +115,7 @@ def classify_elements(pages: DataFrame) -> DataFrame:
         "fetch_id", "arrival", normalize_symbol(F.col("symbol")).alias("symbol"), "interval_type",
         "start_time", "end_time", "req_limit", page_elements(F.col("payload")).alias("_elements"))
     texts = F.transform("_elements", lambda raw: F.from_json(raw, KLINE_BAR_DDL))
-    bars = F.transform(texts, lambda fields, i: _typed_bar(fields, i))
+    bars = F.transform(F.transform(texts, _typed_fields), _checked_bar)
     exploded = parsed.select(
         "fetch_id", "arrival", "symbol", "interval_type", "start_time", "end_time", "req_limit",
         F.col("_elements").isNotNull().alias("page_ok"),

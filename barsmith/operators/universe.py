@@ -13,8 +13,11 @@ LISTINGS = ("symbol string, fetched_at timestamp, doc_id long, entry_pos int, qu
 
 
 def listings(docs: DataFrame) -> DataFrame:
-    """What each catalogue document says about each pair, as far as the universe depends on it."""
-    return C.flatten_entries(C.valid_documents(docs)).select(
+    """What each catalogue document says about each pair, as far as the universe depends on it.
+
+    Documents are few and long, so they are dealt out to all tasks before they are parsed."""
+    dealt = docs.repartition(docs.sparkSession.sparkContext.defaultParallelism)
+    return C.flatten_entries(C.valid_documents(dealt)).select(
         "symbol", "fetched_at", "doc_id", "entry_pos", "quote_asset", "status", "is_spot_trading_allowed")
 
 

@@ -25,11 +25,10 @@ from barsmith.functions import intervals as IV
 from barsmith.functions.joins import broadcast_if_small
 from barsmith.operators import indicators as I
 from barsmith.operators import ingest as G
+from barsmith.operators import universe as U
 from barsmith.operators import windows as W
 from barsmith.plans import ingest_jobs as J
 from barsmith.plans import refresh_jobs as R
-from barsmith.plans.catalog_jobs import active_trading_tokens
-from barsmith.operators.catalog import import_coins, refresh_tokens
 from barsmith.schemas import KLINE_PAGES_SCHEMA
 from barsmith.streaming.ledger import BatchAttempt, BatchLedger
 
@@ -52,9 +51,9 @@ class IngestBatches:
 
     ``store`` is the candle store before the stream (only its keys are read) and
     ``control`` the cursor table before it. ``read_docs`` returns the catalogue documents
-    as they are now; every batch asks it which symbols are known, so a pair that is
-    listed while the stream runs is collected. Everything the stream adds lives in
-    ``ledger``.
+    as they are now; every batch asks it for new ones, so a pair that is listed while the
+    stream runs is collected. Each document is parsed once, and what it says about the pairs
+    is kept. Everything the stream adds lives in ``ledger``.
     """
 
     def __init__(self, spark: SparkSession, ledger: BatchLedger, store: DataFrame,
@@ -68,15 +67,26 @@ class IngestBatches:
         self.collection_type = collection_type
         self.batch_stamp = 0  # newest arrival of the batch being processed, set by run()
         self.read_docs = read_docs
+        self.listed = None  # what the catalogue says as of the batch being processed, set by run()
 
     def store_keys(self) -> DataFrame:
         keys = self.store.select(*G.BAR_KEY)
         added = self.ledger.read("candles_appended")
         return keys if added is None else keys.unionByName(added.select(*G.BAR_KEY))
 
+    def listings(self, attempt: BatchAttempt) -> DataFrame:
+        """What all catalogue documents so far say about the pairs."""
+        docs, said, parsed = self.read_docs(), self.ledger.read("listings"), self.ledger.read("parsed_docs")
+        if parsed is not None:
+            docs = docs.join(F.broadcast(parsed), "doc_id", "left_anti")
+        attempt.write("parsed_docs", docs.select("doc_id"))
+        new = attempt.write("listings", U.listings(docs))
+        return new if said is None else said.unionByName(new)
+
     def run(self, pages: DataFrame, attempt: BatchAttempt) -> DataFrame:
         """Write the batch's ingest outputs into ``attempt``; returns the appended rows."""
-        known = broadcast_if_small(attempt.write("known_symbols", J.known_symbols(self.read_docs())))
+        self.listed = self.listings(attempt)
+        known = broadcast_if_small(attempt.write("known_symbols", self.listed.select("symbol").distinct()))
         logged = self.ledger.read("collection_logs")
         if logged is not None:
             pages = pages.join(logged.select(F.col("log_id").alias("fetch_id")), "fetch_id", "left_anti")
@@ -149,7 +159,7 @@ class IndicatorBatches(IngestBatches):
 
     def run(self, pages: DataFrame, attempt: BatchAttempt) -> DataFrame:
         appended = super().run(pages, attempt)
-        tokens = active_trading_tokens(refresh_tokens(import_coins(self.read_docs()))).select("symbol")
+        tokens = U.universe_spans(self.listed).where("until is null").select("symbol")
         universe = broadcast_if_small(attempt.write("universe", tokens))
         previous, before = self.ledger.latest("snapshots"), self.ledger.latest("universe")
         bars = attempt.write("tails", self.newest_bars(appended)).join(universe, "symbol", "left_semi")

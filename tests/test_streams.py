@@ -88,3 +88,14 @@ def test_replayed_and_half_written_batches_count_once(landing, spark):
     step(pages, 0)
     assert ledger.read("candles_appended").count() == 1
     assert ledger.read("collection_logs").count() == 1
+
+
+def test_each_catalogue_document_is_parsed_once(landing, spark):
+    landing.list_symbols(1, "OLDUSDT")
+    landing.page(1, "OLDUSDT", 0)
+    landing.run()
+    landing.list_symbols(2, "OLDUSDT", "NEWUSDT")
+    landing.page(2, "NEWUSDT", 1)
+    assert landing.run() == [("NEWUSDT", 1), ("OLDUSDT", 0)]
+    said = S.ingested(spark, f"{landing.root}/work", "listings").collect()
+    assert sorted((r.doc_id, r.symbol) for r in said) == [(1, "OLDUSDT"), (2, "NEWUSDT"), (2, "OLDUSDT")]
