@@ -139,22 +139,25 @@ def valid_bars(elements: DataFrame) -> DataFrame:
                      (F.col("close_time") <= F.col("arrival")).alias("closed"))
 
 
-def quarantine(pages: DataFrame, known_symbols: DataFrame, elements: DataFrame | None = None) -> DataFrame:
+def quarantine(pages: DataFrame, known_symbols: DataFrame | None, elements: DataFrame | None = None) -> DataFrame:
     """Every rejected page or bar with a reason: ``bad_payload``, ``bad_bar`` or
     ``unknown_symbol`` (a closed valid bar whose symbol no accepted catalogue lists).
+    Without ``known_symbols``, only bars that have no symbol are of an unknown one.
     ``elements`` passes the pages already classified (``classify_elements``)."""
     el = elements if elements is not None else classify_elements(pages)
-    bad_payload = el.where(~F.col("page_ok")).select(
-        "fetch_id", "arrival", "symbol", "interval_type", F.lit(None).cast("int").alias("position"),
-        F.lit("bad_payload").alias("reason"), F.lit("payload is null, not JSON or not a JSON array").alias("detail"))
-    bad_bar = el.where(F.col("page_ok") & ~F.col("bar_ok")).select(
-        "fetch_id", "arrival", "symbol", "interval_type", "position", F.lit("bad_bar").alias("reason"),
-        F.col("fault").alias("detail"))
-    closed = el.where(F.col("bar_ok") & (F.col("close_time") <= F.col("arrival")))
-    unknown = closed.join(known_symbols.select("symbol"), "symbol", "left_anti").select(
-        "fetch_id", "arrival", "symbol", "interval_type", "position", F.lit("unknown_symbol").alias("reason"),
-        F.concat(F.lit("symbol "), F.col("symbol"), F.lit(" is not listed by any catalogue document")).alias("detail"))
-    return bad_payload.unionByName(bad_bar).unionByName(unknown)
+    sound = F.coalesce("bar_ok", F.lit(False))
+    judged = el.where(~F.col("page_ok") | ~F.col("bar_ok") | (F.col("close_time") <= F.col("arrival")))
+    if known_symbols is None:
+        rejected = judged.where(~sound | F.col("symbol").isNull())
+    else:
+        known = known_symbols.select(F.col("symbol").alias("_known"))
+        rejected = judged.join(known, sound & (F.col("symbol") == F.col("_known")), "left_anti")
+    bad_page, bad_bar = ~F.col("page_ok"), ~F.col("bar_ok")
+    return rejected.select(
+        "fetch_id", "arrival", "symbol", "interval_type", "position",
+        F.when(bad_page, "bad_payload").when(bad_bar, "bad_bar").otherwise("unknown_symbol").alias("reason"),
+        F.when(bad_page, "payload is null, not JSON or not a JSON array").when(bad_bar, F.col("fault"))
+        .otherwise(F.concat(F.lit("symbol "), F.col("symbol"), F.lit(" is not listed by any catalogue document"))).alias("detail"))
 
 
 def _write_order() -> Column:

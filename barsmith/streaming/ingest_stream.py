@@ -96,12 +96,11 @@ class IngestBatches:
         if self.as_of is not None:
             candidates = candidates.where(F.col("close_time") <= F.lit(self.as_of))
         candidates = candidates.join(known, "symbol", "left_semi")
-        winners = attempt.write("first_writes", G.first_writes(candidates))
-        near = G.keys_within(keys, G.open_time_bounds(winners))
-        appended = attempt.write("candles_appended", G.append_new(winners, near))
+        near = G.keys_within(keys, G.open_time_bounds(candidates))
+        appended = attempt.write("candles_appended", G.append_new(G.first_writes(candidates), near))
         attempt.write("quarantine", G.quarantine(pages, known, elements))
-        attempt.write("collection_logs", J.fetch_log(elements, appended, self.collection_type))
-        stamp = pages.agg(F.max("arrival")).first()[0] or 0
+        fetches = attempt.write("collection_logs", J.fetch_log(elements, appended, self.collection_type))
+        stamp = fetches.agg(F.unix_millis(F.max("created_at"))).first()[0] or 0
         self.batch_stamp = stamp
         control, stored = self.ledger.latest("collection_control"), keys
         if control is None:

@@ -1,10 +1,13 @@
 """Kline parse, quarantine, ingest and revisions against a brute-force reader."""
 
+import json
+
 import pytest
 from pyspark.sql import functions as F
 
 from barsmith.operators import ingest as G
 from barsmith.plans import ingest_jobs as J
+from barsmith.schemas import KLINE_PAGES_SCHEMA
 from tests import ingest_reference as R
 from tests.compare import assert_same, rows_of, spark_rows
 
@@ -151,3 +154,25 @@ def test_text_of_a_bar_is_no_bar(spark):
                                   "req_limit int, arrival long, payload string")
     found = G.classify_elements(pages).orderBy("fetch_id", "position").collect()
     assert [(r.fetch_id, r.page_ok, r.bar_ok) for r in found] == [(1, True, True), (1, True, False), (2, True, False), (3, False, None)]
+
+
+def _page(fetch_id, symbol, interval, arrival, *closes):
+    """A page of hourly bars made up for the test."""
+    bars = [[h * 3_600_000, "1", "9", "1", close, "5", (h + 1) * 3_600_000 - 1, "5", 3, "1", "1", "0"] for h, close in enumerate(closes)]
+    return fetch_id, symbol, interval, None, None, 100, arrival, json.dumps(bars)
+
+
+def test_rejects_are_found_in_one_scan(spark, tmp_path):
+    late = 10 * 3_600_000
+    pages = spark.createDataFrame([
+        _page(1, "AUSDT", "1h", late, "2", "-3"), _page(2, "XUSDT", "1h", late, "2"), _page(3, None, "1h", late, "2"), _page(4, "XUSDT", "1h", 5, "2"),
+        (5, "AUSDT", "1h", None, None, 100, late, None), _page(6, "AUSDT", "1h", late)], KLINE_PAGES_SCHEMA)
+    G.classify_elements(pages).write.parquet(f"{tmp_path}/elements")
+    elements = spark.read.parquet(f"{tmp_path}/elements")
+    known = spark.createDataFrame([("AUSDT",), ("AUSDT",), (None,)], "symbol string")
+    rejects = G.quarantine(pages, known, elements)
+    found = lambda df: sorted((r.fetch_id, r.position, r.reason) for r in df.collect())
+    bad = [(1, 1, "bad_bar"), (3, 0, "unknown_symbol"), (5, None, "bad_payload")]
+    assert found(rejects) == sorted([*bad, (2, 0, "unknown_symbol")])
+    assert found(G.quarantine(pages, None, elements)) == bad
+    assert rejects._jdf.queryExecution().optimizedPlan().toString().count("parquet") == 1
