continuous_collection: decide late catalogue changes in one pass

Symptom: when a catalogue document came after pages that it affects, each batch read all landed bars and stored images several times and computed the same joins twice.
Evidence: in Spark's event log over 9,902 pages in four batches (local mode, 12 shuffle partitions), writing the images read 679,626 rows and shuffled 53 of 98 MB, since both halves of a union repeated the joins before it.
Fix: a document changes nothing before its own time, so first writes from before it stand. Only bars that arrived since are decided again, and one full join with the stored images gives replaced, new and removed bars.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2314 -> 1720 s, shuffle 8.63 -> 3.82 GB, spill 0.00 -> 0.00 GB, read 9.29 -> 6.79 GB, longest task 12 -> 16 s, peak JVM execution memory of a task 722 -> 254 MB; at 6 GB of input CPU 8018 -> 5521 s, shuffle 54.54 -> 21.36 GB, spill 0.00 -> 0.00 GB, read 54.70 -> 40.20 GB, longest task 26 -> 36 s, peak JVM execution memory of a task 882 -> 604 MB; with hot keys, at 1 GB of input CPU 2214 -> 1788 s, shuffle 7.73 -> 3.55 GB, spill 0.00 -> 0.00 GB, read 8.97 -> 6.70 GB, longest task 13 -> 18 s, peak JVM execution memory of a task 655 -> 254 MB.

@@ -33,6 +33,23 @@ def newest_images(images: DataFrame) -> DataFrame:
             .where("not last.gone").select(*G.BAR_KEY, *[f"last.{c}" for c in values]))
 
 
+def changed_images(held: DataFrame, winners: DataFrame, late: int | None) -> DataFrame:
+    """New images of the ``held`` bars that ``winners`` replace or add to.
+
+    Held bars that arrived before ``late`` (all without it) stand, unless a winner comes before
+    them. The others are decided by the winners alone, and are gone if there is none.
+    """
+    values = [c for c in BAR_COLUMNS if c not in G.BAR_KEY]
+    both = (held.select(*G.BAR_KEY, F.struct(*values).alias("old"))
+            .join(winners.select(*G.BAR_KEY, F.struct(*values).alias("new")), G.BAR_KEY, "full"))
+    old, new = (F.struct(*[F.col(f"{side}.{c}") for c in WRITE_ORDER]) for side in ("old", "new"))
+    stands = F.col("old").isNotNull() & (F.lit(True) if late is None else F.col("old.arrival") < late)
+    gone = F.col("new").isNull()
+    changed = both.where(F.when(stands, ~gone & (new < old)).otherwise(new != old))
+    return changed.select(*G.BAR_KEY, F.coalesce("new", "old").alias("bar"), gone.alias("gone")).select(
+        *G.BAR_KEY, *[f"bar.{c}" for c in values], "gone")
+
+
 class CollectionBatches:
     """The per-batch step. ``store`` has the bars stored before the stream, ``control`` their cursors.
 
@@ -59,30 +76,23 @@ class CollectionBatches:
         elements = attempt.write("elements", G.classify_elements(pages))
         new = attempt.write("landed", G.valid_bars(elements).where("closed").select(BAR_COLUMNS))
 
-        pool = U.in_universe(new, spans)
-        near = images and newest_images(G.keys_within(images, G.open_time_bounds(new), (*BAR_COLUMNS, "gone", "batch")))
-        late = landed and new_said.agg(F.min(F.unix_millis("fetched_at"))).first()[0]
+        undecided, late = new, None
+        if landed is not None:
+            late = new_said.agg(F.min(F.unix_millis("fetched_at"))).first()[0]
         if late is not None:
-            again = attempt.write("again", landed.where(F.col("arrival") >= late).select(*G.BAR_KEY).distinct())
-            before = newest_images(images).join(again, G.BAR_KEY, "left_semi")
-            pool = pool.unionByName(U.in_universe(landed.join(again, G.BAR_KEY, "left_semi"), spans))
-            pool = pool.unionByName(near.join(again, G.BAR_KEY, "left_anti"))
-            near = near.unionByName(before).distinct()
-        elif near is not None:
-            pool = pool.unionByName(near)
-        winners = attempt.write("first_writes", G.first_writes(pool))
-        known = G.keys_within(self.store, G.open_time_bounds(winners))
-        winners = winners.join(known, G.BAR_KEY, "left_anti").select(BAR_COLUMNS)
-
-        changed, gone = winners.withColumn("gone", F.lit(False)), None
-        if near is not None:
-            changed = changed.join(near.select(*G.BAR_KEY, *WRITE_ORDER), [*G.BAR_KEY, *WRITE_ORDER], "left_anti").select(changed.columns)
-            gone = near.join(winners, G.BAR_KEY, "left_anti").withColumn("gone", F.lit(True))
-        written = attempt.write("images", (changed if gone is None else changed.unionByName(gone))
-                                .withColumn("batch", F.lit(attempt.sequence).cast("long")))
+            undecided = new.unionByName(landed.where((F.col("arrival") >= late) & F.col("interval_type").isNotNull()))
+        bounds = G.open_time_bounds(undecided)
+        winners = G.first_writes(U.in_universe(undecided, spans))
+        winners = winners.join(G.keys_within(self.store, bounds), G.BAR_KEY, "left_anti").select(BAR_COLUMNS)
+        if images is None:
+            changed = winners.withColumn("gone", F.lit(False))
+        else:
+            held = newest_images(G.keys_within(images, bounds, (*BAR_COLUMNS, "gone", "batch")))
+            changed = changed_images(held, winners, late)
+        written = attempt.write("images", changed.withColumn("batch", F.lit(attempt.sequence).cast("long")))
 
         appended = written.where("not gone")
-        attempt.write("quarantine", G.quarantine(pages, elements.select("symbol").distinct(), elements))
+        attempt.write("quarantine", G.quarantine(pages, None, elements))
         attempt.write("collection_logs", J.fetch_log(elements, appended, "continuous"))
         control = self.ledger.latest("collection_control")
         stored = self.store.select(*G.BAR_KEY)

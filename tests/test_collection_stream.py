@@ -68,3 +68,18 @@ def test_every_split_gives_the_same_bars(spark, tmp_path, order):
     outside = {r.fetch_id: r.reason for r in S.fetches_outside(spark, f"{tmp_path}/work").collect()}
     assert {outside[p[0]] for p in pages if p[1] == "XUSDT"} == {"not listed yet"} and "not tradable" in outside.values()
     assert S.BatchLedger(spark, f"{tmp_path}/work").read("collection_logs").count() == 60
+
+
+def test_only_bars_whose_first_write_changed_get_an_image(spark):
+    """Bars are named by symbol; each has the arrival of its first write."""
+    def bars(arrivals, interval="1h"):
+        rows = [(symbol, interval, 0, arrival, arrival, 0) for symbol, arrival in arrivals.items()]
+        df = spark.createDataFrame(rows, "symbol string, interval_type string, open_time long, arrival long, fetch_id long, position int")
+        return df.selectExpr(*[c if c in df.columns else f"1 as {c}" for c in S.BAR_COLUMNS])
+
+    held = bars({"same": 9, "stands": 3, "first": 3, "earlier": 5, "outside": 8, "next": 7})
+    winners = bars({"same": 9, "first": 4, "earlier": 2, "next": 8, "new": 6}).unionByName(bars({"no interval": 6}, None))
+    images = lambda late: {(r.symbol, r.arrival, r.gone) for r in S.changed_images(held, winners, late).collect()}
+    added = {("earlier", 2, False), ("new", 6, False), ("no interval", 6, False)}
+    assert images(None) == added
+    assert images(6) == added | {("outside", 8, True), ("next", 8, False)}
